@@ -18,6 +18,7 @@ from emporia.specs import (
     PAYMENTS,
     PRODUCTS,
     SELLERS,
+    SESSIONS,
     TEXT,
     TS,
     USERS,
@@ -262,3 +263,155 @@ REFERENCE_SQL = {
     "archive_counts": ARCHIVE_COUNTS_SQL,
     "load_all_landed_files": LOAD_ALL_LANDED_FILES_SQL,
 }
+
+
+ORPHAN_ORDER_ITEMS_SQL = with_dims("dim_order_items", "dim_orders") + (
+    "SELECT order_id, order_item_id, seller_id FROM dim_order_items i "
+    "WHERE NOT EXISTS (SELECT 1 FROM dim_orders o WHERE o.order_id = i.order_id)"
+)
+ORPHAN_FEEDBACK_SQL = with_dims("dim_feedback", "dim_orders") + (
+    "SELECT feedback_id, order_id FROM dim_feedback f "
+    "WHERE NOT EXISTS (SELECT 1 FROM dim_orders o WHERE o.order_id = f.order_id)"
+)
+UNKNOWN_SELLER_ITEMS_SQL = with_dims("dim_order_items", "dim_sellers") + (
+    "SELECT order_id, order_item_id, seller_id FROM dim_order_items i "
+    "WHERE NOT EXISTS (SELECT 1 FROM dim_sellers s WHERE s.seller_id = i.seller_id)"
+)
+
+
+def _overflow(table: str, widths: dict[str, int]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, arrival_no, '{c}' AS column_name, "
+        f"length({strip(c)})::INTEGER AS length FROM {table} WHERE length({strip(c)}) > {w}"
+        for c, w in widths.items()
+    )
+
+
+VARCHAR_OVERFLOW_ROWS_SQL = " UNION ALL ".join(
+    [
+        _overflow("raw_orders", {c: 64 for c in ORDERS.business_columns}),
+        _overflow("raw_users", {"user_name": 64, "customer_zip_code": 20, "customer_city": 100, "customer_state": 100}),
+        _overflow("raw_sellers", {"seller_id": 64, "seller_zip_code": 20, "seller_city": 100, "seller_state": 100}),
+        _overflow("raw_products", {"product_id": 64, "product_category": 64}),
+    ]
+)
+
+KEY_CONTENT_CONFLICTS_SQL = (
+    f"SELECT {strip('order_id')} AS order_id, count(DISTINCT {md5_normalized(ORDERS.business_columns)}) "
+    "AS versions, count(*) AS rows, min(load_batch) AS first_batch, max(load_batch) AS last_batch "
+    "FROM raw_orders GROUP BY 1 HAVING count(DISTINCT "
+    f"{md5_normalized(ORDERS.business_columns)}) >= 2"
+)
+
+DELIVERY_DATE_ANOMALIES_SQL = with_dims("dim_orders") + (
+    "SELECT order_id, order_date, order_approved_date, delivered_date, CASE "
+    "WHEN coalesce(delivered_date < order_date, false) AND coalesce(order_approved_date < order_date, false) "
+    "THEN 'both' WHEN coalesce(delivered_date < order_date, false) THEN 'delivered_before_order' "
+    "ELSE 'approved_before_order' END AS anomaly FROM dim_orders "
+    "WHERE coalesce(delivered_date < order_date, false) OR coalesce(order_approved_date < order_date, false)"
+)
+
+DUPLICATE_ORDER_KEYS_SQL = (
+    f"SELECT {strip('order_id')} AS order_id, count(*) AS n FROM raw_orders GROUP BY 1 HAVING count(*) > 1"
+)
+DUPLICATE_FEEDBACK_KEYS_SQL = (
+    f"SELECT {strip('feedback_id')} AS feedback_id, count(*) AS n FROM raw_feedback "
+    "GROUP BY 1 HAVING count(*) > 1"
+)
+
+TIMESTAMP_PARSE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT arrival_no, '{c}' AS column_name, {c} AS raw_value FROM raw_orders "
+    f"WHERE {strip(c)} <> '' AND {as_ts(c)} IS NULL"
+    for c, t in ORDERS.columns
+    if t == TS
+)
+
+NUMERIC_PARSE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{tbl}' AS table_name, arrival_no, '{c}' AS column_name, {c} AS raw_value FROM {tbl} "
+    f"WHERE {strip(c)} <> '' AND NOT regexp_full_match({strip(c)}, '{_DECIMAL}')"
+    for tbl, cols in (
+        ("raw_order_items", ("order_item_id", "price", "shipping_cost")),
+        ("raw_payments", ("payment_sequential", "payment_installments", "payment_value")),
+    )
+    for c in cols
+)
+
+_SELLER_FIELDS = SELLERS.business_columns
+FINGERPRINT_VARIANTS_SQL = (
+    f"SELECT arrival_no, {md5_normalized(_SELLER_FIELDS)} AS md5_normalized, "
+    f"{md5_raw(_SELLER_FIELDS, 'None')} AS md5_raw_null, {md5_raw(_SELLER_FIELDS, '')} AS md5_raw_absent, "
+    f"md5(concat_ws('|', {', '.join(_SELLER_FIELDS)})) AS md5_skip_nulls FROM raw_sellers"
+)
+
+REFERENCE_SQL.update(
+    {
+        "orphan_order_items": ORPHAN_ORDER_ITEMS_SQL,
+        "orphan_feedback": ORPHAN_FEEDBACK_SQL,
+        "unknown_seller_items": UNKNOWN_SELLER_ITEMS_SQL,
+        "varchar_overflow_rows": VARCHAR_OVERFLOW_ROWS_SQL,
+        "key_content_conflicts": KEY_CONTENT_CONFLICTS_SQL,
+        "delivery_date_anomalies": DELIVERY_DATE_ANOMALIES_SQL,
+        "duplicate_order_keys": DUPLICATE_ORDER_KEYS_SQL,
+        "duplicate_feedback_keys": DUPLICATE_FEEDBACK_KEYS_SQL,
+        "timestamp_parse_audit": TIMESTAMP_PARSE_AUDIT_SQL,
+        "numeric_parse_audit": NUMERIC_PARSE_AUDIT_SQL,
+        "fingerprint_variants": FINGERPRINT_VARIANTS_SQL,
+    }
+)
+
+
+def _session_value(name: str, kind: str) -> str:
+    if kind == "flag":
+        s = f"lower({strip(name)})"
+        return f"(CASE WHEN {s} IN ('true', '1') THEN '1' WHEN {s} IN ('false', '0') THEN '0' END)"
+    return strip(name)
+
+
+def _session_flag(name: str) -> str:
+    s = f"lower({strip(name)})"
+    return f"(CASE WHEN {s} IN ('true', '1') THEN 1 WHEN {s} IN ('false', '0') THEN 0 END)"
+
+
+_SESSION_MD5 = "md5(concat_ws('|', {}))".format(
+    ", ".join(f"'{c}=' || coalesce({_session_value(c, t)}, '')" for c, t in SESSIONS.columns)
+)
+
+SESSION_STAGE_SQL = (
+    f"SELECT md5_hash, load_batch, arrival_no, Month, Weekend, Revenue, VisitorType FROM ("
+    f"SELECT {_SESSION_MD5} AS md5_hash, load_batch, arrival_no, {text('Month')} AS Month, "
+    f"{text('VisitorType')} AS VisitorType, "
+    f"{_session_flag('Weekend')} AS Weekend, {_session_flag('Revenue')} AS Revenue, "
+    f"row_number() OVER (PARTITION BY {_SESSION_MD5} ORDER BY load_batch, arrival_no) AS _rn "
+    "FROM raw_sessions) WHERE _rn = 1"
+)
+
+STAGE_SESSIONS_SQL = (
+    f"SELECT md5_hash, load_batch, arrival_no, Month, Weekend, Revenue FROM ({SESSION_STAGE_SQL})"
+)
+
+SESSION_DIMENSION_SQL = (
+    f"WITH f AS (SELECT {_SESSION_MD5} AS md5_hash, min(load_batch) AS load_batch FROM raw_sessions "
+    "GROUP BY 1) SELECT md5_hash, row_number() OVER (ORDER BY load_batch, md5_hash) AS dim_id, "
+    "load_batch FROM f"
+)
+
+SESSION_CONVERSION_BY_MONTH_SQL = (
+    f"SELECT Month, count(*) AS sessions, count(*) FILTER (WHERE Revenue = 1) AS purchases, "
+    f"(count(*) FILTER (WHERE Revenue = 1))::DOUBLE / count(*) AS conversion "
+    f"FROM ({SESSION_STAGE_SQL}) GROUP BY Month"
+)
+
+CONVERSION_BY_VISITOR_TYPE_SQL = (
+    f"SELECT VisitorType, Weekend, count(*) AS sessions, count(*) FILTER (WHERE Revenue = 1) AS purchases, "
+    f"(count(*) FILTER (WHERE Revenue = 1))::DOUBLE / count(*) AS conversion "
+    f"FROM ({SESSION_STAGE_SQL}) GROUP BY VisitorType, Weekend"
+)
+
+REFERENCE_SQL.update(
+    {
+        "stage_sessions": STAGE_SESSIONS_SQL,
+        "session_dimension": SESSION_DIMENSION_SQL,
+        "session_conversion_by_month": SESSION_CONVERSION_BY_MONTH_SQL,
+        "conversion_by_visitor_type": CONVERSION_BY_VISITOR_TYPE_SQL,
+    }
+)

@@ -3,7 +3,7 @@
 import pytest
 from oracle import assert_same_rows, data_dir, duckdb_rows
 
-from emporia.plans import loads, reports, warehouse
+from emporia.plans import loads, quality, reports, sessions, warehouse
 from emporia.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
@@ -37,6 +37,21 @@ QUERIES = {
     "stage_row_counts": loads.stage_row_counts,
     "archive_counts": loads.archive_counts,
     "load_all_landed_files": loads.load_all_landed_files,
+    "orphan_order_items": quality.orphan_order_items,
+    "orphan_feedback": quality.orphan_feedback,
+    "unknown_seller_items": quality.unknown_seller_items,
+    "varchar_overflow_rows": quality.varchar_overflow_rows,
+    "key_content_conflicts": quality.key_content_conflicts,
+    "delivery_date_anomalies": quality.delivery_date_anomalies,
+    "duplicate_order_keys": quality.duplicate_order_keys,
+    "duplicate_feedback_keys": quality.duplicate_feedback_keys,
+    "timestamp_parse_audit": quality.timestamp_parse_audit,
+    "numeric_parse_audit": quality.numeric_parse_audit,
+    "fingerprint_variants": quality.fingerprint_variants,
+    "stage_sessions": sessions.stage_sessions,
+    "session_dimension": sessions.session_dimension,
+    "session_conversion_by_month": sessions.session_conversion_by_month,
+    "conversion_by_visitor_type": sessions.conversion_by_visitor_type,
 }
 
 
