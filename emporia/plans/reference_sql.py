@@ -415,3 +415,99 @@ REFERENCE_SQL.update(
         "conversion_by_visitor_type": CONVERSION_BY_VISITOR_TYPE_SQL,
     }
 )
+
+
+# Promotion queries, stated in one pass over all runs.
+
+_ORDER_FIELDS = ORDERS.business_columns
+_FEEDBACK_CONTENT = ["order_id", "feedback_score", "feedback_form_sent_date", "feedback_answer_date"]
+_HEADER = "(order_id IS NULL OR order_id = '' OR starts_with(order_id, 'order_'))"
+
+
+def _run_firsts(table: str, keys: list[str], fields: list[str], where: str = "TRUE") -> str:
+    """First record of each exact key within each run, with its raw hash."""
+    return (
+        f"SELECT *, {md5_raw(fields, 'None')} AS md5_hash FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY load_batch, {', '.join(keys)} ORDER BY arrival_no) AS _rk FROM {table} "
+        f"WHERE {where}) WHERE _rk = 1"
+    )
+
+
+PROMOTE_ORDERS_TO_FINAL_SQL = (
+    f"WITH s AS ({_run_firsts('raw_orders', ['order_id'], _ORDER_FIELDS)}), "
+    "r AS (SELECT *, dense_rank() OVER (PARTITION BY order_id ORDER BY load_batch) AS _n FROM s) "
+    "SELECT load_batch, order_id, arrival_no, CASE WHEN _n = 1 THEN 'final' WHEN _n = 2 THEN 'archive' "
+    "ELSE 'skip' END AS route FROM r"
+)
+
+
+def _promote_by_content_sql(table: str, keys: list[str], fields: list[str], where: str) -> str:
+    pair = " AND ".join(f"s.{k} IS NOT DISTINCT FROM f.{k}" for k in keys)
+    return (
+        f"WITH s AS ({_run_firsts(table, keys, fields, where)}), "
+        f"f AS (SELECT * FROM (SELECT {', '.join(keys)}, load_batch AS first_run, md5_hash AS first_hash, "
+        f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY load_batch) AS _r FROM s) WHERE _r = 1), "
+        f"j AS (SELECT s.*, f.first_run, f.first_hash FROM s JOIN f ON {pair}), "
+        "a AS (SELECT *, row_number() OVER (PARTITION BY md5_hash, load_batch > first_run AND md5_hash = first_hash "
+        "ORDER BY load_batch) AS _a FROM j) "
+        f"SELECT load_batch, {', '.join(keys)}, arrival_no, md5_hash, CASE WHEN load_batch = first_run THEN 'final' "
+        "WHEN md5_hash = first_hash THEN CASE WHEN _a = 1 THEN 'archive' ELSE 'skip' END ELSE 'drop' END AS route "
+        "FROM a"
+    )
+
+
+PROMOTE_ORDER_ITEMS_TO_FINAL_SQL = _promote_by_content_sql(
+    "raw_order_items", ["order_id", "order_item_id"], ORDER_ITEMS.business_columns, f"NOT {_HEADER}"
+)
+PROMOTE_PAYMENTS_TO_FINAL_SQL = _promote_by_content_sql(
+    "raw_payments", ["order_id", "payment_sequential"], PAYMENTS.business_columns, "TRUE"
+)
+
+_FEEDBACK_STAGE = (
+    f"SELECT feedback_id, arrival_no, load_batch, {md5_raw(_FEEDBACK_CONTENT, 'None')} AS md5_hash FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY feedback_id ORDER BY load_batch, arrival_no) AS _r "
+    "FROM raw_feedback) WHERE _r = 1"
+)
+
+PROMOTE_FEEDBACK_TO_FINAL_SQL = (
+    f"SELECT feedback_id, arrival_no, md5_hash, CASE WHEN count(*) OVER (PARTITION BY md5_hash) > 1 "
+    f"THEN 'archive' ELSE 'final' END AS route FROM ({_FEEDBACK_STAGE})"
+)
+
+_FEEDBACK_RUN_FIRSTS = _run_firsts("raw_feedback", ["feedback_id"], _FEEDBACK_CONTENT)
+
+PROMOTE_FEEDBACK_NEW_HASH_SQL = (
+    f"WITH s AS ({_FEEDBACK_RUN_FIRSTS}), h AS (SELECT md5_hash, min(load_batch) AS fr FROM s GROUP BY 1) "
+    "SELECT s.load_batch, s.feedback_id, s.arrival_no, s.md5_hash FROM s JOIN h "
+    "ON s.md5_hash = h.md5_hash AND s.load_batch = h.fr"
+)
+
+ARCHIVE_REKEYED_FEEDBACK_SQL = (
+    f"WITH s AS ({_FEEDBACK_RUN_FIRSTS}), h AS (SELECT md5_hash, min(load_batch) AS fr FROM s GROUP BY 1), "
+    "ins AS (SELECT s.* FROM s JOIN h ON s.md5_hash = h.md5_hash AND s.load_batch = h.fr), "
+    "c AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM ins WHERE ins.feedback_id = s.feedback_id "
+    "AND ins.load_batch <= s.load_batch)), "
+    "p AS (SELECT *, row_number() OVER (PARTITION BY md5_hash ORDER BY load_batch, arrival_no) AS _p FROM c) "
+    "SELECT load_batch, feedback_id, arrival_no, md5_hash FROM p WHERE _p = 1"
+)
+
+PROMOTE_AFTER_UPGRADE_NOT_IN_SQL = (
+    "WITH first_run AS (SELECT min(load_batch) AS r FROM raw_feedback), "
+    f"c AS (SELECT feedback_id, arrival_no, {md5_raw(_FEEDBACK_CONTENT, 'None')} AS md5_hash FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY feedback_id ORDER BY load_batch, arrival_no) AS _r "
+    "FROM raw_feedback WHERE load_batch <> (SELECT r FROM first_run)) WHERE _r = 1) "
+    "SELECT feedback_id, arrival_no, md5_hash FROM c WHERE md5_hash NOT IN "
+    "(SELECT CAST(NULL AS VARCHAR) FROM raw_feedback WHERE load_batch = (SELECT r FROM first_run))"
+)
+
+REFERENCE_SQL.update(
+    {
+        "promote_orders_to_final": PROMOTE_ORDERS_TO_FINAL_SQL,
+        "promote_order_items_to_final": PROMOTE_ORDER_ITEMS_TO_FINAL_SQL,
+        "promote_payments_to_final": PROMOTE_PAYMENTS_TO_FINAL_SQL,
+        "promote_feedback_to_final": PROMOTE_FEEDBACK_TO_FINAL_SQL,
+        "promote_feedback_new_hash": PROMOTE_FEEDBACK_NEW_HASH_SQL,
+        "archive_rekeyed_feedback": ARCHIVE_REKEYED_FEEDBACK_SQL,
+        "promote_after_upgrade_not_in": PROMOTE_AFTER_UPGRADE_NOT_IN_SQL,
+    }
+)

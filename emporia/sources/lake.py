@@ -72,7 +72,14 @@ class Lake:
         self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()
     ) -> None:
         """Create the table if it is missing (or re-attach to its files)."""
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        parts = ""
+        if partition_by:
+            # Overwrites of a partitioned table replace only the partitions
+            # written, whatever the session's default overwrite mode is.
+            parts = (
+                f" OPTIONS ('partitionOverwriteMode' 'dynamic')"
+                f" PARTITIONED BY ({', '.join(partition_by)})"
+            )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet"
             f"{parts} LOCATION '{self.location(table)}'"
@@ -90,11 +97,7 @@ class Lake:
 
     def overwrite_runs(self, df: DataFrame, table: str) -> None:
         """Replace the partitions present in ``df`` and leave the others."""
-        (
-            df.select(*self.columns(table))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name(table), overwrite=True)
-        )
+        df.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace a whole table with ``df`` (a warehouse rebuild).

@@ -3,7 +3,7 @@
 import pytest
 from oracle import assert_same_rows, data_dir, duckdb_rows
 
-from emporia.plans import loads, quality, reports, sessions, warehouse
+from emporia.plans import endpoint, loads, quality, reports, sessions, warehouse
 from emporia.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
@@ -52,6 +52,13 @@ QUERIES = {
     "session_dimension": sessions.session_dimension,
     "session_conversion_by_month": sessions.session_conversion_by_month,
     "conversion_by_visitor_type": sessions.conversion_by_visitor_type,
+    "promote_orders_to_final": endpoint.promote_orders_to_final,
+    "promote_order_items_to_final": endpoint.promote_order_items_to_final,
+    "promote_payments_to_final": endpoint.promote_payments_to_final,
+    "promote_feedback_to_final": endpoint.promote_feedback_to_final,
+    "promote_feedback_new_hash": endpoint.promote_feedback_new_hash,
+    "archive_rekeyed_feedback": endpoint.archive_rekeyed_feedback,
+    "promote_after_upgrade_not_in": endpoint.promote_after_upgrade_not_in,
 }
 
 
