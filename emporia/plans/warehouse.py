@@ -110,3 +110,35 @@ def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "warehouse")
     build_warehouse(spark, base_dir, lake)
     return lake.table("fact_sales")
+
+
+def raw_to_route_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed raw files to stage, stage to warehouse, warehouse to report.
+
+    Orders, order lines, sellers and customers are loaded into stage and
+    duplicate archive; the four dimensions are built from the stage tables
+    and the busiest routes are written as a report table.  Loads skip runs
+    already logged and dimensions are replaced whole, so rerunning the job
+    on the same lake changes no stage or dimension row.
+    """
+    from emporia.operators.reports import top_routes
+    from emporia.operators.routing import load_with_archive, table_names
+
+    lake = Lake.fresh(spark, "route_report")
+    return _route_report_into(spark, base_dir, lake, load_with_archive, table_names, top_routes)
+
+
+def _route_report_into(spark, base_dir, lake, load_with_archive, table_names, top_routes) -> DataFrame:
+    specs = {"dim_orders": ORDERS, "dim_order_items": ORDER_ITEMS, "dim_sellers": SELLERS, "dim_users": USERS}
+    for spec in specs.values():
+        load_with_archive(lake, spec, read_raw(spark, base_dir, spec))
+    for name, spec in specs.items():
+        stage = lake.table(table_names(spec)["stage"]).select(*spec.business_columns)
+        if name == "dim_order_items":
+            stage = stage.where(F.col("order_item_id").isNotNull())
+        lake.replace(stage, name)
+    report = top_routes(
+        lake.table("dim_order_items"), lake.table("dim_sellers"), lake.table("dim_orders"), lake.table("dim_users")
+    )
+    lake.replace(report, "top_routes_report")
+    return lake.table("top_routes_report")
