@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from emporia.specs import DOUBLE, FLAG, INT, TEXT, TS, DatasetSpec
 
-# Unicode white space at either end of a value (Java's Unicode-aware \s).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters with the Unicode White_Space property, trimmed from both ends.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A finite decimal number: sign, digits with an optional fraction, exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -25,11 +29,13 @@ _INFINITY_PATTERN = r"(?i)^([+-]?)(inf|infinity)$"
 #   yyyy-M-d H:m:s, yyyy-M-d, M/d/yyyy H:m, M/d/yyyy, yyyy-M-d'T'H:m:s
 # Four-digit years, one or two digits elsewhere.  The dashed forms and the
 # slashed forms are told apart by shape, so one pattern covers each family.
+# Within a family the forms cannot overlap, so "first that matches" is the
+# one whose shape matches.
 _DASHED_PATTERN = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
     r"([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
 )
-_SLASHED_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{1,2})?$"
+_SLASHED_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( [0-9]{1,2}:[0-9]{1,2})?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,7 +44,7 @@ def _col(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -86,40 +92,20 @@ def parse_flag(c: str | Column) -> Column:
     )
 
 
-def _part(parts: Column, i: int) -> Column:
-    return F.try_element_at(parts, F.lit(i)).cast("int")
-
-
 def parse_timestamp(c: str | Column) -> Column:
     """Timestamp without zone from the first accepted form matching in whole.
 
-    An impossible date or time ('2023-02-30', hour 24) gives NULL, as does any
-    text outside the accepted forms.  The value is assembled from its parts,
-    so the result does not depend on the session time zone.
+    The text is first checked against the accepted shapes; slashed dates are
+    then rewritten year first, and the text is cast to ``timestamp_ntz``.
+    The cast validates the calendar (an impossible date or an hour of 24
+    gives NULL) and involves no time zone, so the result does not depend on
+    the session's zone.
     """
     s = strip(c)
-    dashed = F.split(s, "[-T: ]")
-    slashed = F.split(s, "[/ :]")
-    zero = F.lit(0)
-    dashed_ts = F.try_make_timestamp_ntz(
-        _part(dashed, 1),
-        _part(dashed, 2),
-        _part(dashed, 3),
-        F.coalesce(_part(dashed, 4), zero),
-        F.coalesce(_part(dashed, 5), zero),
-        F.coalesce(_part(dashed, 6), zero),
-    )
-    slashed_ts = F.try_make_timestamp_ntz(
-        _part(slashed, 3),
-        _part(slashed, 1),
-        _part(slashed, 2),
-        F.coalesce(_part(slashed, 4), zero),
-        F.coalesce(_part(slashed, 5), zero),
-        zero,
-    )
+    year_first = F.regexp_replace(s, _SLASHED_PATTERN, "$3-$1-$2$4")
     return (
-        F.when(s.rlike(_DASHED_PATTERN), dashed_ts)
-        .when(s.rlike(_SLASHED_PATTERN), slashed_ts)
+        F.when(s.rlike(_DASHED_PATTERN), s.try_cast("timestamp_ntz"))
+        .when(s.rlike(_SLASHED_PATTERN), year_first.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 
