@@ -7,7 +7,7 @@ result never depends on how a double happened to round on the way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUTE_ARROW = "→"
@@ -37,12 +37,12 @@ def percent_2(part: Column, whole: Column) -> Column:
 def payment_mix(dim_payments: DataFrame) -> DataFrame:
     """Payment rows per payment type with their share of all rows."""
     counts = dim_payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("txn_cnt"))
-    total = dim_payments.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select("payment_type", "txn_cnt", percent_2(F.col("txn_cnt"), F.col("_total")).alias("pct"))
-        .orderBy(F.desc("txn_cnt"), F.asc_nulls_last("payment_type"))
-    )
+    # The total is summed over the grouped counts (one row per payment
+    # type), so the payments are scanned once and no join is needed.
+    total = F.sum("txn_cnt").over(Window.partitionBy())
+    return counts.select(
+        "payment_type", "txn_cnt", percent_2(F.col("txn_cnt"), total).alias("pct")
+    ).orderBy(F.desc("txn_cnt"), F.asc_nulls_last("payment_type"))
 
 
 def orders_by_hour(dim_orders: DataFrame) -> DataFrame:
