@@ -62,7 +62,10 @@ def route_rows(
 
     ``prepared`` carries the keys, ``md5_hash``, ``load_run`` (the landing
     run being applied), ``load_batch`` and ``arrival_no``; a row is
-    identified by ``(load_run, arrival_no)``.
+    identified by ``(load_run, arrival_no)``.  Every column of ``prepared``
+    is kept and ``route`` is added.  Firsts are found on the key and
+    fingerprint columns alone; the full rows are shuffled once, on the row
+    id, and that exchange serves both joins that need them.
     """
     slim = prepared.select(*keys, "md5_hash", *RUN_ORDER)
     first_of_key = slim.groupBy(*keys).agg(F.min(arrival_order(RUN_ORDER)).alias("_first"))
@@ -73,9 +76,11 @@ def route_rows(
         F.lit(True).alias("_stage"),
     )
 
-    later = slim.join(stage_ids, ROW_ID, "left_anti")
+    flagged = prepared.join(stage_ids, ROW_ID, "left")
     first_of_hash = (
-        later.join(archived_hashes.select("md5_hash").distinct(), "md5_hash", "left_anti")
+        flagged.where(F.col("_stage").isNull())
+        .select("md5_hash", *RUN_ORDER)
+        .join(archived_hashes.select("md5_hash").distinct(), "md5_hash", "left_anti")
         .groupBy("md5_hash")
         .agg(F.min(arrival_order(RUN_ORDER)).alias("_first"))
     )
@@ -85,19 +90,14 @@ def route_rows(
         F.lit(True).alias("_archive"),
     )
     return (
-        slim.join(stage_ids, ROW_ID, "left")
-        .join(archive_ids, ROW_ID, "left")
-        .select(
-            "load_run",
-            "load_batch",
-            "arrival_no",
-            *keys,
-            "md5_hash",
+        flagged.join(archive_ids, ROW_ID, "left")
+        .withColumn(
+            "route",
             F.when(F.col("_stage"), F.lit("stage"))
             .when(F.col("_archive"), F.lit("archive"))
-            .otherwise(F.lit("skip"))
-            .alias("route"),
+            .otherwise(F.lit("skip")),
         )
+        .drop("_stage", "_archive")
     )
 
 
@@ -125,16 +125,9 @@ def stage_schema(spec: DatasetSpec) -> T.StructType:
 
 
 def routes_schema(spec: DatasetSpec) -> T.StructType:
-    typed = {f.name: f for f in spec.typed_schema().fields}
-    return T.StructType(
-        [T.StructField("load_batch", T.IntegerType()), T.StructField("arrival_no", T.LongType())]
-        + [typed[k] for k in spec.keys]
-        + [
-            T.StructField("md5_hash", T.StringType()),
-            T.StructField("route", T.StringType()),
-            T.StructField("load_run", T.IntegerType()),
-        ]
-    )
+    """Every landed row with its route: the stage columns plus ``route``."""
+    fields = stage_schema(spec).fields
+    return T.StructType(fields[:-1] + [T.StructField("route", T.StringType()), fields[-1]])
 
 
 LOG_SCHEMA = T.StructType(
@@ -206,14 +199,16 @@ def _load_runs(
     earlier = ~F.col("load_run").isin(pending)
     staged_keys = lake.table(names["stage"]).where(earlier).select(*spec.keys)
     archived = lake.table(names["archive"]).where(earlier).select("md5_hash")
-    prepared = prepare_rows(batch, spec)
+    prepared = prepare_rows(batch, spec).withColumn(
+        "dv_load_timestamp", F.lit(load_ts).cast("timestamp_ntz")
+    )
     lake.overwrite_runs(route_rows(prepared, staged_keys, archived, spec.keys), names["routes"])
 
+    # Stage and archive are filtered copies of the written routes: the raw
+    # rows are scanned and parsed once per load.
     routes = lake.table(names["routes"]).where(F.col("load_run").isin(pending))
-    stamped = prepared.withColumn("dv_load_timestamp", F.lit(load_ts).cast("timestamp_ntz"))
     for route, table in (("stage", names["stage"]), ("archive", names["archive"])):
-        ids = routes.where(F.col("route") == route).select(*ROW_ID)
-        lake.overwrite_runs(stamped.join(ids, ROW_ID, "left_semi"), table)
+        lake.overwrite_runs(routes.where(F.col("route") == route), table)
 
     counts = routes.groupBy("load_run").agg(
         F.count(F.lit(1)).alias("rows_read"),

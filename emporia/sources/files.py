@@ -46,8 +46,8 @@ def read_csv_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataF
     """A landed header CSV extract in the declared shape.
 
     Quoted fields may hold doubled quotes and line breaks; a byte-order mark
-    before the first header is dropped.  Header names are stripped before
-    matching, and extra columns are ignored.  A header-only file yields no
+    before the first header is dropped.  Header names are stripped (also of
+    quotes left around them) before matching, and extra columns are ignored.  A header-only file yields no
     rows.
     """
     df = (
@@ -58,7 +58,7 @@ def read_csv_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataF
         .option("inferSchema", False)
         .csv(path)
     )
-    by_name = {c.strip().lstrip("﻿").strip(): c for c in df.columns}
+    by_name = {c.strip().lstrip("﻿").strip().strip('"').strip(): c for c in df.columns}
     cols = []
     for field in spec.raw_schema().fields:
         src = by_name.get(field.name)
