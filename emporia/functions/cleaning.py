@@ -110,6 +110,17 @@ def parse_timestamp(c: str | Column) -> Column:
     )
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime``.
+
+    Passed as text and cast, so neither the Python process's zone nor the
+    session's zone can shift it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def typed_column(name: str, kind: str, source: str | Column | None = None) -> Column:
     """Clean one landed column into its declared type."""
     src = _col(source if source is not None else name)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.functions.cleaning import typed_column
+from emporia.functions.cleaning import ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
 from emporia.operators.dedup import arrival_order, null_safe_join
 from emporia.sources.lake import Lake
@@ -200,7 +200,7 @@ def _load_runs(
     staged_keys = lake.table(names["stage"]).where(earlier).select(*spec.keys)
     archived = lake.table(names["archive"]).where(earlier).select("md5_hash")
     prepared = prepare_rows(batch, spec).withColumn(
-        "dv_load_timestamp", F.lit(load_ts).cast("timestamp_ntz")
+        "dv_load_timestamp", ntz_literal(load_ts)
     )
     lake.overwrite_runs(route_rows(prepared, staged_keys, archived, spec.keys), names["routes"])
 
@@ -216,4 +216,4 @@ def _load_runs(
         F.sum((F.col("route") == "archive").cast("long")).alias("archived"),
         F.sum((F.col("route") == "skip").cast("long")).alias("skipped"),
     )
-    lake.append(counts.withColumn("dv_load_timestamp", F.lit(load_ts).cast("timestamp_ntz")), names["log"])
+    lake.append(counts.withColumn("dv_load_timestamp", ntz_literal(load_ts)), names["log"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporia.functions.cleaning import ntz_literal
 from emporia.operators import endpoint as ep
 from emporia.operators.dedup import first_per_key
 from emporia.operators.routing import utc_now
@@ -44,7 +45,7 @@ def _runs(records: DataFrame) -> list[int]:
 
 
 def _stamp(df: DataFrame, load_ts: dt.datetime, run: int) -> DataFrame:
-    return df.withColumn("dv_load_timestamp", F.lit(load_ts).cast("timestamp_ntz")).withColumn(
+    return df.withColumn("dv_load_timestamp", ntz_literal(load_ts)).withColumn(
         "load_run", F.lit(run)
     )
 
@@ -156,8 +157,8 @@ def _promote(
 ) -> None:
     """Route candidates against earlier final/archive rows and write run ``run``."""
     names = {t: f"{prefix}_{t}" for t in ("routes", "final", "archive")}
-    for t in ("final", "archive"):
-        lake.ensure(names[t], _text_schema(spec, AUDIT), ("load_run",))
+    lake.ensure(names["final"], _text_schema(spec, AUDIT), ("load_run",))
+    lake.clone_schema(names["final"], names["archive"])
     lake.ensure(names["routes"], _route_schema(spec), ("load_run",))
     earlier = F.col("load_run") != run
     final = lake.table(names["final"]).where(earlier)
@@ -296,9 +297,7 @@ def promote_after_upgrade_not_in(spark: SparkSession, base_dir: str) -> DataFram
     lake.ensure("feedback_final", _text_schema(FEEDBACK), ("load_run",))
     run1 = ep.first_in_run(raw.where(F.col("load_batch") == first_run), ["feedback_id"])
     lake.overwrite_runs(run1.withColumn("load_run", F.lit(first_run)), "feedback_final")
-    spark.sql(
-        f"ALTER TABLE {lake.name('feedback_final')} ADD COLUMNS (md5_hash STRING, dv_load_timestamp TIMESTAMP_NTZ)"
-    )
+    lake.add_columns("feedback_final", T.StructType(AUDIT))
     candidates = feedback_stage(raw.where(F.col("load_batch") != first_run))
     return ep.not_in_hashes(candidates, lake.table("feedback_final")).select(
         "feedback_id", "arrival_no", "md5_hash"

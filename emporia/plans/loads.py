@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.functions.cleaning import typed_column
+from emporia.functions.cleaning import ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
 from emporia.operators.dedup import first_per_key
 from emporia.operators.routing import load_with_archive, table_names, utc_now
@@ -29,6 +29,10 @@ from emporia.specs import (
 
 log = logging.getLogger(__name__)
 
+AUDIT_COLUMNS = T.StructType(
+    [T.StructField("md5_hash", T.StringType()), T.StructField("dv_load_timestamp", T.TimestampNTZType())]
+)
+
 
 def _load(spark: SparkSession, base_dir: str, spec: DatasetSpec) -> DataFrame:
     lake = Lake.fresh(spark, f"load_{spec.name}")
@@ -220,10 +224,7 @@ def audit_schema_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("load_batch").alias("load_run"),
     )
     lake.overwrite_runs(firsts, names["stage"])
-    spark.sql(
-        f"ALTER TABLE {lake.name(names['stage'])} "
-        "ADD COLUMNS (md5_hash STRING, dv_load_timestamp TIMESTAMP_NTZ)"
-    )
+    lake.add_columns(names["stage"], AUDIT_COLUMNS)
     load_with_archive(lake, ORDERS, raw.where(F.col("load_batch") != first_run))
     return lake.table(names["stage"]).select(
         "order_id", F.col("load_batch").alias("first_batch"), "md5_hash"
@@ -273,7 +274,7 @@ def upsert_stage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("_last.md5_hash").alias("md5_hash"),
             F.col("_last.load_batch").alias("last_batch"),
         )
-        load_ts = F.lit(utc_now()).cast("timestamp_ntz")
+        load_ts = ntz_literal(utc_now())
         if previous is None:
             snap = incoming.withColumn("dv_load_timestamp", load_ts)
         else:

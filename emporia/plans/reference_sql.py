@@ -11,17 +11,14 @@ from __future__ import annotations
 from emporia.specs import (
     COMMERCE_SPECS,
     DOUBLE,
-    FEEDBACK,
     INT,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
-    PRODUCTS,
     SELLERS,
     SESSIONS,
     TEXT,
     TS,
-    USERS,
     DatasetSpec,
 )
 

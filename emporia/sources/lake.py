@@ -85,6 +85,20 @@ class Lake:
             f"{parts} LOCATION '{self.location(table)}'"
         )
 
+    def clone_schema(self, source: str, table: str) -> None:
+        """Create an empty table shaped like ``source`` (same partitioning)."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} LIKE {self.name(source)} "
+            f"LOCATION '{self.location(table)}'"
+        )
+
+    def add_columns(self, table: str, columns: T.StructType) -> None:
+        """Add columns in place; existing rows read NULL and no file is rewritten."""
+        present = set(self.columns(table))
+        missing = [f for f in columns.fields if f.name not in present]
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_ddl(T.StructType(missing))})")
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 

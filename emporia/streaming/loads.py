@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions.cleaning import parse_timestamp, strip
+from emporia.functions.cleaning import ntz_literal, parse_timestamp, strip
 from emporia.operators.routing import load_with_archive, table_names
 from emporia.plans.sessions import DIMENSION_TABLE, STAGE_TABLE, extend_dimension
 from emporia.operators.sessions import stage_sessions
@@ -144,7 +144,7 @@ def daily_orders_stream(
         seen = lake.table(DAILY_PROGRESS).where(F.col("batch_id") < batch_id)
         latest = seen.agg(F.max("latest_event").alias("m")).first()["m"]
         if latest is not None:
-            timed = timed.where(F.col("event_time") >= F.lit(latest) - F.expr(f"INTERVAL {delay_days} DAYS"))
+            timed = timed.where(F.col("event_time") >= ntz_literal(latest) - F.expr(f"INTERVAL {delay_days} DAYS"))
         pairs = timed.select(F.to_date("event_time").alias("order_day"), "order_id").distinct()
         lake.overwrite_runs(pairs.withColumn("batch_id", F.lit(batch_id).cast("long")), DAILY_KEYS)
         keys = lake.table(DAILY_KEYS)

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from emporia.functions import (
     blank_to_null,
@@ -134,4 +133,3 @@ def test_separators_are_not_escaped(spark):
     df = spark.createDataFrame([("a|b", "c"), ("a", "b|c")], "x string, y string")
     hashes = {r[0] for r in df.select(md5_normalized(["x", "y"])).collect()}
     assert len(hashes) == 1
-    assert F is not None

@@ -58,3 +58,23 @@ def test_json_arrays_by_run_and_empty_array(spark):
     assert got == sorted([("s1", "01234", None, "SP", 1, 1, 1), (" s2", None, "Rio", None, 1, 2, 1)])
     assert read_json_extract(spark, os.path.join(folder, "run=2"), SELLERS).count() == 0
     assert df.where(F.col("run") == 2).count() == 0
+
+
+def test_clone_and_add_columns(spark):
+    from pyspark.sql import types as T
+
+    from emporia.sources.lake import Lake
+
+    lake = Lake.fresh(spark, "lake_test")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("load_run", T.IntegerType())])
+    lake.ensure("final", schema, ("load_run",))
+    lake.overwrite_runs(spark.createDataFrame([("a", 1)], schema), "final")
+    lake.clone_schema("final", "archive")
+    assert lake.columns("archive") == ["k", "load_run"] and lake.table("archive").count() == 0
+    lake.overwrite_runs(spark.createDataFrame([("x", 1)], schema), "archive")
+    lake.overwrite_runs(spark.createDataFrame([("y", 2)], schema), "archive")
+    assert sorted(tuple(r) for r in lake.table("archive").collect()) == [("x", 1), ("y", 2)]
+    lake.add_columns("final", T.StructType([T.StructField("md5_hash", T.StringType())]))
+    lake.overwrite_runs(spark.createDataFrame([("b", 2, "h")], "k string, load_run int, md5_hash string"), "final")
+    rows = sorted(tuple(r) for r in lake.table("final").select("k", "md5_hash", "load_run").collect())
+    assert rows == [("a", None, 1), ("b", "h", 2)]
