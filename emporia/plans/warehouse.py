@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +77,15 @@ def build_warehouse(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame
     """Write the seven dimensions, then the fact from the written dimensions.
 
     Returns one row per warehouse table with its row count.  Every table is
-    replaced, so a rerun gives the same rows.
+    replaced, so a rerun gives the same rows.  The dimensions are independent
+    and are written concurrently; the fact starts once all of them are done.
     """
-    for name in DIMENSIONS:
+
+    def write(name: str) -> None:
         lake.replace(build_dimension(spark, base_dir, name), name)
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        list(pool.map(write, DIMENSIONS))
     fact = wh.fact_sales(
         lake.table("dim_order_items"),
         lake.table("dim_orders"),
@@ -130,8 +136,8 @@ def raw_to_route_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _route_report_into(spark, base_dir, lake, load_with_archive, table_names, top_routes) -> DataFrame:
     specs = {"dim_orders": ORDERS, "dim_order_items": ORDER_ITEMS, "dim_sellers": SELLERS, "dim_users": USERS}
-    for spec in specs.values():
-        load_with_archive(lake, spec, read_raw(spark, base_dir, spec))
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        list(pool.map(lambda spec: load_with_archive(lake, spec, read_raw(spark, base_dir, spec)), specs.values()))
     for name, spec in specs.items():
         stage = lake.table(table_names(spec)["stage"]).select(*spec.business_columns)
         if name == "dim_order_items":
