@@ -405,8 +405,19 @@ CONVERSION_BY_VISITOR_TYPE_SQL = (
     f"FROM ({SESSION_STAGE_SQL}) GROUP BY VisitorType, Weekend"
 )
 
+TRAFFIC_TYPE_CONVERSION_SQL = (
+    f"WITH s AS (SELECT * FROM (SELECT {_SESSION_MD5} AS md5_hash, {as_int('TrafficType')} AS TrafficType, "
+    f"{as_double('BounceRates')} AS BounceRates, {_session_flag('Revenue')} AS Revenue, "
+    f"row_number() OVER (PARTITION BY {_SESSION_MD5} ORDER BY load_batch, arrival_no) AS _rn "
+    "FROM raw_sessions) WHERE _rn = 1) "
+    "SELECT TrafficType, count(*) AS sessions, avg(BounceRates) AS avg_bounce_rate, "
+    "count(*) FILTER (WHERE Revenue = 1) AS purchases, "
+    "(count(*) FILTER (WHERE Revenue = 1))::DOUBLE / count(*) AS conversion FROM s GROUP BY TrafficType"
+)
+
 REFERENCE_SQL.update(
     {
+        "traffic_type_conversion": TRAFFIC_TYPE_CONVERSION_SQL,
         "stage_sessions": STAGE_SESSIONS_SQL,
         "session_dimension": SESSION_DIMENSION_SQL,
         "session_conversion_by_month": SESSION_CONVERSION_BY_MONTH_SQL,

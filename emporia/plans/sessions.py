@@ -100,3 +100,21 @@ def purchase_intent_model(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted = pm.fit(stage)
     fitted.write().overwrite().save(f"{lake.root}/purchase_intent_model")
     return pm.score(fitted, stage)
+
+
+def traffic_type_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions, mean bounce rate, purchases and conversion per traffic source.
+
+    Shows which acquisition channels bring sessions that buy.  TrafficType
+    is the integer channel code; an unreadable code is its own group.
+    """
+    stage = ss.stage_sessions(read_raw(spark, base_dir, SESSIONS))
+    return (
+        stage.groupBy("TrafficType")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.avg("BounceRates").alias("avg_bounce_rate"),
+            F.sum(F.when(F.col("Revenue") == 1, 1).otherwise(0)).cast("long").alias("purchases"),
+        )
+        .withColumn("conversion", (F.col("purchases") / F.col("sessions")).cast("double"))
+    )

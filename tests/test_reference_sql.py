@@ -53,6 +53,7 @@ QUERIES = {
     "session_dimension": sessions.session_dimension,
     "session_conversion_by_month": sessions.session_conversion_by_month,
     "conversion_by_visitor_type": sessions.conversion_by_visitor_type,
+    "traffic_type_conversion": sessions.traffic_type_conversion,
     "promote_orders_to_final": endpoint.promote_orders_to_final,
     "promote_order_items_to_final": endpoint.promote_order_items_to_final,
     "promote_payments_to_final": endpoint.promote_payments_to_final,
