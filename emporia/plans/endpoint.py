@@ -94,6 +94,10 @@ def api_load(
 class ConflictingKeysError(KeyError):
     """A run repeats keys, within itself or against earlier runs."""
 
+    def __init__(self, message: str, conflicts: int):
+        super().__init__(message)
+        self.conflicts = conflicts
+
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -121,7 +125,9 @@ def append_run_or_reject(lake: Lake, spec: DatasetSpec, records: DataFrame, run:
     n_conflicts = conflicts.count()
     if n_conflicts:
         sample = [r[0] for r in conflicts.orderBy(key).limit(20).collect()]
-        raise ConflictingKeysError(f"run {run}: {n_conflicts} conflicting {key} values, e.g. {sample}")
+        raise ConflictingKeysError(
+            f"run {run}: {n_conflicts} conflicting {key} values, e.g. {sample}", n_conflicts
+        )
     lake.append(rows.withColumn("load_run", F.lit(run)), stage)
     return "loaded", rows.count(), 0
 
@@ -135,13 +141,7 @@ def api_append_runs(lake: Lake, spec: DatasetSpec, records: DataFrame) -> DataFr
             status = append_run_or_reject(lake, spec, records, run)
         except ConflictingKeysError as exc:
             log.error("rejected %s %s", spec.name, exc)
-            rows = records.where(F.col(RUN) == run).drop(RUN)
-            key = spec.keys[0]
-            repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-            known = rows.select(key).join(
-                lake.table(f"{spec.name}_stage").select(key).distinct(), key, "left_semi"
-            )
-            status = ("rejected", 0, repeated.unionByName(known).distinct().count())
+            status = ("rejected", 0, exc.conflicts)
         statuses.append((run, *status))
     lake.append(lake.spark.createDataFrame(statuses, STATUS_SCHEMA), f"{spec.name}_load_status")
     return lake.table(f"{spec.name}_load_status")

@@ -182,11 +182,9 @@ def reload_orders_replay(spark: SparkSession, base_dir: str, replays: int = 3) -
     """
     lake = Lake.fresh(spark, "replay_orders")
     raw = read_raw(spark, base_dir, ORDERS)
-    routes = None
     for r in range(1, replays + 1):
-        routes = load_with_archive(lake, ORDERS, raw, run=F.lit(r))
+        load_with_archive(lake, ORDERS, raw, run=F.lit(r))
     all_routes = lake.table(table_names(ORDERS)["routes"])
-    del routes
     return all_routes.select(F.col("load_run").alias("run"), "arrival_no", "route")
 
 
