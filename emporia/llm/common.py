@@ -87,3 +87,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before:
             return links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = now
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``per_class`` labelled documents of each class (0 and 1).
+
+    The smallest hashes of ``doc_id`` are taken, so the same rows give the same
+    sample.  Labels that are null or of no document are left out; a document
+    with both labels keeps the larger.
+    """
+    marks = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    chosen = [marks.where(F.col("label") == x).orderBy(F.xxhash64("doc_id")).limit(per_class) for x in (0, 1)]
+    chosen = F.broadcast(chosen[0].union(chosen[1]))  # 2 * per_class rows at most
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id")
