@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.mixing import mix_sources
+from emporia.llm.packing import pack_documents
+from emporia.llm.pivots import near_duplicate_vectors
 from emporia.llm.quality import quality_scores
 from emporia.llm.repeats import removal_digest, remove_repeats
 from emporia.llm.simhash import simhash_groups
+from emporia.llm.templates import main_texts
+from emporia.llm.topk import top_matches
 from emporia.llm.toxicity import toxicity_scores
+from emporia.llm.warc import read_archives, write_archives
+from emporia.sources.lake import workspace_root
 from emporia.sources.raw import read_table
 
 
@@ -39,3 +48,36 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats an earlier one, and a digest of the rest."""
     return removal_digest(remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text")))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One epoch of all documents in random order, with small sources lifted."""
+    return mix_sources(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of every vector with a cosine of 0.95 or more to another."""
+    return near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def top_embedding_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches by integer inner product of every fiftieth vector."""
+    return top_matches(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_texts(read_table(spark, base_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every web page to archives in the shared folder and read them back."""
+    folder = f"{workspace_root(spark)}/archives_{uuid.uuid4().hex[:12]}"
+    records = read_archives(write_archives(read_table(spark, base_dir, "pages"), folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
