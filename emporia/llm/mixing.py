@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.llm.common import settled
+
 
 def poisson_count(rate: Column, uniform: Column, most: int) -> Column:
     """The inverse of the Poisson distribution of mean ``rate`` at ``uniform``; at most ``most``."""
@@ -52,10 +54,11 @@ def mix_sources(
     else:
         table = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in weights.items()], "source string, weight double")
         wanted = sized.join(F.broadcast(table), "source")  # as many rows as the caller named
-    totals = wanted.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    target = F.try_divide(F.col("weight") * F.col("all_size"), F.col("all_weight") * F.col("size"))
+    wanted = settled(wanted)  # one row per source
+    all_size, all_weight = wanted.agg(F.sum("size"), F.sum("weight")).first()
+    target = F.try_divide(F.col("weight") * (all_size or 0.0), F.col("size") * (all_weight or 0.0))
     rate = F.least(F.coalesce(target, F.lit(1.0)) * epochs, F.lit(float(highest_rate)))
-    rates = wanted.crossJoin(F.broadcast(totals)).select(F.col("source").alias("_source"), rate.alias("_rate"))  # totals: one row
+    rates = wanted.select(F.col("source").alias("_source"), rate.alias("_rate"))
 
     # Beyond this count lies less than one in 10^15 of the distribution.
     most = math.ceil(highest_rate + 9 * math.sqrt(highest_rate) + 12)
