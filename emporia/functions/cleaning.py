@@ -139,6 +139,11 @@ def typed_column(name: str, kind: str, source: str | Column | None = None) -> Co
     return out.alias(name)
 
 
+def key_column(name: str, kind: str) -> Column:
+    """Clean one landed key column: like ``typed_column``, but blank text stays ''."""
+    return strip(name).alias(name) if kind == TEXT else typed_column(name, kind)
+
+
 def typed_columns(spec: DatasetSpec, keep: tuple[str, ...] = ()) -> list[Column]:
     """Cleaned expressions for every business column of ``spec``.
 

@@ -37,21 +37,22 @@ def features(stage: DataFrame) -> DataFrame:
     )
 
 
-def pipeline() -> Pipeline:
+def pipeline(most_categories: int) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
     assembler = VectorAssembler(
         inputCols=[f"{c}_idx" for c in CATEGORICAL] + NUMERIC, outputCol="features"
     )
-    gbt = GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=7, maxBins=64)
+    gbt = GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=7, maxBins=max(64, most_categories + 1))
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
 def fit(stage: DataFrame) -> PipelineModel:
     data = features(stage)
     train = data.where(~F.col("held_out") & F.col("label").isNotNull())
-    return pipeline().fit(train)
+    spellings = train.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first()
+    return pipeline(max(spellings)).fit(train)
 
 
 def score(model: PipelineModel, stage: DataFrame) -> DataFrame:

@@ -20,18 +20,16 @@ def round_ratio_2(numerator: Column, denominator: Column) -> Column:
     is done on exact integers, and the result is the double nearest to the
     rounded decimal.
     """
-    num = numerator.cast("long")
-    den = denominator.cast("long")
-    twice = den * F.lit(2)
-    scaled = F.abs(num) * F.lit(200) + den
-    hundredths = ((scaled - F.pmod(scaled, twice)) / twice).cast("long")
+    num = numerator.cast("decimal(28,0)")
+    den = denominator.cast("decimal(28,0)")
+    hundredths = F.call_function("div", F.abs(num) * 200 + den, den * 2)
     signed = F.when(num < 0, -hundredths).otherwise(hundredths)
     return signed.cast("double") / F.lit(100.0)
 
 
 def percent_2(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half away from zero to 2 places."""
-    return round_ratio_2(part.cast("long") * 100, whole)
+    return round_ratio_2(part.cast("decimal(25,0)") * 100, whole)
 
 
 def payment_mix(dim_payments: DataFrame) -> DataFrame:
@@ -74,12 +72,18 @@ def route_label(seller_state: Column, customer_state: Column) -> Column:
 def route_orders(
     items: DataFrame, sellers: DataFrame, orders: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """Distinct (route, order_id) pairs over lines joined to all three sides."""
+    """Distinct (route, order_id) pairs over lines joined to all three sides.
+
+    Customers join orders, and lines shrink to one row per order and seller
+    state, before the two meet.
+    """
+    shipped = orders.select("order_id", "user_name").join(users.select("user_name", "customer_state"), "user_name")
     return (
         items.select("order_id", "seller_id")
         .join(sellers.select("seller_id", "seller_state"), "seller_id")
-        .join(orders.select("order_id", "user_name"), "order_id")
-        .join(users.select("user_name", "customer_state"), "user_name")
+        .select("order_id", "seller_state")
+        .distinct()
+        .join(shipped, "order_id")
         .select(route_label(F.col("seller_state"), F.col("customer_state")).alias("route"), "order_id")
         .distinct()
     )
@@ -170,7 +174,9 @@ def delay_score_pearson(dim_orders: DataFrame, dim_feedback: DataFrame) -> DataF
         F.covar_samp("x", "y"),
         F.nullif(F.stddev_samp("x"), F.lit(0.0)) * F.nullif(F.stddev_samp("y"), F.lit(0.0)),
     )
-    return p.agg(r.alias("pearson_r"))
+    # Rounding in the sums can put a perfect correlation just outside [-1, 1].
+    bounded = F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+    return p.agg(bounded.alias("pearson_r"))
 
 
 def seller_delivery_performance(dim_order_items: DataFrame, dim_orders: DataFrame) -> DataFrame:
@@ -292,10 +298,7 @@ def approx_route_orders(
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct orders for every route."""
     return (
-        items.select("order_id", "seller_id")
-        .join(sellers.select("seller_id", "seller_state"), "seller_id")
-        .join(orders.select("order_id", "user_name"), "order_id")
-        .join(users.select("user_name", "customer_state"), "user_name")
-        .groupBy(route_label(F.col("seller_state"), F.col("customer_state")).alias("route"))
+        route_orders(items, sellers, orders, users)
+        .groupBy("route")
         .agg(F.approx_count_distinct("order_id", rsd=0.01).cast("double").alias("approx_orders"))
     )

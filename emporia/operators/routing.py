@@ -14,7 +14,7 @@ pass gives the same routes as applying the runs one at a time.
 
 The plan is skew-safe: firsts are found with map-side-combined aggregations
 over the key and the fingerprint, and the results are joined back on the
-unique ``arrival_no``, so no key's rows are ever gathered into one task.
+row's unique place in arrival order, so no key's rows gather in one task.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.functions.cleaning import ntz_literal, typed_column
+from emporia.functions.cleaning import key_column, ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
-from emporia.operators.dedup import arrival_order, null_safe_join
+from emporia.operators.dedup import null_safe_join
 from emporia.sources.lake import Lake
 from emporia.specs import DatasetSpec
 
@@ -37,10 +37,11 @@ ROUTES = ("stage", "archive", "skip")
 def prepare_rows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Typed business columns, fingerprint, run and landing columns of each row.
 
-    The fingerprint is taken from the landed text before typing.
+    The fingerprint is taken from the landed text before typing.  A text key
+    is the trimmed text; a blank one stays a key and does not become NULL.
     """
     return raw.select(
-        *[typed_column(c, t) for c, t in spec.columns],
+        *[key_column(c, t) if c in spec.keys else typed_column(c, t) for c, t in spec.columns],
         md5_normalized(spec.fingerprint_fields).alias("md5_hash"),
         F.col("load_run"),
         F.col("load_batch"),
@@ -49,7 +50,16 @@ def prepare_rows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 RUN_ORDER = ("load_run", "load_batch", "arrival_no")
-ROW_ID = ["load_run", "arrival_no"]
+
+
+def arrival_number() -> Column:
+    """A row's place in application order as one number, which also identifies the row.
+
+    One number instead of a struct lets Spark aggregate by hashing.
+    """
+    run, batch, arrival = (F.col(c).cast("decimal(19,0)") for c in RUN_ORDER)
+    wide = [F.lit(f"1{'0' * zeros}").cast("decimal(38,0)") for zeros in (28, 19)]
+    return (run * wide[0] + batch * wide[1] + arrival).cast("decimal(38,0)")
 
 
 def route_rows(
@@ -61,43 +71,28 @@ def route_rows(
     """Route every prepared row against the state left by earlier runs.
 
     ``prepared`` carries the keys, ``md5_hash``, ``load_run`` (the landing
-    run being applied), ``load_batch`` and ``arrival_no``; a row is
-    identified by ``(load_run, arrival_no)``.  Every column of ``prepared``
-    is kept and ``route`` is added.  Firsts are found on the key and
-    fingerprint columns alone; the full rows are shuffled once, on the row
-    id, and that exchange serves both joins that need them.
+    run being applied), ``load_batch`` and ``arrival_no``.  Every column of
+    ``prepared`` is kept and ``route`` is added.  All routes are decided on
+    the key and fingerprint columns: keys and fingerprints are reduced to
+    their first arrival before they meet earlier ones, so copies of one
+    content never gather in one task.  The full rows are joined once.
     """
-    slim = prepared.select(*keys, "md5_hash", *RUN_ORDER)
-    first_of_key = slim.groupBy(*keys).agg(F.min(arrival_order(RUN_ORDER)).alias("_first"))
-    new_keys = null_safe_join(first_of_key, staged_keys.select(*keys), keys, "left_anti")
-    stage_ids = new_keys.select(
-        F.col("_first.load_run").alias("load_run"),
-        F.col("_first.arrival_no").alias("arrival_no"),
-        F.lit(True).alias("_stage"),
-    )
-
-    flagged = prepared.join(stage_ids, ROW_ID, "left")
+    prepared = prepared.withColumn("_at", arrival_number())
+    slim = prepared.select(*keys, "md5_hash", "_at")
+    first_of_key = slim.groupBy(*keys).agg(F.min("_at").alias("_at"))
+    staged = null_safe_join(first_of_key, staged_keys.select(*keys), keys, "left_anti").select("_at")
     first_of_hash = (
-        flagged.where(F.col("_stage").isNull())
-        .select("md5_hash", *RUN_ORDER)
-        .join(archived_hashes.select("md5_hash").distinct(), "md5_hash", "left_anti")
+        slim.select("md5_hash", "_at")
+        .join(staged, "_at", "left_anti")
         .groupBy("md5_hash")
-        .agg(F.min(arrival_order(RUN_ORDER)).alias("_first"))
-    )
-    archive_ids = first_of_hash.select(
-        F.col("_first.load_run").alias("load_run"),
-        F.col("_first.arrival_no").alias("arrival_no"),
-        F.lit(True).alias("_archive"),
+        .agg(F.min("_at").alias("_at"))
     )
+    archived = first_of_hash.join(archived_hashes.select("md5_hash").distinct(), "md5_hash", "left_anti").select("_at")
+    chosen = staged.withColumn("_route", F.lit("stage")).union(archived.withColumn("_route", F.lit("archive")))
     return (
-        flagged.join(archive_ids, ROW_ID, "left")
-        .withColumn(
-            "route",
-            F.when(F.col("_stage"), F.lit("stage"))
-            .when(F.col("_archive"), F.lit("archive"))
-            .otherwise(F.lit("skip")),
-        )
-        .drop("_stage", "_archive")
+        prepared.join(chosen, "_at", "left")
+        .withColumn("route", F.coalesce("_route", F.lit("skip")))
+        .drop("_at", "_route")
     )
 
 
@@ -168,14 +163,14 @@ def load_with_archive(
     load_ts: dt.datetime | None = None,
     run: Column | None = None,
 ) -> DataFrame:
-    """Load every pending landing run of ``raw`` into stage and archive.
+    """Load every row of ``raw`` that is not loaded yet into stage and archive.
 
     ``run`` numbers the landing runs (by default each row's ``load_batch``).
-    Runs already recorded in the load log are left alone, so calling this
-    again after a failure finishes the unfinished runs and nothing else.  A
-    run's rows are written with partition overwrite and its log row is
-    written last, which makes a retried run replace its partial output.
-    Returns the routes of every row of ``raw``.
+    A run that is not in the load log is loaded whole: its rows are written
+    with partition overwrite and its log row last, so calling this again after
+    a failure replaces partial output.  Of a logged run, only rows that landed
+    since are loaded, as one further run with a negative number.  Returns the
+    routes of every row of ``raw``.
     """
     names = ensure_load_tables(lake, spec)
     load_ts = load_ts or utc_now()
@@ -185,7 +180,15 @@ def load_with_archive(
     pending = [r for r in runs if r not in done]
     if pending:
         _load_runs(lake, spec, names, landed.where(F.col("load_run").isin(pending)), pending, load_ts)
-    return lake.table(names["routes"]).where(F.col("load_run").isin(runs))
+    again = [r for r in runs if r in done]
+    if again:
+        known = lake.table(names["routes"]).where(F.col("load_run").isin(list(done))).select("load_batch", "arrival_no")
+        late = landed.where(F.col("load_run").isin(again)).join(known, ["load_batch", "arrival_no"], "left_anti")
+        if not late.isEmpty():
+            number = min(0, *done) - 1
+            _load_runs(lake, spec, names, late.withColumn("load_run", F.lit(number)), [number], load_ts)
+    further = (F.col("load_run") < 0) & F.col("load_batch").isin(runs)
+    return lake.table(names["routes"]).where(F.col("load_run").isin(runs) | further)
 
 
 def _load_runs(

@@ -113,14 +113,19 @@ def fact_sales(
     order_rating = feedback.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.avg("feedback_score").alias("order_feedback_score")
     )
+    # Everything known of an order meets first, so the lines join once by order.
+    # Full outer joins keep payments and ratings whose order never arrived.
+    by_order = (
+        orders.select("order_id", "user_name", "order_status", "order_date")
+        .join(users.select("user_name", "customer_state"), "user_name", "left")
+        .join(order_payment, "order_id", "full_outer")
+        .join(order_rating, "order_id", "full_outer")
+    )
     return (
         items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "shipping_cost")
-        .join(orders.select("order_id", "user_name", "order_status", "order_date"), "order_id", "left")
-        .join(users.select("user_name", "customer_state"), "user_name", "left")
+        .join(by_order, "order_id", "left")
         .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
         .join(products.select("product_id", "product_category"), "product_id", "left")
-        .join(order_payment, "order_id", "left")
-        .join(order_rating, "order_id", "left")
         .select(
             "order_id",
             "order_item_id",

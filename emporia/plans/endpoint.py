@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ def _route_schema(spec: DatasetSpec) -> T.StructType:
 
 
 def _runs(records: DataFrame) -> list[int]:
-    return sorted(r[0] for r in records.select(RUN).distinct().collect())
+    """The landed runs, those whose payload is empty included."""
+    folders = {int(m[1]) for f in records.inputFiles() if (m := re.search(rf"/{RUN}=(\d+)/", f))}
+    return sorted(folders or {r[0] for r in records.select(RUN).distinct().collect()})
 
 
 def _stamp(df: DataFrame, load_ts: dt.datetime, run: int) -> DataFrame:
@@ -112,39 +115,46 @@ STATUS_SCHEMA = T.StructType(
 def append_run_or_reject(lake: Lake, spec: DatasetSpec, records: DataFrame, run: int) -> tuple[str, int, int]:
     """Append a whole run as sent, or reject it whole on a repeated key.
 
-    Raises :class:`ConflictingKeysError` naming (some of) the conflicting
-    keys; nothing of a rejected run is appended.
+    Raises :class:`ConflictingKeysError` on conflicting keys, naming the table
+    that lists them all; nothing of a rejected run is appended.
     """
     key = spec.keys[0]
     stage = f"{spec.name}_stage"
     lake.ensure(stage, _text_schema(spec), ("load_run",))
     rows = records.where(F.col(RUN) == run).drop(RUN)
+    lake.ensure(f"{spec.name}_rejected_keys", T.StructType([T.StructField(key, T.StringType()), T.StructField("load_run", T.IntegerType())]), ("load_run",))
     repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    known = rows.select(key).join(lake.table(stage).select(key).distinct(), key, "left_semi")
+    earlier = lake.table(stage).where(F.col("load_run") != run)  # this run's own rows are those of a broken attempt
+    known = rows.select(key).join(earlier.select(key).distinct(), key, "left_semi")
     conflicts = repeated.unionByName(known).distinct()
-    n_conflicts = conflicts.count()
+    rejected = f"{spec.name}_rejected_keys"
+    lake.overwrite_runs(conflicts.withColumn("load_run", F.lit(run)), rejected)
+    n_conflicts = lake.table(rejected).where(F.col("load_run") == run).count()
     if n_conflicts:
-        sample = [r[0] for r in conflicts.orderBy(key).limit(20).collect()]
-        raise ConflictingKeysError(
-            f"run {run}: {n_conflicts} conflicting {key} values, e.g. {sample}", n_conflicts
-        )
-    lake.append(rows.withColumn("load_run", F.lit(run)), stage)
+        raise ConflictingKeysError(f"run {run}: {n_conflicts} conflicting {key} values, listed in {lake.name(rejected)}", n_conflicts)
+    lake.overwrite_runs(rows.withColumn("load_run", F.lit(run)), stage)
     return "loaded", rows.count(), 0
 
 
 def api_append_runs(lake: Lake, spec: DatasetSpec, records: DataFrame) -> DataFrame:
-    """Apply each landed run whole or not at all; returns one status per run."""
-    lake.ensure(f"{spec.name}_load_status", STATUS_SCHEMA)
-    statuses = []
+    """Apply each landed run whole or not at all; returns one status per run.
+
+    A run's status is written as soon as it is known, and runs that have one
+    are left alone, so a job that was stopped goes on where it was.
+    """
+    table = f"{spec.name}_load_status"
+    lake.ensure(table, STATUS_SCHEMA)
+    known = {r[0] for r in lake.table(table).select("load_batch").collect()}
     for run in _runs(records):
+        if run in known:
+            continue
         try:
             status = append_run_or_reject(lake, spec, records, run)
         except ConflictingKeysError as exc:
             log.error("rejected %s %s", spec.name, exc)
             status = ("rejected", 0, exc.conflicts)
-        statuses.append((run, *status))
-    lake.append(lake.spark.createDataFrame(statuses, STATUS_SCHEMA), f"{spec.name}_load_status")
-    return lake.table(f"{spec.name}_load_status")
+        lake.append(lake.spark.createDataFrame([(run, *status)], STATUS_SCHEMA), table)
+    return lake.table(table)
 
 
 def _promote(
@@ -270,13 +280,15 @@ def archive_rekeyed_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
         _insert_new_hashes(lake, run, stage_run)
         final = lake.table("feedback_new_hash_final")
         archived = lake.table("feedback_rekeyed_archive").where(F.col("load_run") != run)
-        hits = (
-            stage_run.join(final.select("md5_hash").distinct(), "md5_hash", "left_semi")
-            .join(final.select("feedback_id").distinct(), "feedback_id", "left_anti")
+        # One row per content before any join on it: copies of one content stay apart.
+        unknown_ids = stage_run.join(final.select("feedback_id").distinct(), "feedback_id", "left_anti")
+        firsts = (
+            unknown_ids.groupBy("md5_hash")
+            .agg(F.min("arrival_no").alias("arrival_no"))
+            .join(final.select("md5_hash").distinct(), "md5_hash", "left_semi")
             .join(archived.select("md5_hash").distinct(), "md5_hash", "left_anti")
         )
-        firsts = hits.groupBy("md5_hash").agg(F.min("arrival_no").alias("arrival_no")).select("arrival_no")
-        picked = hits.join(firsts, "arrival_no", "left_semi").withColumn("load_run", F.lit(run))
+        picked = stage_run.join(firsts.select("arrival_no"), "arrival_no", "left_semi").withColumn("load_run", F.lit(run))
         lake.overwrite_runs(picked, "feedback_rekeyed_routes")
         routed = lake.table("feedback_rekeyed_routes").where(F.col("load_run") == run)
         lake.overwrite_runs(routed, "feedback_rekeyed_archive")
@@ -293,12 +305,11 @@ def promote_after_upgrade_not_in(spark: SparkSession, base_dir: str) -> DataFram
     """
     lake = Lake.fresh(spark, "feedback_upgrade")
     raw = read_raw(spark, base_dir, FEEDBACK)
-    first_run = min(_raw_runs(raw))
     lake.ensure("feedback_final", _text_schema(FEEDBACK), ("load_run",))
-    run1 = ep.first_in_run(raw.where(F.col("load_batch") == first_run), ["feedback_id"])
-    lake.overwrite_runs(run1.withColumn("load_run", F.lit(first_run)), "feedback_final")
+    run1 = ep.first_in_run(raw.where(F.col("load_batch") == 1), ["feedback_id"])
+    lake.overwrite_runs(run1.withColumn("load_run", F.lit(1)), "feedback_final")
     lake.add_columns("feedback_final", T.StructType(AUDIT))
-    candidates = feedback_stage(raw.where(F.col("load_batch") != first_run))
+    candidates = feedback_stage(raw.where(F.col("load_batch") != 1))
     return ep.not_in_hashes(candidates, lake.table("feedback_final")).select(
         "feedback_id", "arrival_no", "md5_hash"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.functions.cleaning import ntz_literal, typed_column
+from emporia.functions.cleaning import key_column, ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
 from emporia.operators.dedup import first_per_key
 from emporia.operators.routing import load_with_archive, table_names, utc_now
@@ -23,6 +23,7 @@ from emporia.specs import (
     PAYMENTS,
     PRODUCTS,
     SELLERS,
+    TEXT,
     USERS,
     DatasetSpec,
 )
@@ -207,10 +208,9 @@ def audit_schema_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
         ]
     )
     lake.ensure(names["stage"], legacy, ("load_run",))
-    first_run = min(r[0] for r in raw.select("load_batch").distinct().collect())
-    run1 = raw.where(F.col("load_batch") == first_run)
+    run1 = raw.where(F.col("load_batch") == 1)
     keyed = run1.select(
-        typed_column("order_id", "string"),
+        key_column("order_id", TEXT),
         *[c for c in ORDERS.business_columns if c != "order_id"],
         "load_batch",
         "arrival_no",
@@ -223,7 +223,7 @@ def audit_schema_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     lake.overwrite_runs(firsts, names["stage"])
     lake.add_columns(names["stage"], AUDIT_COLUMNS)
-    load_with_archive(lake, ORDERS, raw.where(F.col("load_batch") != first_run))
+    load_with_archive(lake, ORDERS, raw.where(F.col("load_batch") != 1))
     return lake.table(names["stage"]).select(
         "order_id", F.col("load_batch").alias("first_batch"), "md5_hash"
     )
@@ -254,7 +254,7 @@ def upsert_stage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     previous = None
     for run in runs:
         batch = raw.where(F.col("load_batch") == run).select(
-            typed_column("user_name", "string"),
+            key_column("user_name", TEXT),
             *[typed_column(c, t) for c, t in USERS.columns if c != "user_name"],
             md5_normalized(USERS.business_columns).alias("md5_hash"),
             "load_batch",

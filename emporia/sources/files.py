@@ -39,7 +39,7 @@ def read_json_runs(spark: SparkSession, folder: str, spec: DatasetSpec) -> DataF
 
 def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
     """One landed JSON-array extract (a file or folder) in the declared shape."""
-    return spark.read.schema(spec.raw_schema()).option("multiLine", True).json(path)
+    return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
 def read_csv_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
@@ -56,6 +56,7 @@ def read_csv_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataF
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
+        .option("enforceSchema", False)  # a file whose columns stand in another order is an error
         .csv(path)
     )
     by_name = {c.strip().lstrip("﻿").strip().strip('"').strip(): c for c in df.columns}

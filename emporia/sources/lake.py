@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for job tables: the cluster's checkpoint folder.
 
-    Falls back to the SQL warehouse folder when no checkpoint folder is set.
+    On a single machine the SQL warehouse folder serves when none is set; on a
+    cluster that may be one machine's own disk, so this is an error there.
     """
     root = None
     try:
@@ -34,6 +35,8 @@ def workspace_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "local")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return str(root).rstrip("/")
 

@@ -35,9 +35,10 @@ def orders_stream_load(
 ):
     """Stream landed order files into the orders stage and duplicate archive.
 
-    Each micro-batch is applied by :func:`load_with_archive`, which skips
-    runs already in the load log and redoes unfinished ones; the stream's
-    checkpoint tracks which files were seen.
+    Each micro-batch is applied by :func:`load_with_archive`, which leaves rows
+    alone that are already loaded, redoes unfinished runs, and loads what a
+    later file adds to a run; the stream's checkpoint tracks which files were
+    seen.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:

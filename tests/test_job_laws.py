@@ -151,7 +151,7 @@ def test_upsert_stage_audit_brute_force(spark, scale):
         else:
             state[k][3:] = [h, batch]
     got = {r.user_name: list(r)[1:] for r in loads.upsert_stage_audit(spark, base).collect()}
-    assert got == {(k or None): v for k, v in state.items()}
+    assert got == state
 
 
 @pytest.mark.parametrize("scale", SCALES)
