@@ -187,4 +187,6 @@ def read_archives(files: DataFrame, split_bytes: int = 32_000_000) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*held), types)], names)
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return ranges.repartition("path", "start").mapInArrow(read, schema)
+    # A number of its own for each range: rows this small would else share a task.
+    ranges = settled(ranges)
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, schema)
