@@ -302,3 +302,57 @@ def approx_route_orders(
         .groupBy("route")
         .agg(F.approx_count_distinct("order_id", rsd=0.01).cast("double").alias("approx_orders"))
     )
+
+
+def payment_installments_by_type(dim_payments: DataFrame) -> DataFrame:
+    """Payments, their share within the payment type, and value per number of installments."""
+    counts = (
+        dim_payments.where(F.col("payment_installments").isNotNull())
+        .groupBy("payment_type", "payment_installments")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").cast("double").alias("value"))
+    )
+    of_type = F.sum("payments").over(Window.partitionBy("payment_type"))
+    return counts.select(
+        "payment_type", "payment_installments", "payments", percent_2(F.col("payments"), of_type).alias("pct"), "value"
+    )
+
+
+def seller_state_lead_time(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Mean days from order to pickup and from pickup to delivery per seller state.
+
+    An order counts once per state, so lines shrink to that before they meet orders.
+    """
+    shipped = orders.where("order_date is not null and pickup_date is not null and delivered_date is not null").select(
+        "order_id",
+        F.datediff("pickup_date", "order_date").alias("handling"),
+        F.datediff("delivered_date", "pickup_date").alias("carrier"),
+    )
+    return (
+        items.select("order_id", "seller_id")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .select("order_id", "seller_state")
+        .distinct()
+        .join(shipped, "order_id")
+        .groupBy("seller_state")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("handling").alias("handling"), F.sum("carrier").alias("carrier"))
+        .select(
+            "seller_state",
+            "orders",
+            round_ratio_2(F.col("handling"), F.col("orders")).alias("avg_handling_days"),
+            round_ratio_2(F.col("carrier"), F.col("orders")).alias("avg_carrier_days"),
+        )
+    )
+
+
+def repeat_customer_share(dim_orders: DataFrame) -> DataFrame:
+    """Customers and the share of those who ordered again, per month of the first order."""
+    customers = (
+        dim_orders.where("user_name is not null and order_date is not null")
+        .groupBy("user_name")
+        .agg(F.min("order_date").alias("first"), F.count(F.lit(1)).alias("orders"))
+    )
+    return (
+        customers.groupBy(F.trunc(F.col("first").cast("date"), "month").alias("first_order_month"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") > 1).alias("repeat_customers"))
+        .withColumn("pct_repeat", percent_2(F.col("repeat_customers"), F.col("customers")))
+    )

@@ -136,3 +136,23 @@ def delivery_days_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
         dim(spark, base_dir, "dim_orders", ["user_name", "order_date", "delivered_date"]),
         dim(spark, base_dir, "dim_users", ["customer_state"]),
     )
+
+
+def payment_installments_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installment distribution per payment type."""
+    columns = ["payment_type", "payment_installments", "payment_value"]
+    return rp.payment_installments_by_type(dim(spark, base_dir, "dim_payments", columns))
+
+
+def seller_state_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller handling and carrier days per seller state."""
+    return rp.seller_state_lead_time(
+        dim(spark, base_dir, "dim_order_items", ["seller_id"]),
+        dim(spark, base_dir, "dim_sellers", ["seller_state"]),
+        dim(spark, base_dir, "dim_orders", ["order_date", "pickup_date", "delivered_date"]),
+    )
+
+
+def repeat_customer_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of customers who ordered again, per month of their first order."""
+    return rp.repeat_customer_share(dim(spark, base_dir, "dim_orders", ["user_name", "order_date"]))

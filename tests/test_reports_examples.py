@@ -105,3 +105,21 @@ def test_rounding_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 1000), (-5, 1000), (2, 3)], "n long, d long")
     got = [r[0] for r in df.select(rp.round_ratio_2(df.n, df.d)).collect()]
     assert got == [0.13, -0.13, 0.01, -0.01, 0.67]
+
+
+def test_rounding_is_exact_for_very_many_rows(spark):
+    whole = 912_568_953_131
+    part = -(-9874_5 * whole // 100_000)  # the smallest part that rounds up to 98.75
+    pair = spark.createDataFrame([(part, whole), (part - 1, whole)], "a long, b long")
+    assert rows(pair.select(rp.percent_2(pair.a, pair.b))) == [(98.75,), (98.74,)]
+
+
+def test_retention_and_lead_time(spark, warehouse):
+    jan, feb = dt.date(2018, 1, 1), dt.date(2019, 1, 1)
+    assert sorted(rows(rp.repeat_customer_share(warehouse["orders"]))) == [(jan, 1, 1, 100.0), (feb, 1, 1, 100.0)]
+    orders = warehouse["orders"].withColumn("pickup_date", warehouse["orders"]["order_date"])
+    lead = rows(rp.seller_state_lead_time(warehouse["items"], warehouse["sellers"], orders))
+    assert sorted(lead) == [("MG", 2, 0.0, 8.5), ("SP", 2, 0.0, 7.0)]
+    payments = warehouse["payments"].selectExpr("*", "1.5D payment_value")
+    shares = {(r[0], r[1]): r[2:] for r in rows(rp.payment_installments_by_type(payments))}
+    assert shares[("voucher", 1)] == (2, 100.0, 3.0) and shares[("credit_card", 0)] == (1, 33.33, 1.5)

@@ -137,3 +137,20 @@ def test_number_rows_dense_in_hash_order(spark, start):
     df = spark.createDataFrame([(h,) for h in hashes], "md5_hash string")
     got = {r.md5_hash: r.dim_id for r in number_rows(df, "md5_hash", start).collect()}
     assert got == {h: start + i + 1 for i, h in enumerate(sorted(hashes))}
+
+
+def test_late_files_of_a_loaded_run_are_loaded(spark):
+    whole = sellers(spark, {1: ["a:x", "b:x", "c:x", "a:y"], 2: ["c:z", "d:x"]})
+    lake = Lake.fresh(spark, "late_files")
+    for part in ("arrival_no = 1", "arrival_no in (2, 3)", "load_batch = 2", "arrival_no <= 4", "arrival_no > 0"):
+        got = load_with_archive(lake, SELLERS, whole.where(part))
+        assert got.where(part).count() == whole.where(part).count()
+    once = load_with_archive(Lake.fresh(spark, "one_pass"), SELLERS, whole)
+    pick = ["arrival_no", "seller_id", "route"]
+    assert sorted(map(tuple, got.select(pick).collect())) == sorted(map(tuple, once.select(pick).collect()))
+
+
+def test_blank_keys_are_one_key(spark):
+    rows = [(" ", "1", None, None, 1, 1), ("", "2", None, None, 2, 2)]
+    got = load_with_archive(Lake.fresh(spark, "blank_keys"), SELLERS, spark.createDataFrame(rows, SELLERS.raw_schema()))
+    assert [(r.seller_id, r.route) for r in got.orderBy("arrival_no").collect()] == [("", "stage"), ("", "archive")]
