@@ -108,7 +108,7 @@ def route_unique_hash(
 
     A row whose md5_hash occurs in more than one candidate is 'archive'
     unless its id is archived already ('skip'); any other row is 'final'
-    unless final holds its id ('skip').
+    unless final holds its id ('drop').
     """
     flagged = flag_matches(candidates, shared_hashes(candidates), ["md5_hash"], "_shared")
     flagged = flag_matches(flagged, archive, [key], "_id_archived")
@@ -117,7 +117,7 @@ def route_unique_hash(
         "route",
         F.when(F.col("_shared"), F.when(~F.col("_id_archived"), F.lit("archive")).otherwise(F.lit("skip")))
         .when(~F.col("_id_final"), F.lit("final"))
-        .otherwise(F.lit("skip")),
+        .otherwise(F.lit("drop")),
     ).drop("_shared", "_id_archived", "_id_final")
 
 

@@ -42,27 +42,24 @@ def stage_sessions(raw: DataFrame) -> DataFrame:
     return first_per_key(fingerprinted(raw), ("md5_hash",))
 
 
-def number_rows(df: DataFrame, order_col: str, start: Column | int, prefix_len: int = 3) -> DataFrame:
-    """Add ``dim_id``: start + 1, start + 2, ... in ascending ``order_col``.
+def number_rows(df: DataFrame, order_col: str, start: int, prefix_len: int = 3) -> DataFrame:
+    """Add ``dim_id``: start + 1, start + 2, ... by ``load_batch`` and then ascending ``order_col``.
 
     ``order_col`` must be hex text (a fingerprint).  Rows are numbered within
-    buckets of equal prefix, and each bucket's offset is the count of rows in
-    lower buckets.  The bucket count is bounded by 16 ** ``prefix_len``, so
-    the offsets table is small and broadcast, and numbering never runs on a
-    single partition.
+    buckets of equal run and prefix, and each bucket's offset is the count of
+    rows in lower buckets.  There are at most 16 ** ``prefix_len`` buckets a
+    run, so the offsets table is small and broadcast, and numbering never runs
+    on a single partition.
     """
-    bucketed = df.withColumn("_bucket", F.substring(F.col(order_col), 1, prefix_len))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(order_col)
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    bucket = ["load_batch", "_prefix"]
+    bucketed = df.withColumn("_prefix", F.substring(F.col(order_col), 1, prefix_len))
+    sizes = bucketed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(*bucket, (F.sum("_size").over(Window.orderBy(*bucket)) - F.col("_size")).alias("_offset"))
+    within = Window.partitionBy(*bucket).orderBy(order_col)
     return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn("dim_id", (start_col + F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_bucket", "_offset")
+        bucketed.join(F.broadcast(offsets), bucket)
+        .withColumn("dim_id", (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("long"))
+        .drop("_prefix", "_offset")
     )
 
 

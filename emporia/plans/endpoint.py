@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ def _text_schema(spec: DatasetSpec, extra: list[T.StructField] = ()) -> T.Struct
     return T.StructType(raw[:-2] + list(extra) + raw[-2:] + [T.StructField("load_run", T.IntegerType())])
 
 
+def endpoint_schema(spec: DatasetSpec) -> T.StructType:
+    """Rows of the stage, final and archive tables: text as sent, audit columns and ``load_run``."""
+    return _text_schema(spec, AUDIT)
+
+
 def _route_schema(spec: DatasetSpec) -> T.StructType:
     return _text_schema(spec, AUDIT + [T.StructField("route", T.StringType())])
 
@@ -69,7 +76,7 @@ def load_new_records(
     have known keys, so a repeated or resumed run appends nothing.
     """
     stage = f"{spec.name}_stage"
-    lake.ensure(stage, _text_schema(spec, AUDIT), ("load_run",))
+    lake.ensure(stage, endpoint_schema(spec), ("load_run",))
     rows = records.where(F.col(RUN) == run).drop(RUN)
     if drop_headers:
         rows = ep.drop_header_rows(rows)
@@ -90,7 +97,7 @@ def api_load(
     hash_fields = hash_fields or tuple(spec.business_columns)
     for run in _runs(records):
         load_new_records(lake, spec, records, run, keys, hash_fields, drop_headers)
-    lake.ensure(f"{spec.name}_stage", _text_schema(spec, AUDIT), ("load_run",))
+    lake.ensure(f"{spec.name}_stage", endpoint_schema(spec), ("load_run",))
     return lake.table(f"{spec.name}_stage")
 
 
@@ -167,7 +174,7 @@ def _promote(
 ) -> None:
     """Route candidates against earlier final/archive rows and write run ``run``."""
     names = {t: f"{prefix}_{t}" for t in ("routes", "final", "archive")}
-    lake.ensure(names["final"], _text_schema(spec, AUDIT), ("load_run",))
+    lake.ensure(names["final"], endpoint_schema(spec), ("load_run",))
     lake.clone_schema(names["final"], names["archive"])
     lake.ensure(names["routes"], _route_schema(spec), ("load_run",))
     earlier = F.col("load_run") != run
@@ -180,6 +187,31 @@ def _promote(
         lake.overwrite_runs(routes.where(F.col("route") == t).drop("route"), names[t])
 
 
+def promote_stage(lake: Lake, run: int, names: tuple[str, ...] = ("orders", "order_items", "payments", "feedback")) -> DataFrame:
+    """Promote whole stage tables of ``lake`` into its final and archive tables, as run ``run``.
+
+    Works on tables that exist: ``<name>_stage`` holds a delivery with its
+    ``md5_hash``, ``<name>_final`` and ``<name>_archive`` what earlier runs
+    left, which stays as it is.  Repeating a run replaces its own rows only.
+    Returns ``table_name``, ``arrival_no`` and ``route`` of every stage row.
+    """
+    routers = {
+        "orders": (ORDERS, lambda c, f, a: ep.route_by_key(c, f, a, ORDERS.keys)),
+        "order_items": (ORDER_ITEMS, lambda c, f, a: ep.route_by_content(c, f, a, ORDER_ITEMS.keys)),
+        "payments": (PAYMENTS, lambda c, f, a: ep.route_by_content(c, f, a, PAYMENTS.keys)),
+        "feedback": (FEEDBACK, ep.route_unique_hash),
+    }
+
+    def promote(name: str) -> DataFrame:
+        spec, router = routers[name]
+        _promote(lake, spec, name, run, lake.table(f"{name}_stage"), router)
+        routes = lake.table(f"{name}_routes").where(F.col("load_run") == run)
+        return routes.select(F.lit(name).alias("table_name"), "arrival_no", "route")
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(promote, names))
+
+
 def _hashed_run(raw: DataFrame, run: int, keys, fields, drop_headers=False) -> DataFrame:
     rows = raw.where(F.col("load_batch") == run)
     if drop_headers:

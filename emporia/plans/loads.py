@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from emporia.functions.cleaning import key_column, ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
 from emporia.operators.dedup import first_per_key
 from emporia.operators.routing import load_with_archive, table_names, utc_now
+from emporia.sources.files import read_csv_extract
 from emporia.sources.lake import Lake
 from emporia.sources.raw import read_raw
 from emporia.specs import (
@@ -83,19 +86,23 @@ def check_catalog(spark: SparkSession, lake: Lake) -> None:
 
 
 def load_all(
-    spark: SparkSession, base_dir: str, lake: Lake, specs: tuple[DatasetSpec, ...] = COMMERCE_SPECS
+    spark: SparkSession,
+    base_dir: str,
+    lake: Lake,
+    specs: tuple[DatasetSpec, ...] = COMMERCE_SPECS,
+    read: Callable[[SparkSession, str, DatasetSpec], DataFrame] = read_raw,
 ) -> dict[str, Exception]:
     """Load every dataset into the lake; the loads run concurrently.
 
-    Each load is independent: one failing leaves the others committed.
-    Returns the failures by dataset name.
+    ``read`` gives the landed rows of a dataset.  Each load is independent: one
+    failing leaves the others committed.  Returns the failures by dataset name.
     """
     check_catalog(spark, lake)
     load_ts = utc_now()
 
     def run(spec: DatasetSpec):
         try:
-            load_with_archive(lake, spec, read_raw(spark, base_dir, spec), load_ts)
+            load_with_archive(lake, spec, read(spark, base_dir, spec), load_ts)
             return spec.name, None
         except Exception as exc:  # one dataset's failure must not stop the rest
             log.exception("load of %s failed", spec.name)
@@ -139,6 +146,31 @@ def load_all_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary
 
 
+def load_csv_files(lake: Lake, folder: str) -> DataFrame:
+    """Load the landed CSV files of all seven extracts into stage and duplicate archive.
+
+    The files of a dataset lie under ``folder`` in a folder named after it.
+    They are parsed once, into a table of landed text.  Returns the route of
+    every record; fails after all loads have ended if one of them failed.
+    """
+
+    def landed(spark: SparkSession, base: str, spec: DatasetSpec) -> DataFrame:
+        table = f"{spec.name}_landed"
+        lake.replace(read_csv_extract(spark, f"{base}/{spec.name}", spec, empty=""), table)
+        return lake.table(table)
+
+    failures = load_all(lake.spark, folder, lake, read=landed)
+    if failures:
+        raise RuntimeError(f"loads failed: {sorted(failures)}") from next(iter(failures.values()))
+    routes = [
+        lake.table(table_names(s)["routes"]).select(
+            F.lit(s.name).alias("table_name"), "load_batch", "arrival_no", "md5_hash", "route"
+        )
+        for s in COMMERCE_SPECS
+    ]
+    return reduce(DataFrame.unionByName, routes)
+
+
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of each stage table after loading every landing run."""
     lake = Lake.fresh(spark, "load_all")
@@ -229,67 +261,77 @@ def audit_schema_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def upsert_stage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert customers run by run, refreshing only hash and load time.
+UPSERT_LOG = T.StructType([T.StructField("snapshot", T.IntegerType())])
+
+
+def _upsert_schema(spec: DatasetSpec) -> T.StructType:
+    landing = [
+        T.StructField("arrival_no", T.LongType()),  # the arrival that gave the business values
+        T.StructField("md5_hash", T.StringType()),
+        T.StructField("hash_batch", T.IntegerType()),  # run and arrival that gave the fingerprint
+        T.StructField("hash_arrival_no", T.LongType()),
+        T.StructField("dv_load_timestamp", T.TimestampNTZType()),
+        T.StructField("snapshot", T.IntegerType()),
+    ]
+    return T.StructType(spec.typed_schema().fields + landing)
+
+
+def _last_snapshot(lake: Lake, spec: DatasetSpec) -> int:
+    lake.ensure(f"{spec.name}_snapshots", _upsert_schema(spec), ("snapshot",))
+    lake.ensure(f"{spec.name}_snapshot_log", UPSERT_LOG)
+    return lake.table(f"{spec.name}_snapshot_log").agg(F.max("snapshot").alias("n")).first()["n"] or 0
+
+
+def upserted_stage(lake: Lake, spec: DatasetSpec) -> DataFrame:
+    """The stage that :func:`upsert_stage` keeps: its last complete snapshot."""
+    last = _last_snapshot(lake, spec)
+    return lake.table(f"{spec.name}_snapshots").where(F.col("snapshot") == last).drop("snapshot")
 
-    A new key is inserted with its first arrival's values.  A known key keeps
-    its business values and takes the fingerprint and load time of its
-    latest arrival.  Each run writes a new snapshot partition and reads only
-    the previous one, so the table being read is never overwritten.
+
+def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFrame:
+    """Upsert a delivery of landed rows into the stage of ``spec`` and return the stage.
+
+    A new key is inserted with its first arrival's values; a known key keeps
+    its values.  Both take fingerprint and load time from the key's latest
+    arrival in the delivery.  The result is a new snapshot, which counts once
+    it is logged, so readers see the stage before or after and never between.
     """
-    lake = Lake.fresh(spark, "users_upsert")
-    raw = read_raw(spark, base_dir, USERS)
-    schema = T.StructType(
-        USERS.typed_schema().fields
-        + [
-            T.StructField("md5_hash", T.StringType()),
-            T.StructField("dv_load_timestamp", T.TimestampNTZType()),
-            T.StructField("last_batch", T.IntegerType()),
-            T.StructField("snapshot", T.IntegerType()),
-        ]
+    last = _last_snapshot(lake, spec)
+    keys = list(spec.keys)
+    rest = [c for c in spec.business_columns if c not in keys] + ["arrival_no"]
+    marks = ["md5_hash", "hash_batch", "hash_arrival_no", "dv_load_timestamp"]
+    order = F.struct("load_batch", "arrival_no")
+    rows = delivery.select(
+        *[key_column(c, t) if c in keys else typed_column(c, t) for c, t in spec.columns],
+        md5_normalized(spec.fingerprint_fields).alias("md5_hash"),
+        "load_batch",
+        "arrival_no",
+        F.col("load_batch").alias("hash_batch"),
+        F.col("arrival_no").alias("hash_arrival_no"),
+        ntz_literal(utc_now()).alias("dv_load_timestamp"),
     )
-    table = "users_stage_snapshots"
-    lake.ensure(table, schema, ("snapshot",))
-    runs = sorted(r[0] for r in raw.select("load_batch").distinct().collect())
-    previous = None
-    for run in runs:
-        batch = raw.where(F.col("load_batch") == run).select(
-            key_column("user_name", TEXT),
-            *[typed_column(c, t) for c, t in USERS.columns if c != "user_name"],
-            md5_normalized(USERS.business_columns).alias("md5_hash"),
-            "load_batch",
-            "arrival_no",
-        )
-        order = F.struct("load_batch", "arrival_no")
-        rest = [c for c in USERS.business_columns if c != "user_name"]
-        reduced = batch.groupBy("user_name").agg(
-            F.min_by(F.struct(*rest), order).alias("_first"),
-            F.max_by(F.struct("md5_hash", "load_batch"), order).alias("_last"),
-        )
-        incoming = reduced.select(
-            "user_name",
-            *[F.col(f"_first.{c}").alias(c) for c in rest],
-            F.col("_last.md5_hash").alias("md5_hash"),
-            F.col("_last.load_batch").alias("last_batch"),
-        )
-        load_ts = ntz_literal(utc_now())
-        if previous is None:
-            snap = incoming.withColumn("dv_load_timestamp", load_ts)
-        else:
-            old = lake.table(table).where(F.col("snapshot") == previous).drop("snapshot")
-            j = old.alias("o").join(incoming.alias("n"), "user_name", "full_outer")
-            snap = j.select(
-                "user_name",
-                *[F.when(F.col("o.md5_hash").isNotNull() | F.col("o.last_batch").isNotNull(), F.col(f"o.{c}"))
-                  .otherwise(F.col(f"n.{c}")).alias(c) for c in rest],
-                F.coalesce(F.col("n.md5_hash"), F.col("o.md5_hash")).alias("md5_hash"),
-                F.when(F.col("n.last_batch").isNotNull(), load_ts)
-                .otherwise(F.col("o.dv_load_timestamp"))
-                .alias("dv_load_timestamp"),
-                F.coalesce(F.col("n.last_batch"), F.col("o.last_batch")).alias("last_batch"),
-            )
-        lake.overwrite_runs(snap.withColumn("snapshot", F.lit(run)), table)
-        previous = run
-    return lake.table(table).where(F.col("snapshot") == previous).select(
-        "user_name", "customer_zip_code", "customer_city", "customer_state", "md5_hash", "last_batch"
+    new = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), order).alias("_values"), F.max_by(F.struct(*marks), order).alias("_marks")
+    )
+    old = upserted_stage(lake, spec).select(
+        *[F.col(k).alias(f"_{k}") for k in keys],
+        F.struct(*rest).alias("_old_values"),
+        F.struct(*marks).alias("_old_marks"),
     )
+    joined = old.join(new, [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in keys], "full_outer").select(
+        *[F.coalesce(k, f"_{k}").alias(k) for k in keys],
+        F.coalesce("_old_values", "_values").alias("_values"),
+        F.coalesce("_marks", "_old_marks").alias("_marks"),
+    )
+    lake.overwrite_runs(joined.select(*keys, "_values.*", "_marks.*", F.lit(last + 1).alias("snapshot")), f"{spec.name}_snapshots")
+    lake.append(lake.spark.createDataFrame([(last + 1,)], UPSERT_LOG), f"{spec.name}_snapshot_log")
+    return upserted_stage(lake, spec)
+
+
+def upsert_stage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert customers run by run, refreshing only hash and load time."""
+    lake = Lake.fresh(spark, "users_upsert")
+    raw = read_raw(spark, base_dir, USERS)
+    for run in sorted(r[0] for r in raw.select("load_batch").distinct().collect()):
+        upsert_stage(lake, USERS, raw.where(F.col("load_batch") == run))
+    return upserted_stage(lake, USERS).select(*USERS.business_columns, "md5_hash", F.col("hash_batch").alias("last_batch"))

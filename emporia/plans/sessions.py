@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.operators import sessions as ss
+from emporia.sources.files import read_csv_extract
 from emporia.sources.lake import Lake
 from emporia.sources.raw import read_raw
 from emporia.specs import SESSIONS
 
 STAGE_TABLE = "sessions_stage"
 DIMENSION_TABLE = "session_dimension"
-
-
-def _stage_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField("md5_hash", T.StringType())]
-        + SESSIONS.typed_schema().fields
-        + [T.StructField("arrival_no", T.LongType()), T.StructField("load_batch", T.IntegerType())]
-    )
+DIMENSION_LOG = "session_dimension_log"
+DIMENSION_LOG_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()), T.StructField("last_id", T.LongType())])
 
 
 def _dimension_schema() -> T.StructType:
@@ -28,6 +23,7 @@ def _dimension_schema() -> T.StructType:
         [T.StructField("dim_id", T.LongType()), T.StructField("md5_hash", T.StringType())]
         + SESSIONS.typed_schema().fields
         + [T.StructField("arrival_no", T.LongType()), T.StructField("load_batch", T.IntegerType())]
+        + [T.StructField("step", T.IntegerType())]
     )
 
 
@@ -43,38 +39,51 @@ def stage_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage.select("md5_hash", "load_batch", "arrival_no", "Month", "Weekend", "Revenue")
 
 
-def extend_dimension(lake: Lake, run_rows: DataFrame, run: int) -> None:
-    """Append the fingerprints of one landing run that the dimension lacks.
+def extend_dimension(lake: Lake, stage: DataFrame) -> None:
+    """Append the fingerprints of staged sessions that the dimension lacks, for any number of landing runs.
 
-    New fingerprints are numbered after the current maximum id in ascending
-    fingerprint order and appended.  A run whose fingerprints are all known
-    adds nothing, so applying a run twice, or again after a restart, changes
-    no row and renumbers nothing.
+    New fingerprints are numbered after the last id by run and then in
+    ascending fingerprint order, as if the runs came one at a time.  Each call
+    writes one step and logs it last, with its highest id; rows of a step that
+    was never logged do not count and are replaced.  So a job that stopped
+    part-way leaves no gap, and known fingerprints change nothing.
     """
-    lake.ensure(DIMENSION_TABLE, _dimension_schema(), ("load_batch",))
-    dim = lake.table(DIMENSION_TABLE)
-    fresh = ss.first_per_key(ss.fingerprinted(run_rows), ("md5_hash",)).join(
-        dim.select("md5_hash"), "md5_hash", "left_anti"
-    )
-    if fresh.isEmpty():
-        return
-    current_max = dim.agg(F.coalesce(F.max("dim_id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = ss.number_rows(fresh, "md5_hash", int(current_max)).withColumn("load_batch", F.lit(run))
-    lake.append(numbered, DIMENSION_TABLE)
-
-
-def build_session_dimension(lake: Lake, raw: DataFrame) -> DataFrame:
-    runs = sorted(r[0] for r in raw.select("load_batch").distinct().collect())
-    for run in runs:
-        extend_dimension(lake, raw.where(F.col("load_batch") == run), run)
-    return lake.table(DIMENSION_TABLE)
+    lake.ensure(DIMENSION_TABLE, _dimension_schema(), ("step",))
+    lake.ensure(DIMENSION_LOG, DIMENSION_LOG_SCHEMA)
+    last = lake.table(DIMENSION_LOG).agg(F.max("step").alias("step"), F.max("last_id").alias("last_id")).first()
+    step, last_id = last["step"] or 0, last["last_id"] or 0
+    fresh = stage.join(dimension_rows(lake).select("md5_hash"), "md5_hash", "left_anti")
+    lake.replace(fresh, "session_dimension_new")  # computed once, then counted and numbered
+    new = lake.table("session_dimension_new")
+    added = new.count()
+    if added:
+        numbered = ss.number_rows(new, "md5_hash", last_id).withColumn("step", F.lit(step + 1))
+        lake.overwrite_runs(numbered, DIMENSION_TABLE)
+        lake.append(lake.spark.createDataFrame([(step + 1, last_id + added)], DIMENSION_LOG_SCHEMA), DIMENSION_LOG)
+
+
+def dimension_rows(lake: Lake) -> DataFrame:
+    """The session dimension: all rows of logged steps."""
+    steps = lake.table(DIMENSION_LOG).agg(F.max("step").alias("step")).first()["step"] or 0
+    return lake.table(DIMENSION_TABLE).where(F.col("step") <= steps).drop("step")
 
 
 def session_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Session dimension with stable ids, extended one landing run at a time."""
+    """Session dimension with stable ids that grow with the landing run."""
     lake = Lake.fresh(spark, "sessions")
-    dim = build_session_dimension(lake, read_raw(spark, base_dir, SESSIONS))
-    return dim.select("md5_hash", "dim_id", "load_batch")
+    extend_dimension(lake, ss.stage_sessions(read_raw(spark, base_dir, SESSIONS)))
+    return dimension_rows(lake).select("md5_hash", "dim_id", "load_batch")
+
+
+def sessions_from_csv(lake: Lake, folder: str) -> DataFrame:
+    """Landed session CSV files to the typed stage and on into the dimension, which is returned.
+
+    The stage holds the files of this call, unique on md5_hash; a session that
+    an earlier call brought keeps its id.
+    """
+    stage = write_stage(lake, read_csv_extract(lake.spark, folder, SESSIONS))
+    extend_dimension(lake, stage)
+    return dimension_rows(lake).select("md5_hash", "dim_id", "load_batch", *SESSIONS.business_columns)
 
 
 def session_conversion_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ landing folder sees every run and a filter on ``run`` reads only that folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,30 +46,53 @@ def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> Data
     return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
-def read_csv_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
-    """A landed header CSV extract in the declared shape.
+def read_csv_extract(
+    spark: SparkSession, path: str, spec: DatasetSpec, empty: str | None = None, max_columns: int = 100
+) -> DataFrame:
+    """Landed header CSV files (one, or all under a folder) in the declared shape.
 
-    Quoted fields may hold doubled quotes and line breaks; a byte-order mark
-    before the first header is dropped.  Header names are stripped (also of
-    quotes left around them) before matching, and extra columns are ignored.  A header-only file yields no
-    rows.
+    Every file is read by its own header, so files may order their columns
+    differently, lack some (they read as NULL) or bring further ones (ignored).
+    Header names are stripped, also of a byte-order mark and of quotes left
+    around them.  Quoted fields may hold doubled quotes and line breaks, so a
+    file is one task and many files spread over the cluster.  An empty field
+    reads as ``empty``; a header-only file yields no rows.  ``max_columns``
+    is the most columns that a file may have.
     """
-    df = (
-        spark.read.option("header", True)
+    names = spec.raw_schema().fieldNames()
+    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max_columns)])
+    rows = (
+        spark.read.schema(cells)
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("inferSchema", False)
-        .option("enforceSchema", False)  # a file whose columns stand in another order is an error
+        .option("recursiveFileLookup", True)
         .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("_file"))
+    )
+
+    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places = None, {}
+        for batch in batches:
+            files = batch.column("_file").to_numpy(zero_copy_only=False)
+            starts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1), len(files)] if len(files) else []
+            for start, end in zip(starts, starts[1:]):
+                part = batch.slice(start, end - start)
+                if files[start] != file:  # a task reads its files whole and in order: this row is a header
+                    file = files[start]
+                    header = [part.column(i)[0].as_py() or "" for i in range(max_columns)]
+                    places = {h.strip().lstrip("\ufeff").strip().strip('"').strip(): i for i, h in enumerate(header)}
+                    part = part.slice(1)
+                columns = []
+                for name in names:
+                    column = part.column(places[name]) if name in places else pa.nulls(part.num_rows, pa.string())
+                    columns.append(column.fill_null(empty) if name in places and empty is not None else column)
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    texts = rows.mapInArrow(by_header, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    return texts.select(
+        *[
+            F.col(f.name) if isinstance(f.dataType, T.StringType) else F.trim(f.name).try_cast(f.dataType).alias(f.name)
+            for f in spec.raw_schema().fields
+        ]
     )
-    by_name = {c.strip().lstrip("﻿").strip().strip('"').strip(): c for c in df.columns}
-    cols = []
-    for field in spec.raw_schema().fields:
-        src = by_name.get(field.name)
-        value = F.col(f"`{src}`") if src is not None else F.lit(None)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(value.cast("string").alias(field.name))
-        else:
-            cols.append(F.trim(value.cast("string")).try_cast(field.dataType).alias(field.name))
-    return df.select(*cols)

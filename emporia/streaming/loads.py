@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.cleaning import ntz_literal, parse_timestamp, strip
 from emporia.operators.routing import load_with_archive, table_names
-from emporia.plans.sessions import DIMENSION_TABLE, STAGE_TABLE, extend_dimension
+from emporia.plans.sessions import STAGE_TABLE, dimension_rows, extend_dimension
 from emporia.operators.sessions import stage_sessions
 from emporia.sources.lake import Lake
 from emporia.specs import ORDERS, SESSIONS, DatasetSpec
@@ -59,29 +59,25 @@ def sessions_stream_dimension(
 ):
     """Stream landed session files into the stage and the session dimension.
 
-    Runs inside a micro-batch are applied in order; the stage keeps the
-    first arrival of each fingerprint and the dimension appends only unseen
-    fingerprints, so a replayed micro-batch changes nothing.
+    The stage keeps the first arrival of each fingerprint and the dimension
+    appends only unseen fingerprints, so a replayed micro-batch changes nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        runs = sorted(r[0] for r in batch.select("load_batch").distinct().collect())
-        for run in runs:
-            rows = batch.where(F.col("load_batch") == run)
-            staged = stage_sessions(rows)
-            if lake.exists(STAGE_TABLE):
-                staged = staged.join(lake.table(STAGE_TABLE).select("md5_hash"), "md5_hash", "left_anti")
-                lake.append(staged, STAGE_TABLE)
-            else:
-                lake.replace(staged, STAGE_TABLE)
-            extend_dimension(lake, rows, run)
+        staged = stage_sessions(batch)
+        if lake.exists(STAGE_TABLE):
+            known = lake.table(STAGE_TABLE).select("md5_hash")
+            lake.append(staged.join(known, "md5_hash", "left_anti"), STAGE_TABLE)
+        else:
+            lake.replace(staged, STAGE_TABLE)
+        extend_dimension(lake, staged)
 
     stream = landed_stream(spark, landed, SESSIONS, files_per_batch)
     return _run(stream.writeStream.foreachBatch(apply), f"{lake.root}/_checkpoints/sessions_dim", until_done)
 
 
 def session_dimension_ids(lake: Lake) -> DataFrame:
-    return lake.table(DIMENSION_TABLE).select("md5_hash", "dim_id", "load_batch")
+    return dimension_rows(lake).select("md5_hash", "dim_id", "load_batch")
 
 
 DAILY_KEYS = "daily_order_keys"

@@ -134,9 +134,10 @@ def test_number_rows_dense_in_hash_order(spark, start):
     import hashlib
 
     hashes = [hashlib.md5(str(i).encode()).hexdigest() for i in range(500)]
-    df = spark.createDataFrame([(h,) for h in hashes], "md5_hash string")
+    rows = [(i % 3, h) for i, h in enumerate(hashes)]
+    df = spark.createDataFrame(rows, "load_batch int, md5_hash string")
     got = {r.md5_hash: r.dim_id for r in number_rows(df, "md5_hash", start).collect()}
-    assert got == {h: start + i + 1 for i, h in enumerate(sorted(hashes))}
+    assert got == {h: start + i + 1 for i, (_, h) in enumerate(sorted(rows))}
 
 
 def test_late_files_of_a_loaded_run_are_loaded(spark):
