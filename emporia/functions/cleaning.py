@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from emporia.specs import DOUBLE, FLAG, INT, TEXT, TS, DatasetSpec
+from emporia.specs import DOUBLE, FLAG, INT, MONEY, TEXT, TS, DatasetSpec
 
 # Characters with the Unicode White_Space property, trimmed from both ends.
 WHITE_SPACE = (
@@ -74,6 +74,15 @@ def parse_double(c: str | Column) -> Column:
     )
 
 
+def parse_money(c: str | Column) -> Column:
+    """Decimal text as an exact amount, rounded half away from zero to cents.
+
+    Unreadable and infinite amounts, and those of 10^10 or more, count as 0.
+    """
+    amount = F.when(F.abs(parse_double(c)) < 1e10, strip(c).try_cast("decimal(13,2)"))
+    return F.coalesce(amount, F.lit(0).cast("decimal(13,2)"))
+
+
 def parse_int(c: str | Column) -> Column:
     """Decimal text truncated toward zero; NULL for non-numbers and overflow."""
     s = strip(c)
@@ -130,6 +139,8 @@ def typed_column(name: str, kind: str, source: str | Column | None = None) -> Co
         out = parse_int(src)
     elif kind == DOUBLE:
         out = parse_double(src)
+    elif kind == MONEY:
+        out = parse_money(src)
     elif kind == TS:
         out = parse_timestamp(src)
     elif kind == FLAG:

@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+from emporia.functions.cleaning import blank_to_null, strip, typed_column
+from emporia.specs import ORDERS
 
 ROUTE_ARROW = "→"
 
@@ -356,3 +360,104 @@ def repeat_customer_share(dim_orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") > 1).alias("repeat_customers"))
         .withColumn("pct_repeat", percent_2(F.col("repeat_customers"), F.col("customers")))
     )
+
+
+def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from the price and shipping of their lines.
+
+    Takes exact amounts.  Both sides shrink to one row per order before they meet.
+    """
+    nothing = F.lit(0)
+    billed = items.where("order_id is not null").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("price") + F.col("shipping_cost")).alias("billed")
+    )
+    paid = payments.where("order_id is not null").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("paid")
+    )
+    both = billed.join(paid, "order_id", "full_outer").select(
+        "order_id", *[F.coalesce(c, nothing).alias(c) for c in ("lines", "payments", "billed", "paid")]
+    )
+    return both.where("billed <> paid").select(
+        "order_id",
+        "lines",
+        "payments",
+        F.col("billed").cast("double").alias("billed"),
+        F.col("paid").cast("double").alias("paid"),
+        (F.col("paid") - F.col("billed")).cast("double").alias("difference"),
+    )
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with its lift over chance.
+
+    Lift is the number of orders with both products over the number expected
+    if products were bought independently of each other.
+    """
+    baskets = items.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+    all_orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(singles.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}")), f"product_{side}")
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("orders").cast("double") * all_orders / expected
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def customer_activity(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Last order date, number of orders and exact amount paid per customer."""
+    paid = payments.where("order_id is not null").groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    return (
+        orders.where("user_name is not null and order_date is not null")
+        .select("order_id", "user_name", "order_date")
+        .join(paid, "order_id", "left")
+        .groupBy("user_name")
+        .agg(
+            F.max("order_date").alias("last_order"),
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("paid"), F.lit(0)).alias("paid"),
+        )
+    )
+
+
+def order_versions(raw_orders: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Each order's versions: the arrivals whose content differs from the one before.
+
+    Takes landed rows.  Copies are dropped within chunks of the arrival order
+    first, so an order that lands very often without a change never gathers in
+    one task; only its versions and one row a chunk are then put in line.
+    Content is compared trimmed and in lower case.
+    """
+    content = F.md5(F.concat_ws("\u0001", *[F.coalesce(F.lower(strip(c)), F.lit("")) for c in ORDERS.business_columns]))
+    slim = raw_orders.select(
+        blank_to_null("order_id").alias("order_id"), content.alias("_content"), "load_batch", "arrival_no"
+    )
+
+    def changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        before = rows.withColumn("_before", F.lag("_content").over(window))
+        return before.where("_before is null or _before <> _content").drop("_before")
+
+    near = Window.partitionBy("order_id", "load_batch", F.floor(F.col("arrival_no") / chunk)).orderBy("arrival_no")
+    line = Window.partitionBy("order_id").orderBy("load_batch", "arrival_no")
+    versions = changes(changes(slim, near), line).select(
+        "load_batch",
+        "arrival_no",
+        F.row_number().over(line).alias("version"),
+        F.lead("arrival_no").over(line).alias("valid_to_arrival"),
+    )
+    types = ORDERS.types
+    return raw_orders.join(versions, ["load_batch", "arrival_no"]).select(
+        typed_column("order_id", types["order_id"]),
+        "version",
+        *[typed_column(c, t) for c, t in ORDERS.columns if c != "order_id"],
+        F.col("load_batch").alias("valid_from_batch"),
+        F.col("arrival_no").alias("valid_from_arrival"),
+        "valid_to_arrival",
+        F.col("valid_to_arrival").isNull().alias("is_current"),
+    )

@@ -23,6 +23,7 @@ from emporia.specs import (
     PAYMENTS,
     PRODUCTS,
     SELLERS,
+    TEXT,
     USERS,
     DatasetSpec,
 )
@@ -62,6 +63,25 @@ def dimension(
     )
 
 
+def staged_dimension(stage: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The same dimension from the stage table, which is typed and unique on its keys.
+
+    The stage keeps a blank and a missing text key apart; here both are NULL,
+    so only rows with such a key are reduced once more.  ``keep`` names landing
+    columns to carry along.
+    """
+    types = spec.types
+    rows = stage.withColumns({k: F.nullif(k, F.lit("")) for k in spec.keys if types[k] == TEXT})
+    blank = F.lit(False)
+    for k in spec.keys:
+        if types[k] == TEXT:
+            blank = blank | F.col(k).isNull()
+        else:
+            rows = rows.where(F.col(k).isNotNull())
+    rows = rows.select(*spec.business_columns, "load_batch", "arrival_no")
+    return rows.where(~blank).unionByName(first_per_key(rows.where(blank), spec.keys)).select(*spec.business_columns, *keep)
+
+
 def dim_users(raw_users: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return dimension(raw_users, USERS, columns=columns)
 
@@ -143,3 +163,20 @@ def fact_sales(
             F.col("order_feedback_score").cast("double").alias("order_feedback_score"),
         )
     )
+
+
+def touched_lines(dims: dict[str, DataFrame], run: int) -> DataFrame:
+    """Order lines whose fact row draws on a dimension row that arrived in ``run``.
+
+    Takes the seven dimensions by name, each with its ``load_batch``.
+    """
+    new = {name: d.where(F.col("load_batch") == run) for name, d in dims.items()}
+    moved = dims["dim_orders"].join(new["dim_users"].select("user_name"), "user_name", "left_semi").select("order_id")
+    for name in ("dim_orders", "dim_payments", "dim_feedback"):
+        moved = moved.union(new[name].select("order_id"))
+    lines = dims["dim_order_items"]
+    touched = F.col("load_batch") == run
+    for key, values in (("order_id", moved), ("seller_id", new["dim_sellers"]), ("product_id", new["dim_products"])):
+        lines = lines.join(values.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
+        touched = touched | F.col(f"_{key}").isNotNull()
+    return lines.where(touched).select(dims["dim_order_items"].columns)

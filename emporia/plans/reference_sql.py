@@ -12,6 +12,7 @@ from emporia.specs import (
     COMMERCE_SPECS,
     DOUBLE,
     INT,
+    MONEY,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -20,6 +21,7 @@ from emporia.specs import (
     TEXT,
     TS,
     DatasetSpec,
+    exact_amounts,
 )
 
 # Unicode white space (RE2 spelling of the White_Space property).
@@ -64,7 +66,11 @@ def as_ts(x: str) -> str:
     )
 
 
-_TYPED = {TEXT: text, INT: as_int, DOUBLE: as_double, TS: as_ts}
+def as_money(x: str) -> str:
+    return f"CASE WHEN abs({as_double(x)}) < 1e10 THEN round(try_cast({strip(x)} AS DECIMAL(38, 12)), 2) ELSE 0 END"
+
+
+_TYPED = {TEXT: text, INT: as_int, DOUBLE: as_double, TS: as_ts, MONEY: as_money}
 
 
 def md5_normalized(fields: list[str]) -> str:
@@ -520,3 +526,102 @@ REFERENCE_SQL.update(
         "promote_after_upgrade_not_in": PROMOTE_AFTER_UPGRADE_NOT_IN_SQL,
     }
 )
+
+_ITEM_AMOUNTS = dimension_sql(exact_amounts(ORDER_ITEMS))
+_PAYMENT_AMOUNTS = dimension_sql(exact_amounts(PAYMENTS))
+
+PAYMENT_RECONCILIATION_SQL = (
+    f"WITH i AS (SELECT order_id, count(*) AS lines, sum(price + shipping_cost) AS billed FROM ({_ITEM_AMOUNTS}) "
+    "WHERE order_id IS NOT NULL GROUP BY 1), "
+    f"p AS (SELECT order_id, count(*) AS payments, sum(payment_value) AS paid FROM ({_PAYMENT_AMOUNTS}) "
+    "WHERE order_id IS NOT NULL GROUP BY 1) "
+    "SELECT order_id, coalesce(lines, 0) AS lines, coalesce(payments, 0) AS payments, coalesce(billed, 0)::DOUBLE AS billed, "
+    "coalesce(paid, 0)::DOUBLE AS paid, (coalesce(paid, 0) - coalesce(billed, 0))::DOUBLE AS difference "
+    "FROM i FULL JOIN p USING (order_id) WHERE coalesce(paid, 0) <> coalesce(billed, 0)"
+)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_dims("dim_order_items") + (
+    ", b AS (SELECT DISTINCT order_id, product_id FROM dim_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL), "
+    "s AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1), "
+    "p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders FROM b x JOIN b y "
+    "ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2) "
+    "SELECT product_a, product_b, orders, sa.n AS orders_a, sb.n AS orders_b, "
+    "orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (sa.n::DOUBLE * sb.n) AS lift "
+    "FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b"
+)
+
+CUSTOMER_RFM_SCORES_SQL = with_dims("dim_orders") + (
+    f", p AS (SELECT order_id, sum(payment_value) AS paid FROM ({_PAYMENT_AMOUNTS}) GROUP BY 1), "
+    "c AS (SELECT user_name, max(order_date) AS last_order, count(*) AS orders, coalesce(sum(paid), 0) AS paid "
+    "FROM dim_orders LEFT JOIN p USING (order_id) WHERE user_name IS NOT NULL AND order_date IS NOT NULL GROUP BY 1) "
+    "SELECT user_name, last_order, orders, paid::DOUBLE AS paid, "
+    + ", ".join(
+        f"(1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // (SELECT count(*) FROM c))::INTEGER AS {score}_score"
+        for value, score in (("last_order", "recency"), ("orders", "frequency"), ("paid", "monetary"))
+    )
+    + " FROM c"
+)
+
+ORDER_HISTORY_SQL = (
+    f"WITH r AS (SELECT *, {text('order_id')} AS _id, {md5_normalized(ORDERS.business_columns)} AS _content FROM raw_orders), "
+    "v AS (SELECT *, lag(_content) OVER (PARTITION BY _id ORDER BY load_batch, arrival_no) AS _before FROM r), "
+    "n AS (SELECT *, row_number() OVER w AS version, lead(arrival_no) OVER w AS valid_to_arrival FROM v "
+    "WHERE _before IS DISTINCT FROM _content WINDOW w AS (PARTITION BY _id ORDER BY load_batch, arrival_no)) "
+    "SELECT _id AS order_id, version::INTEGER AS version, "
+    + ", ".join(f"{_TYPED[t](c)} AS {c}" for c, t in ORDERS.columns[1:])
+    + ", load_batch AS valid_from_batch, arrival_no AS valid_from_arrival, valid_to_arrival, "
+    "valid_to_arrival IS NULL AS is_current FROM n"
+)
+
+REFERENCE_SQL.update(
+    {
+        "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+        "order_history": ORDER_HISTORY_SQL,
+    }
+)
+
+_DASHBOARD = {
+    "payment_mix": ("payment_type", ["txn_cnt", "pct"]),
+    "orders_by_hour": ("hour_of_day", ["orders"]),
+    "orders_by_month": ("month_name", ["orders"]),
+    "top_routes": ("route", ["orders"]),
+    "delivery_by_state": ("customer_state", ["avg_ship_days", "avg_actual_minus_est_days", "pct_late"]),
+    "avg_installments": ("NULL", ["avg_installments"]),
+    "delay_score_correlation": ("NULL", ["pearson_corr"]),
+}
+LANDED_FILES_TO_DASHBOARD_SQL = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, {label}::VARCHAR AS label, '{m}' AS measure, {m}::DOUBLE AS value FROM ({REFERENCE_SQL[report]})"
+    for report, (label, measures) in _DASHBOARD.items()
+    for m in measures
+)
+REFERENCE_SQL["landed_files_to_dashboard"] = LANDED_FILES_TO_DASHBOARD_SQL
+
+FACT_SALES_SQL = with_dims("dim_order_items", "dim_orders", "dim_users", "dim_sellers", "dim_products", "dim_payments", "dim_feedback") + (
+    "SELECT i.order_id, order_item_id, i.product_id, i.seller_id, price, shipping_cost, o.user_name, order_status, order_date, "
+    "customer_state, seller_state, product_category, "
+    "(SELECT sum(payment_value)::DOUBLE FROM dim_payments y WHERE y.order_id = i.order_id) AS order_payment_total, "
+    "(SELECT avg(feedback_score)::DOUBLE FROM dim_feedback b WHERE b.order_id = i.order_id) AS order_feedback_score "
+    "FROM dim_order_items i LEFT JOIN dim_orders o ON o.order_id = i.order_id LEFT JOIN dim_users u ON u.user_name = o.user_name "
+    "LEFT JOIN dim_sellers s ON s.seller_id = i.seller_id LEFT JOIN dim_products p ON p.product_id = i.product_id"
+)
+REFERENCE_SQL["fact_sales"] = FACT_SALES_SQL
+
+
+def _dim_runs(name: str) -> str:
+    return f"({DIMENSION_SQL[name].replace('SELECT ', 'SELECT load_batch, ', 1)})"
+
+
+FACT_SALES_INCREMENTAL_SQL = (
+    "SELECT f.*, i.load_batch AS created_batch, greatest(i.load_batch, o.load_batch, u.load_batch, s.load_batch, "
+    f"p.load_batch, y.run, b.run) AS refreshed_batch FROM ({REFERENCE_SQL['fact_sales']}) f "
+    f"JOIN {_dim_runs('dim_order_items')} i ON f.order_id IS NOT DISTINCT FROM i.order_id AND f.order_item_id = i.order_item_id "
+    f"LEFT JOIN {_dim_runs('dim_orders')} o ON o.order_id = f.order_id "
+    f"LEFT JOIN {_dim_runs('dim_users')} u ON u.user_name = o.user_name "
+    f"LEFT JOIN {_dim_runs('dim_sellers')} s ON s.seller_id = f.seller_id "
+    f"LEFT JOIN {_dim_runs('dim_products')} p ON p.product_id = f.product_id "
+    f"LEFT JOIN (SELECT order_id, max(load_batch) AS run FROM {_dim_runs('dim_payments')} GROUP BY 1) y ON y.order_id = f.order_id "
+    f"LEFT JOIN (SELECT order_id, max(load_batch) AS run FROM {_dim_runs('dim_feedback')} GROUP BY 1) b ON b.order_id = f.order_id"
+)
+REFERENCE_SQL["fact_sales_incremental"] = FACT_SALES_INCREMENTAL_SQL

@@ -6,10 +6,15 @@ the report uses, so every scan reads a narrow projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from emporia.operators import reports as rp
+from emporia.operators.warehouse import dimension
 from emporia.plans.warehouse import build_dimension as dim
+from emporia.sources.lake import Lake
+from emporia.sources.raw import read_raw
+from emporia.specs import ORDER_ITEMS, ORDERS, PAYMENTS, DatasetSpec, exact_amounts
 
 
 def payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,3 +161,64 @@ def seller_state_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeat_customer_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of customers who ordered again, per month of their first order."""
     return rp.repeat_customer_share(dim(spark, base_dir, "dim_orders", ["user_name", "order_date"]))
+
+
+def _with_amounts(spark: SparkSession, base_dir: str, spec: DatasetSpec, columns: list[str]) -> DataFrame:
+    return dimension(read_raw(spark, base_dir, spec), exact_amounts(spec), drop_null_keys=True, columns=columns)
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that were paid more or less than their lines cost, to the cent."""
+    items = _with_amounts(spark, base_dir, ORDER_ITEMS, ["price", "shipping_cost"])
+    return rp.payment_reconciliation(items, _with_amounts(spark, base_dir, PAYMENTS, ["payment_value"]))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs in the same order, for recommendations and bundles."""
+    return rp.products_bought_together(dim(spark, base_dir, "dim_order_items", ["product_id"]))
+
+
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each order over the landing runs."""
+    return rp.order_versions(read_raw(spark, base_dir, ORDERS))
+
+
+def _fifth(lake: Lake, values: DataFrame, column: str) -> Column:
+    """Score 1 to 5: 1 + floor(5 * share of rows with a smaller value).
+
+    Distinct values are counted and written in sorted ranges.  Each range adds
+    the counts of the ranges below it to its own running count, so no task
+    sorts all values.  The four values that a higher score must exceed remain.
+    """
+    table = f"{column}_counts"
+    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(column)
+    lake.replace(counts.withColumn("part", F.spark_partition_id()), table)
+    sizes = lake.table(table).groupBy("part").agg(F.sum("n").alias("size"))
+    below = sizes.select(
+        "part",
+        (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("below"),
+        F.sum("size").over(Window.partitionBy()).alias("total"),
+    )
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy("part").orderBy(column))
+    ranked = lake.table(table).join(F.broadcast(below), "part").select(column, "total", upto.alias("upto"))  # a row per range
+    bounds = [F.min(F.when(F.col("upto") * 5 >= F.col("total") * k, F.col(column))) for k in range(1, 5)]
+    limits = ranked.agg(F.array(*bounds)).scalar()
+    return sum(((limits[k] < F.col(column)).cast("int") for k in range(4)), F.lit(1))
+
+
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers scored by recency, frequency and spend for retention campaigns."""
+    lake = Lake.fresh(spark, "customer_scores")
+    orders = dim(spark, base_dir, "dim_orders", ["user_name", "order_date"])
+    payments = _with_amounts(spark, base_dir, PAYMENTS, ["payment_value"])
+    lake.replace(rp.customer_activity(orders, payments), "customer_activity")
+    customers = lake.table("customer_activity")
+    return customers.select(
+        "user_name",
+        "last_order",
+        "orders",
+        F.col("paid").cast("double").alias("paid"),
+        _fifth(lake, customers, "last_order").alias("recency_score"),
+        _fifth(lake, customers, "orders").alias("frequency_score"),
+        _fifth(lake, customers, "paid").alias("monetary_score"),
+    )

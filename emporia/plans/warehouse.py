@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from emporia.operators import reports
 from emporia.operators import warehouse as wh
+from emporia.operators.routing import load_with_archive, table_names
+from emporia.plans.loads import load_all
 from emporia.sources.lake import Lake
 from emporia.sources.raw import read_raw
 from emporia.specs import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
@@ -73,19 +78,15 @@ def dim_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_dimension(spark, base_dir, "dim_order_items")
 
 
-def build_warehouse(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
-    """Write the seven dimensions, then the fact from the written dimensions.
+def build_tables(lake: Lake, dimension: Callable[[str], DataFrame]) -> None:
+    """Write the seven dimensions that ``dimension`` plans by name, then the fact from them.
 
-    Returns one row per warehouse table with its row count.  Every table is
-    replaced, so a rerun gives the same rows.  The dimensions are independent
-    and are written concurrently; the fact starts once all of them are done.
+    Every table is replaced, so a rerun gives the same rows.  The dimensions
+    are independent and are written concurrently; the fact starts once all of
+    them are done.
     """
-
-    def write(name: str) -> None:
-        lake.replace(build_dimension(spark, base_dir, name), name)
-
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        list(pool.map(write, DIMENSIONS))
+        list(pool.map(lambda name: lake.replace(dimension(name), name), DIMENSIONS))
     fact = wh.fact_sales(
         lake.table("dim_order_items"),
         lake.table("dim_orders"),
@@ -96,14 +97,16 @@ def build_warehouse(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame
         lake.table("dim_feedback"),
     )
     lake.replace(fact, "fact_sales")
+
+
+def build_warehouse(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
+    """Build the warehouse from the raw tables; returns one row per table with its row count."""
+    build_tables(lake, lambda name: build_dimension(spark, base_dir, name))
     counts = [
         lake.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name in [*DIMENSIONS, "fact_sales"]
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,24 +130,126 @@ def raw_to_route_report(spark: SparkSession, base_dir: str) -> DataFrame:
     already logged and dimensions are replaced whole, so rerunning the job
     on the same lake changes no stage or dimension row.
     """
-    from emporia.operators.reports import top_routes
-    from emporia.operators.routing import load_with_archive, table_names
-
     lake = Lake.fresh(spark, "route_report")
-    return _route_report_into(spark, base_dir, lake, load_with_archive, table_names, top_routes)
-
-
-def _route_report_into(spark, base_dir, lake, load_with_archive, table_names, top_routes) -> DataFrame:
-    specs = {"dim_orders": ORDERS, "dim_order_items": ORDER_ITEMS, "dim_sellers": SELLERS, "dim_users": USERS}
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        list(pool.map(lambda spec: load_with_archive(lake, spec, read_raw(spark, base_dir, spec)), specs.values()))
-    for name, spec in specs.items():
-        stage = lake.table(table_names(spec)["stage"]).select(*spec.business_columns)
-        if name == "dim_order_items":
-            stage = stage.where(F.col("order_item_id").isNotNull())
-        lake.replace(stage, name)
-    report = top_routes(
-        lake.table("dim_order_items"), lake.table("dim_sellers"), lake.table("dim_orders"), lake.table("dim_users")
-    )
-    lake.replace(report, "top_routes_report")
+    names = ("dim_orders", "dim_order_items", "dim_sellers", "dim_users")
+
+    def refresh(name: str) -> None:
+        spec = DIMENSIONS[name][0]
+        load_with_archive(lake, spec, read_raw(spark, base_dir, spec))
+        lake.replace(from_stage(lake, name), name)
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(refresh, names))
+    sides = [lake.table(n) for n in ("dim_order_items", "dim_sellers", "dim_orders", "dim_users")]
+    lake.replace(reports.top_routes(*sides), "top_routes_report")
     return lake.table("top_routes_report")
+
+
+def from_stage(lake: Lake, name: str) -> DataFrame:
+    """The plan of one dimension from its stage table."""
+    spec = DIMENSIONS[name][0]
+    return wh.staged_dimension(lake.table(table_names(spec)["stage"]), spec)
+
+
+def build_dashboard(lake: Lake) -> DataFrame:
+    """Write the seven dashboard reports as tables and return their values in one long table.
+
+    Returns a row per report row and measure: ``report``, ``label`` (the row's
+    group as text), ``measure`` and ``value``.
+    """
+    orders, users, payments = (lake.table(n) for n in ("dim_orders", "dim_users", "dim_payments"))
+    routes = reports.top_routes(lake.table("dim_order_items"), lake.table("dim_sellers"), orders, users)
+    plans = {
+        "payment_mix": (reports.payment_mix(payments), F.col("payment_type")),
+        "orders_by_hour": (reports.orders_by_hour(orders), F.col("hour_of_day")),
+        "orders_by_month": (reports.orders_by_month(orders).drop("month_num"), F.col("month_name")),
+        "top_routes": (routes, F.col("route")),
+        "delivery_by_state": (reports.delivery_by_state(orders, users), F.col("customer_state")),
+        "avg_installments": (reports.avg_installments(payments), F.lit(None)),
+        "delay_score_correlation": (reports.delay_score_correlation(orders, lake.table("dim_feedback")), F.lit(None)),
+    }
+
+    def write(name: str) -> DataFrame:
+        plan, label = plans[name]
+        lake.replace(plan, f"{name}_report")
+        table = lake.table(f"{name}_report")
+        measures = [c for c, kind in table.dtypes if kind != "string" and c != "hour_of_day"]
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return table.select(F.lit(name).alias("report"), label.cast("string").alias("label"), F.inline(values))
+
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(write, plans))
+
+
+def landed_files_to_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed raw files to stage, stage to warehouse, warehouse to all dashboard reports."""
+    lake = Lake.fresh(spark, "dashboard")
+    failures = load_all(spark, base_dir, lake)
+    if failures:
+        raise RuntimeError(f"loads failed: {sorted(failures)}") from next(iter(failures.values()))
+    build_tables(lake, lambda name: from_stage(lake, name))
+    return build_dashboard(lake)
+
+
+FACT_VERSIONS = "fact_sales_versions"
+FACT_LOG = "fact_sales_log"
+
+
+def refresh_fact(lake: Lake, run: int) -> None:
+    """Write the fact rows that landing run ``run`` adds or completes.
+
+    Takes the stage tables of ``lake``, up to that run.  Rows that the run does
+    not touch are left alone: each run has a partition of row versions, and
+    :func:`current_fact` takes the latest of each line.  Applying a run again
+    replaces its own partition; after late files of an earlier run, apply that
+    run and all later ones again.
+    """
+    dims = {}
+    for name, (spec, _) in DIMENSIONS.items():
+        stage = lake.table(table_names(spec)["stage"])
+        dims[name] = wh.staged_dimension(stage.where(F.col("load_batch") <= run), spec, keep=["load_batch"])
+    lines = wh.touched_lines(dims, run)
+    order = lines.select("order_id").distinct()
+    orders, payments, feedback = (
+        dims[n].join(order, "order_id", "left_semi") for n in ("dim_orders", "dim_payments", "dim_feedback")
+    )
+    fact = wh.fact_sales(lines, orders, dims["dim_users"], dims["dim_sellers"], dims["dim_products"], payments, feedback)
+    versions = fact.withColumn("refreshed_batch", F.lit(run))
+    lake.ensure(FACT_VERSIONS, versions.schema, ("refreshed_batch",))
+    lake.overwrite_runs(versions, FACT_VERSIONS)
+
+
+def current_fact(lake: Lake) -> DataFrame:
+    """The sales fact: each line's latest version, with the runs that created and last refreshed it."""
+    versions = lake.table(FACT_VERSIONS)
+    keys = ["order_id", "order_item_id"]
+    rest = [c for c in versions.columns if c not in (*keys, "refreshed_batch")]
+    latest = versions.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), "refreshed_batch").alias("_row"),
+        F.min("refreshed_batch").alias("created_batch"),  # a line's first version is written in its own run
+        F.max("refreshed_batch").alias("refreshed_batch"),
+    )
+    return latest.select(*keys, "_row.*", "created_batch", "refreshed_batch")
+
+
+def extend_warehouse(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
+    """Load new landing runs into stage and bring the fact up to date, run by run.
+
+    A run is logged once its fact rows are written, so a job that was stopped
+    goes on with the first run that is not.
+    """
+    failures = load_all(spark, base_dir, lake)
+    if failures:
+        raise RuntimeError(f"loads failed: {sorted(failures)}") from next(iter(failures.values()))
+    lake.ensure(FACT_LOG, T.StructType([T.StructField("run", T.IntegerType())]))
+    stages = [lake.table(table_names(spec)["stage"]).select(F.col("load_batch").alias("run")) for spec, _ in DIMENSIONS.values()]
+    pending = reduce(DataFrame.union, stages).distinct().join(lake.table(FACT_LOG), "run", "left_anti")
+    for run in sorted(r[0] for r in pending.collect()):
+        refresh_fact(lake, run)
+        lake.append(spark.createDataFrame([(run,)], "run int"), FACT_LOG)
+    return current_fact(lake)
+
+
+def fact_sales_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales fact kept current run by run, without full rebuilds."""
+    return extend_warehouse(spark, base_dir, Lake.fresh(spark, "warehouse"))

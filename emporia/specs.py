@@ -9,7 +9,7 @@ declaring one more spec.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ INT = "int"
 DOUBLE = "double"
 TS = "timestamp_ntz"
 FLAG = "flag"
+MONEY = "money"
 
 LANDING_COLUMNS = ("load_batch", "arrival_no")
 
@@ -59,6 +60,7 @@ class DatasetSpec:
             DOUBLE: T.DoubleType(),
             TS: T.TimestampNTZType(),
             FLAG: T.IntegerType(),
+            MONEY: T.DecimalType(13, 2),
         }
         return T.StructType([T.StructField(c, mapping[t], True) for c, t in self.columns])
 
@@ -198,3 +200,8 @@ SESSIONS = DatasetSpec(
 
 COMMERCE_SPECS = (ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, SELLERS, USERS, FEEDBACK)
 SPECS = {s.name: s for s in COMMERCE_SPECS + (SESSIONS,)}
+
+
+def exact_amounts(spec: DatasetSpec) -> DatasetSpec:
+    """``spec`` with its decimal numbers read as exact amounts in cents instead of doubles."""
+    return replace(spec, columns=tuple((c, MONEY if t == DOUBLE else t) for c, t in spec.columns))

@@ -20,6 +20,10 @@ QUERIES = {
     "monthly_payment_mix": reports.monthly_payment_mix,
     "late_delivery_feedback": reports.late_delivery_feedback,
     "top_customers": reports.top_customers,
+    "payment_reconciliation": reports.payment_reconciliation,
+    "products_bought_together": reports.products_bought_together,
+    "customer_rfm_scores": reports.customer_rfm_scores,
+    "order_history": reports.order_history,
     "dim_users": warehouse.dim_users,
     "dim_sellers": warehouse.dim_sellers,
     "dim_products": warehouse.dim_products,
@@ -38,6 +42,9 @@ QUERIES = {
     "archive_counts": loads.archive_counts,
     "load_all_landed_files": loads.load_all_landed_files,
     "raw_to_route_report": warehouse.raw_to_route_report,
+    "fact_sales": warehouse.fact_sales,
+    "fact_sales_incremental": warehouse.fact_sales_incremental,
+    "landed_files_to_dashboard": warehouse.landed_files_to_dashboard,
     "orphan_order_items": quality.orphan_order_items,
     "orphan_feedback": quality.orphan_feedback,
     "unknown_seller_items": quality.unknown_seller_items,
