@@ -111,10 +111,12 @@ class Lake:
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows; columns are matched to the table by name."""
         df.select(*self.columns(table)).write.insertInto(self.name(table))
+        self._refresh(table)
 
     def overwrite_runs(self, df: DataFrame, table: str) -> None:
         """Replace the partitions present in ``df`` and leave the others."""
         df.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        self._refresh(table)
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace a whole table with ``df`` (a warehouse rebuild).
@@ -127,3 +129,8 @@ class Lake:
             .option("path", self.location(table))
             .saveAsTable(self.name(table))
         )
+        self._refresh(table)
+
+    def _refresh(self, table: str) -> None:
+        """See the new files also when another session wrote them, as a stream's micro-batch does."""
+        self.spark.catalog.refreshTable(self.name(table))

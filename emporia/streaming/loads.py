@@ -103,8 +103,8 @@ def daily_orders_stream(
     applied here explicitly: every micro-batch records its latest event time
     in a progress table and filters against what earlier batches recorded.
 
-    Each micro-batch writes its distinct (day, order) pairs under its batch
-    id and rewrites the counts of the days it touched; replaying a batch
+    Each micro-batch writes its distinct (day, order) pairs under their day and
+    its batch id and rewrites the counts of the days it touched; replaying a batch
     after a restart rewrites the same partitions with the same rows.
     """
     from pyspark.sql import types as T
@@ -116,12 +116,12 @@ def daily_orders_stream(
         DAILY_KEYS,
         T.StructType(
             [
-                T.StructField("order_day", T.DateType()),
                 T.StructField("order_id", T.StringType()),
+                T.StructField("order_day", T.DateType()),
                 T.StructField("batch_id", T.LongType()),
             ]
         ),
-        ("batch_id",),
+        ("order_day", "batch_id"),
     )
     lake.ensure(
         DAILY_COUNTS,
@@ -145,9 +145,9 @@ def daily_orders_stream(
         pairs = timed.select(F.to_date("event_time").alias("order_day"), "order_id").distinct()
         lake.overwrite_runs(pairs.withColumn("batch_id", F.lit(batch_id).cast("long")), DAILY_KEYS)
         keys = lake.table(DAILY_KEYS)
-        touched = keys.where(F.col("batch_id") == batch_id).select("order_day").distinct()
+        touched = keys.where(F.col("batch_id") == batch_id).select("order_day").distinct().collect()  # calendar days
         counts = (
-            keys.join(touched, "order_day", "left_semi")
+            keys.where(F.col("order_day").isin([r[0] for r in touched]))  # reads the partitions of these days only
             .groupBy("order_day")
             .agg(F.count_distinct("order_id").alias("orders"))
         )

@@ -78,3 +78,10 @@ def test_clone_and_add_columns(spark):
     lake.overwrite_runs(spark.createDataFrame([("b", 2, "h")], "k string, load_run int, md5_hash string"), "final")
     rows = sorted(tuple(r) for r in lake.table("final").select("k", "md5_hash", "load_run").collect())
     assert rows == [("a", None, 1), ("b", "h", 2)]
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('seller_id,seller_zip_code,seller_city,load_batch,arrival_no\ns1,"","a, ""b""\nc",1,1\n')
+    (tmp_path / "b.csv").write_text('"arrival_no","seller_zip_code","more","load_batch","seller_state","seller_id"\n2,123,x,1,SP,s2\n')
+    rows = read_csv_extract(spark, str(tmp_path), SELLERS, empty="").orderBy("arrival_no").collect()
+    assert [tuple(r) for r in rows] == [("s1", "", 'a, "b"\nc', None, 1, 1), ("s2", "123", None, "SP", 1, 2)]
