@@ -30,6 +30,7 @@ def sound(rows):
 
 
 def test_near_duplicate_vectors(spark, vectors):
+    vectors = [*vectors, *((2000 + i, vectors[i % 2 + 3][1], None, None, None) for i in range(40))]
     known = [(i, v / np.linalg.norm(v)) for i, v in sound(vectors) if v.any()]
     links = {i: [j for j, w in known if i != j and v @ w >= 0.95] for i, v in known}
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(vectors, VECTORS)).collect()}
@@ -37,7 +38,11 @@ def test_near_duplicate_vectors(spark, vectors):
     assert all(r.n_links <= len(links.get(i, ())) for i, r in got.items())
     assert sum(r.n_links for r in got.values()) >= 0.9 * sum(map(len, links.values())) > 0
     assert {got[i].component_id for i in range(250, 280)} == {3}
+    assert got[4].n_links == 20 and {got[i].component_id for i in range(2001, 2040, 2)} == {4}
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+    repeated = [(1, [1.0, 0.0], 0, "", ""), (1, [1.0, 0.0], 0, "", ""), (1, None, 0, "", ""), (None, [1.0, 0.0], 0, "", ""), (2, [0.0, 3.0], 0, "", "")]
+    again = near_duplicate_vectors(spark.createDataFrame(repeated, VECTORS)).collect()
+    assert sorted(map(str, again)) == sorted(f"Row(vec_id={i}, n_links={n}, component_id={i}, kept={k})" for i, n, k in [(1, 1, True), (1, 1, True), (1, 0, True), (None, 0, None), (2, 0, True)])
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).collect() == []
 
 
