@@ -64,11 +64,11 @@ def toxicity_scores(
     labels: DataFrame,
     per_class: int = 8_000,
     bits: int = 20,
-    alpha: float = 1.0,
+    alpha: float = 3.0,
     beta: float = 1.0,
-    l1: float = 3.0,
+    l1: float = 8.0,
     l2: float = 0.1,
-    epochs: int = 2,
+    epochs: int = 5,
 ) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every document.
 
