@@ -35,7 +35,10 @@ OUTSIDE_WORDS = frozenset(
     "footer cookie cookies notice consent newsletter subscribe popup modal share sharing social related recommended comment comments "
     "commentlist respond replies reply disqus login signup search pagination pager complementary contentinfo alert".split()
 )
+WHOLE = frozenset(["html", "body"])
 ARTICLE, ARTICLE_WORDS = frozenset(["article", "main"]), frozenset(["articlebody", "main"])
+#: From this share of the text on, an element is a wrapper and not a part beside the article.
+NEARLY_ALL = 0.9
 
 
 class Block(NamedTuple):
@@ -47,7 +50,12 @@ class Block(NamedTuple):
 
 
 def _element(tag: str, attributes: str) -> str:
-    """An element's name for its path: its tag and the words of its class, id and role, numbers left out."""
+    """An element's name for its path: its tag and the words of its class, id and role, numbers left out.
+
+    Those of the whole page tell about its layout and not what it holds, so they go by their tag alone.
+    """
+    if tag in WHOLE:
+        return tag
     words = sorted({w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}) if attributes else []
     return ".".join([tag, *words])
 
@@ -118,6 +126,20 @@ class Use(NamedTuple):
     linked: int
 
 
+def _clear(path: str, unlinked: dict[str, int], share: float) -> bool:
+    """Whether no element of ``path`` lies outside the article by its name.
+
+    An element with more than ``share`` of all text that is no link is a wrapper, whatever its name.
+    """
+    whole = max(unlinked.values(), default=0)
+    while path:
+        parent, _, element = path.rpartition("/")
+        if _outside(element, False) and unlinked.get(path, 0) <= share * whole:
+            return False
+        path = parent
+    return True
+
+
 def slots(uses: Iterable[Use]) -> list[str]:
     """Paths of the template that hold the main text.
 
@@ -125,8 +147,10 @@ def slots(uses: Iterable[Use]) -> list[str]:
     belongs to the template if it has several elements and nests: the parents
     of its elements are in the template too.  Among the template's elements an
     article is the main slot; without one it is the innermost element that
-    still holds most of the text outside menus and the like.
+    still holds most of the text outside menus and the like.  Elements inside
+    a slot that hold nearly all of its text are slots too, whatever their name.
     """
+    uses = list(uses)
     classes: dict[tuple[int, int], list[Use]] = defaultdict(list)
     for use in uses:
         classes[use.vector, use.pages].append(use)
@@ -136,13 +160,15 @@ def slots(uses: Iterable[Use]) -> list[str]:
         parent = use.path.rpartition("/")[0]
         if not parent or parent in template:
             template[use.path] = use
-    inside = {p: u for p, u in template.items() if not any(_outside(x, False) for x in p.split("/"))}
-    articles = [p for p in inside if _is_article(p)]
-    if articles:
-        return sorted(articles)
-    plain = {p: max(u.chars - 2 * u.linked, 0) for p, u in inside.items()}
-    most = max(plain.values(), default=0)
-    return [max((p for p in plain if 10 * plain[p] >= 7 * most), key=lambda p: (p.count("/"), p))] if most else []
+    unlinked = {u.path: u.chars - u.linked for u in uses}
+    named = [p for p in template if _is_article(p)]
+    found = [p for p in named if _clear(p, unlinked, 1)] or [p for p in named if not _outside(p.rpartition("/")[2], True) and _clear(p, unlinked, 0.5)]
+    if not found:
+        plain = {p: max(u.chars - 2 * u.linked, 0) for p, u in template.items() if _clear(p, unlinked, NEARLY_ALL)}
+        most = max(plain.values(), default=0)
+        found = [max((p for p in plain if 10 * plain[p] >= 7 * most), key=lambda p: (p.count("/"), p))] if most else []
+    wrappers = {p for s in found for p in unlinked if p.startswith(s + "/") and _outside(p.rpartition("/")[2], True) and unlinked[p] > NEARLY_ALL * unlinked[s]}
+    return sorted(wrappers.union(found))
 
 
 def _is_article(path: str) -> bool:
@@ -173,9 +199,12 @@ def main_text(page: str, main: list[str]) -> str:
     found, opened = blocks(page)
     mine = [s for s in main if s in opened]
     if not mine:
-        mine = slots(uses_of(page, 0))
-    if not mine:
-        return "\n".join(b.text for b in found if not any(_outside(x, False) for x in b.path.split("/") if x))
+        uses = uses_of(page, 0)
+        mine = slots(uses)
+        if not mine:
+            unlinked = {u.path: u.chars - u.linked for u in uses}
+            return "\n".join(b.text for b in found if _clear(b.path, unlinked, NEARLY_ALL))
+    mine.sort(key=len, reverse=True)  # the innermost first
     kept = []
     for block in found:
         slot = next((s for s in mine if inside(block.path, s)), None)

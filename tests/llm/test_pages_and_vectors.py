@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.llm.pivots import near_duplicate_vectors
-from emporia.llm.templates import main_texts
+from emporia.llm.templates import main_text, main_texts, slots, uses_of
 from emporia.llm.topk import top_matches
 from emporia.llm.warc import archive_files, read_archives, write_archives
 
@@ -85,6 +85,20 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark, pages):
     assert texts[93] == " ".join(["word <"] * 30_000)
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<body class="single has-sidebar">', ""),
+    ('<body class="no-comments search share">', ""),
+    ('<body><form id="page">', "</form>"),
+    ('<body><div class="content-sidebar-wrap">', "</div>"),
+])
+@pytest.mark.parametrize("slot", [("<article>", "</article>"), ("<div id=story>", "</div>"), ('<article><div class="share-text">', "</div></article>")])
+def test_wrappers_named_like_menus_keep_the_article(start, end, slot):
+    story = "A long story about the sea and its ships. " * 9
+    page = f'<html>{start}<nav><a href="/x">menu</a></nav>{slot[0]}<h1>Title</h1><p>{story}</p><p>End</p>{slot[1]}<div class="comments"><p>reader</p></div><footer>host</footer>{end}</body></html>'
+    main = slots(uses_of(page, 1))
+    assert main_text(page, main) == main_text(page, []) == f"Title\n{story.strip()}\nEnd"
+
+
 def test_archives_round_trip(spark, pages):
     big = "<p>" + "same " * 300
     rows = [*pages, (200, "a", big, 1), (201, "b", big, 1), (202, "c", big, 1)]
