@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from base64 import b64encode
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,6 +38,10 @@ OUTSIDE_WORDS = frozenset(
 )
 WHOLE = frozenset(["html", "body"])
 ARTICLE, ARTICLE_WORDS = frozenset(["article", "main"]), frozenset(["articlebody", "main"])
+#: Elements whose text is never returned.
+MENUS = re.compile(r"(?:^|/)(?:nav|footer|head|menu)(?:[./]|$)")
+#: On fewer pages, equal texts are no sign of a template.
+LEAST_PAGES = 10
 #: From this share of the text on, an element is a wrapper and not a part beside the article.
 NEARLY_ALL = 0.9
 
@@ -126,6 +131,25 @@ class Use(NamedTuple):
     linked: int
 
 
+def _template(uses: Iterable[Use]) -> dict[str, Use]:
+    """The elements of the host's template by path.
+
+    Elements that occur equally often on the same pages form a class.  A class
+    belongs to the template if it has several elements and nests: the parents
+    of its elements are in the template too.
+    """
+    classes: dict[tuple[int, int], list[Use]] = defaultdict(list)
+    for use in uses:
+        classes[use.vector, use.pages].append(use)
+    template: dict[str, Use] = {}
+    candidates = sorted((u for same in classes.values() if len(same) > 1 for u in same), key=lambda u: u.path.count("/"))
+    for use in candidates:
+        parent = use.path.rpartition("/")[0]
+        if not parent or parent in template:
+            template[use.path] = use
+    return template
+
+
 def _clear(path: str, unlinked: dict[str, int], share: float) -> bool:
     """Whether no element of ``path`` lies outside the article by its name.
 
@@ -143,23 +167,12 @@ def _clear(path: str, unlinked: dict[str, int], share: float) -> bool:
 def slots(uses: Iterable[Use]) -> list[str]:
     """Paths of the template that hold the main text.
 
-    Elements that occur equally often on the same pages form a class.  A class
-    belongs to the template if it has several elements and nests: the parents
-    of its elements are in the template too.  Among the template's elements an
-    article is the main slot; without one it is the innermost element that
+    Among the template's elements an article is the main slot; without one it is the innermost element that
     still holds most of the text outside menus and the like.  Elements inside
     a slot that hold nearly all of its text are slots too, whatever their name.
     """
     uses = list(uses)
-    classes: dict[tuple[int, int], list[Use]] = defaultdict(list)
-    for use in uses:
-        classes[use.vector, use.pages].append(use)
-    template: dict[str, Use] = {}
-    candidates = sorted((u for same in classes.values() if len(same) > 1 for u in same), key=lambda u: u.path.count("/"))
-    for use in candidates:
-        parent = use.path.rpartition("/")[0]
-        if not parent or parent in template:
-            template[use.path] = use
+    template = _template(uses)
     unlinked = {u.path: u.chars - u.linked for u in uses}
     named = [p for p in template if _is_article(p)]
     found = [p for p in named if _clear(p, unlinked, 1)] or [p for p in named if not _outside(p.rpartition("/")[2], True) and _clear(p, unlinked, 0.5)]
@@ -171,13 +184,24 @@ def slots(uses: Iterable[Use]) -> list[str]:
     return sorted(wrappers.union(found))
 
 
+def _text_token(block: Block) -> str:
+    """The name of a block's text at its path; no path of elements starts like it."""
+    return "#" + b64encode(xxhash.xxh3_64_digest(f"{block.path}\n{block.text}")).decode()[:11]
+
+
+def fixed_texts(uses: Iterable[Use], texts: Iterable[Use]) -> list[str]:
+    """Tokens of the texts that belong to the template: they occur as often as elements of it, on the same pages."""
+    vectors = {(u.vector, u.pages) for u in _template(uses).values()}
+    return sorted(t.path for t in texts if (t.vector, t.pages) in vectors)
+
+
 def _is_article(path: str) -> bool:
     tag, *words = path.rpartition("/")[2].split(".")
     return tag in ARTICLE or not ARTICLE_WORDS.isdisjoint(words)
 
 
-def uses_of(page: str, page_key: int) -> list[Use]:
-    """The share of one page in the figures of its host."""
+def uses_of(page: str, page_key: int, with_texts: bool = False) -> list[Use]:
+    """The share of one page in the figures of its host; ``with_texts`` adds the texts that may stand in a main slot."""
     found, opened = blocks(page)
     chars: dict[str, int] = defaultdict(int)
     linked: dict[str, int] = defaultdict(int)
@@ -187,11 +211,20 @@ def uses_of(page: str, page_key: int) -> list[Use]:
             chars[path] += len(block.text)
             linked[path] += min(block.linked, len(block.text))
             path = path.rpartition("/")[0]
-    return [Use(p, xxhash.xxh3_64_intdigest(f"{page_key} {n}") >> 24, 1, chars[p], linked[p]) for p, n in opened.items()]
+    vectors = {n: xxhash.xxh3_64_intdigest(f"{page_key} {n}") >> 24 for n in {1, *opened.values()}}
+    uses = [Use(p, vectors[n], 1, chars[p], linked[p]) for p, n in opened.items()]
+    if with_texts:
+        tokens = Counter(_text_token(b) for b in found if not MENUS.search(b.path))
+        uses += [Use(t, vectors.get(n) or xxhash.xxh3_64_intdigest(f"{page_key} {n}") >> 24, 1, 0, 0) for t, n in tokens.items()]
+    return uses
 
 
-def main_text(page: str, main: list[str]) -> str:
-    """The blocks inside the host's main slots, or, if this page has none of them, inside its own."""
+def main_text(page: str, main: list[str], fixed: Collection[str] = ()) -> str:
+    """The blocks inside the host's main slots, or, if this page has none of them, inside its own.
+
+    Texts of the template (``fixed``) are left out, unless they are nearly all
+    there is: then the host repeats an article, and the page keeps it.
+    """
 
     def inside(path: str, slot: str) -> bool:
         return path == slot or path.startswith(slot + "/")
@@ -209,8 +242,11 @@ def main_text(page: str, main: list[str]) -> str:
     for block in found:
         slot = next((s for s in mine if inside(block.path, s)), None)
         if slot is not None and not any(_outside(x, True) for x in block.path[len(slot) :].split("/") if x):
-            kept.append(block.text)
-    return "\n".join(kept)
+            kept.append(block)
+    varying = [b for b in kept if _text_token(b) not in fixed] if fixed else kept
+    if sum(len(b.text) for b in varying) < (1 - NEARLY_ALL) * sum(len(b.text) for b in kept):
+        varying = kept
+    return "\n".join(b.text for b in varying)
 
 
 def main_texts(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
@@ -220,7 +256,10 @@ def main_texts(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
     number of its occurrences there, so paths with equal sums have the same
     occurrence vector over all pages of the host.  These classes nest into the
     host's template, whose main slot is then read from each page.  Paths on
-    less than ``least_share`` of a host's pages are no template.
+    less than ``least_share`` of a host's pages are no template.  Texts are
+    counted in the same way: those with the occurrence vector of the template,
+    such as a notice on every page, belong to it and are left out.  That takes
+    ten pages with the text.
 
     White space in a block becomes one space and character references are
     decoded; blocks are joined by a line break.  The text is empty if a page
@@ -235,7 +274,7 @@ def main_texts(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
         for batch in batches:
             sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
             for key, name, text in zip(batch.column("key").to_pylist(), batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                for use in uses_of(text, key):
+                for use in uses_of(text, key, True):
                     total = sums[name, use.path]
                     for i, value in enumerate(use[1:]):
                         total[i] += value
@@ -250,22 +289,30 @@ def main_texts(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
     # Sums of 40-bit hashes stay within 64 bits for 16 million pages of a host; beyond that the modulus keeps them equal.
     modulus = F.lit(1 << 62).cast("decimal(38,0)")
     vector = (F.sum(F.col("vector").cast("decimal(38,0)")) % modulus).cast("long").alias("vector")
-    uses = settled(parts.groupBy("host", "path").agg(vector, *(F.sum(c).alias(c) for c in ("pages", "chars", "linked"))))
+    summed = parts.groupBy("host", "path").agg(vector, *(F.sum(c).alias(c) for c in ("pages", "chars", "linked")))
+    uses = settled(summed.where(~F.col("path").startswith("#") | (F.col("pages") >= LEAST_PAGES)))
     sizes = uses.where("path = ''").select("host", F.col("pages").alias("host_pages"))
     common = uses.where("path <> ''").join(sizes, "host").where(F.col("pages") >= F.col("host_pages") * least_share)
     grouped = common.groupBy("host").agg(F.collect_list(F.struct(*Use._fields)).alias("uses"))
 
     def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            main = [slots(Use(**u) for u in uses) for uses in batch.column("uses").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(main, pa.list_(pa.string()))], ["host", "main"])
+            main, fixed = [], []
+            for uses in batch.column("uses").to_pylist():
+                tokens = [Use(**u) for u in uses]
+                elements = [u for u in tokens if not u.path.startswith("#")]
+                main.append(slots(elements))
+                fixed.append(fixed_texts(elements, (u for u in tokens if u.path.startswith("#"))))
+            lists = [pa.array(x, pa.list_(pa.string())) for x in (main, fixed)]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *lists], ["host", "main", "fixed"])
 
-    templates = settled(grouped.mapInArrow(deduce, "host string, main array<string>"))
+    templates = settled(grouped.mapInArrow(deduce, "host string, main array<string>, fixed array<string>"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(x, main or []) for x, main in zip(batch.column("html").to_pylist(), batch.column("main").to_pylist())]
+            columns = (batch.column(c).to_pylist() for c in ("html", "main", "fixed"))
+            found = [main_text(x, main or [], frozenset(fixed or ())) for x, main, fixed in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
-    read = pages.join(templates, "host", "left").select("page_id", "url", "html", "main")
+    read = pages.join(templates, "host", "left").select("page_id", "url", "html", "main", "fixed")
     return read.mapInArrow(extract, "page_id long, url string, text string")

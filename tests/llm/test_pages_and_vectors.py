@@ -99,6 +99,16 @@ def test_wrappers_named_like_menus_keep_the_article(start, end, slot):
     assert main_text(page, main) == main_text(page, []) == f"Title\n{story.strip()}\nEnd"
 
 
+def test_texts_that_all_pages_of_a_host_share_are_template(spark):
+    page = "<html><body><article><h1>Title {n}</h1><p>Read us daily.</p>{story}<div>Printed in town.</div></article></body></html>"
+    rows = [(n, "http://a.example/", page.format(n=n, story=f"<p>Story {n}</p>" * (1 + n % 3))) for n in range(30)]
+    copied = page.format(n=0, story="<p>One story, copied.</p>")
+    rows += [(100 + n, "http://copies.example/", copied) for n in range(12)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[n] == "\n".join([f"Title {n}"] + [f"Story {n}"] * (1 + n % 3)) for n in range(30))
+    assert {got[100 + n] for n in range(12)} == {"Title 0\nRead us daily.\nOne story, copied.\nPrinted in town."}
+
+
 def test_archives_round_trip(spark, pages):
     big = "<p>" + "same " * 300
     rows = [*pages, (200, "a", big, 1), (201, "b", big, 1), (202, "c", big, 1)]
