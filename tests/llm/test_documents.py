@@ -132,6 +132,14 @@ def test_mix_follows_the_poisson_distribution(spark, docs):
     assert {r.source for r in mix_sources(docs, {"s1": 1.0, "absent": 2.0}).collect()} <= {"s1"}
 
 
+def test_very_small_sources_reach_their_share(spark):
+    texts = [(i, "x" * 10_000, "large") for i in range(2000)] + [(5000 + i, "y" * 10, "small") for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    for weights, share in ((None, 500**0.5 / (500**0.5 + 20_000_000**0.5)), ({"large": 0.98, "small": 0.02}, 0.02)):
+        sizes = {r.source: r.size for r in mix_sources(docs, weights).groupBy("source").agg(F.sum(F.length("text")).alias("size")).collect()}
+        assert abs(sizes["small"] / sum(sizes.values()) / share - 1) < 0.1
+
+
 def test_classifiers_learn_and_score_every_text(spark, docs, rows):
     rng = random.Random(8)
     # Made-up training texts: "blorp" marks the toxic ones, capitals and noise the poor ones.
