@@ -168,7 +168,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[Place]:
             full = min(many, left[length] // each)
             put(length, sequence, full, each, capacity - room)
             left[length] -= full * each
-            leave(room - full and room - each * length, sequence, full)
+            leave(room - each * length, sequence, full)
             if full < many:  # too few pieces are left to fill the next of these sequences
                 rest = left[length]
                 if rest:

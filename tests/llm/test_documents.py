@@ -122,6 +122,12 @@ def test_plan_covers_all_pieces(counts):
     assert all(p.offset + p.each * p.length <= 10 for p in places)
 
 
+def test_plan_uses_the_room_left_in_every_sequence():
+    places = sorted(plan({3: 30, 1: 10}, 10))
+    # Three long pieces and a short one fill each of ten sequences.
+    assert [(p.length, p.sequence, p.each, p.offset) for p in places] == [(1, 0, 1, 9), (3, 0, 3, 0)]
+
+
 def test_mix_follows_the_poisson_distribution(spark, docs):
     mixed = mix_sources(docs)
     assert mixed.columns == [*[c for c in docs.columns if c != "copy"], "copy"]
