@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.sources.lake import workspace_root
@@ -20,6 +20,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_order(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` sorted over all its partitions, and settled.
+
+    ``part`` numbers the partitions in order and replaces a column of that name.
+    Each task of a following ``mapInArrow`` reads one of them from its start.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return settled(ranged.withColumn("part", F.spark_partition_id()))
+
+
 def texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of a string column; a null is an empty text."""
     return [b"" if x is None else x for x in column.cast(pa.large_binary()).to_pylist()]

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.lines import remove_repeated_lines
+from emporia.llm.merkle import folded, merkle_proofs, proof_digest, record_digest
 from emporia.llm.mixing import mix_sources
 from emporia.llm.packing import pack_documents
 from emporia.llm.pivots import near_duplicate_vectors
@@ -81,3 +83,20 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{workspace_root(spark)}/archives_{uuid.uuid4().hex[:12]}"
     records = read_archives(write_archives(read_table(spark, base_dir, "pages"), folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines of every document stand in an earlier one, and a digest of the rest."""
+    docs = remove_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof of every document, tried on copies of which every second one has lost its line feeds."""
+    docs = read_table(spark, base_dir, "documents")
+    altered = F.when(_held_out(2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", record_digest(*fields, "text").alias("leaf"), record_digest(*fields, altered).alias("altered"))
+    proofs = merkle_proofs(leaves).withColumn("folded_root", folded("altered"))
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", verified)
