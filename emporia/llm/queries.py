@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.collocations import collocations
 from emporia.llm.lines import remove_repeated_lines
 from emporia.llm.merkle import folded, merkle_proofs, proof_digest, record_digest
 from emporia.llm.mixing import mix_sources
@@ -100,3 +101,8 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     proofs = merkle_proofs(leaves).withColumn("folded_root", folded("altered"))
     verified = (F.col("folded_root") == F.col("root")).alias("verified")
     return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", verified)
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return collocations(read_table(spark, base_dir, "documents"))
