@@ -14,14 +14,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.llm.common import in_order, texts
+from emporia.llm.common import in_order, settled, texts
 
 #: Bytes of text that are counted at once, apart from a single longer document.
 CHUNK = 8_000_000
+#: Bytes of text whose phrases are merged at once.
+BUCKET = 8_000_000
+#: An odd multiplier, so that the order of words counts in a phrase's hash.
+STIR = np.uint64(0xD6E8FEB86659FD93)
 SPACE, BREAK = 32, 10
 #: What each byte of a text counts as: A-Z in lower case, a tab as space, marks and line ends as a break.
 BYTES = np.arange(256, dtype=np.uint8)
@@ -42,13 +47,18 @@ def split_words(text: bytes) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(raw == BREAK), starts)
 
 
-def count_phrases(text: bytes, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Distinct phrases of 1 to ``longest`` words within breaks, with counts; a phrase may come up again."""
+def count_phrases(text: bytes, longest: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Distinct phrases of 1 to ``longest`` words within breaks, with counts and hashes; a phrase may come up again.
+
+    Each phrase ends with a line feed.  The one without words counts all words.
+    """
     words, piece = split_words(text)
+    yield pa.array([b"\n"], pa.large_binary()), np.array([len(words)]), np.zeros(1, np.uint64)
     step = int(2 ** (62 / longest)) - longest  # so that the numbers of a phrase's words fit in 63 bits
     for start in range(0, len(words), step):
         coded = words.slice(start, step + longest - 1).dictionary_encode()
         number, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known.to_pylist()), np.uint64, len(known))
         here = piece[start : start + len(number)]
         phrases = np.zeros(min(step, len(number)), dtype=np.int64)
         for size in range(1, longest + 1):
@@ -56,18 +66,45 @@ def count_phrases(text: bytes, longest: int) -> Iterator[tuple[pa.Array, np.ndar
             phrases = phrases * len(known) + number[size - 1 :][: len(phrases)]
             whole = here[size - 1 :][: len(phrases)] == here[: len(phrases)]
             found, counts = np.unique(phrases[whole], return_counts=True)
-            parts = []
+            parts, hashed = [pa.scalar(b"", pa.large_binary())], np.zeros(len(found), np.uint64)
             for _ in range(size):
                 found, last = np.divmod(found, len(known))
                 parts.append(known.take(pa.array(last)))
-            yield pc.binary_join_element_wise(*reversed(parts), pa.scalar(b" ", pa.large_binary())), counts
+                hashed = (hashed ^ hashes[last]) * STIR
+            spaced = pc.binary_join_element_wise(*reversed(parts[1:]), pa.scalar(b" ", pa.large_binary()))
+            yield pc.binary_join_element_wise(spaced, parts[0], pa.scalar(b"\n", pa.large_binary())), counts, hashed
+
+
+def packed(phrases: pa.Array, counts: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """The phrases of each bucket, one after the other, and their counts."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, counts, phrases = bucket[order], counts[order], phrases.take(pa.array(order))
+    offsets, data = np.frombuffer(phrases.buffers()[1], np.int64), phrases.buffers()[2]
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield int(bucket[start]), data[offsets[start] : offsets[end]].to_pybytes(), counts[start:end].tobytes()
+
+
+def merged(phrases: list[bytes], counts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """Distinct phrases of packed ones, with the sum of their counts."""
+    data = b"".join(phrases)
+    offsets = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == BREAK) + 1)
+    every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    coded = every.dictionary_encode()
+    total = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(total, coded.indices.to_numpy(), np.frombuffer(b"".join(counts), np.int64))
+    return coded.dictionary, total
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``words`` and count ``n`` of every phrase found at least ``least`` times.
 
-    The phrase without words counts all words.
+    The phrase without words counts all words.  Nearly all phrases are rare, so
+    they travel packed: a row holds all that a chunk of text has for one bucket,
+    and buckets, whose number grows with the text, are merged one at a time.
     """
+    rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,17 +112,21 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
                 chosen = texts(batch.column("text").filter(pc.equal(batch.column("lang"), lang)))
                 ends = np.cumsum([len(x) for x in chosen])
                 for part in np.split(np.arange(len(chosen)), np.flatnonzero(np.diff(ends // CHUNK)) + 1):
-                    total = 0
-                    for size, (phrases, counts) in enumerate(count_phrases(b"\n".join(chosen[i] for i in part), longest)):
-                        total += int(counts.sum()) if size % longest == 0 else 0
-                        columns = [pa.repeat(lang, len(counts)), phrases.cast(pa.large_string()).cast(pa.string()), pa.array(counts)]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
-                    yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "n": total}])
-
-    rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    counts = rows.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+                    for phrases, counts, hashed in count_phrases(b"\n".join(chosen[i] for i in part), longest):
+                        for bucket, data, n in packed(phrases, counts, (hashed % np.uint64(buckets)).astype(np.int64)):
+                            yield pa.RecordBatch.from_arrays([[lang], [bucket], [data], [n]], schema=packs)
+
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        phrases, counts = merged(table.column("phrases").to_pylist(), table.column("counts").to_pylist())
+        often = np.flatnonzero(counts >= least)
+        found = pc.binary_slice(phrases.take(pa.array(often)).cast(pa.binary()), 0, -1).cast(pa.string())
+        return pa.table({"lang": pa.repeat(key[1], len(often)), "phrase": found, "n": pa.array(counts[often])})
+
+    packs = pa.schema([("lang", pa.string()), ("bucket", pa.int64()), ("phrases", pa.binary()), ("counts", pa.binary())])
+    streams = rows.mapInArrow(count, "lang string, bucket long, phrases binary, counts binary").groupBy("bucket", "lang")
     words = F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " "))
-    return counts.select("lang", words.alias("words"), "n")
+    # Sorting reads the counts twice, so they are written first.
+    return settled(streams.applyInArrow(add, "lang string, phrase string, n long")).select("lang", words.alias("words"), "n")
 
 
 def with_heads(counts: DataFrame, order: Column, longest: int, name: str) -> DataFrame:
