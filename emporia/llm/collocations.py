@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from emporia.llm.common import in_order, settled, texts
 
 #: Bytes of text that are counted at once, apart from a single longer document.
-CHUNK = 8_000_000
+CHUNK = 4_000_000
 #: Bytes of text whose phrases are merged at once.
 BUCKET = 8_000_000
 #: An odd multiplier, so that the order of words counts in a phrase's hash.

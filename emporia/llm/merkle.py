@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from emporia.llm.common import in_order, settled
 
 FAN = 3
-#: Levels of a tree that one task handles at once: 3 ** 9 = 19,683 leaves.
-HEIGHT = 9
+#: Levels of a tree that one task handles at once: 3 ** 7 = 2,187 leaves.
+HEIGHT = 7
 
 Label = tuple[int, int]
 
