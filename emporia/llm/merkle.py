@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from emporia.llm.common import in_order, settled
 
 FAN = 3
-#: Levels of a tree that one task handles at once: 3 ** 7 = 2,187 leaves.
-HEIGHT = 7
+#: Levels of a tree that one task handles at once: 3 ** 9 = 19,683 leaves.
+HEIGHT = 9
 
 Label = tuple[int, int]
 
@@ -180,11 +180,11 @@ def merkle_proofs(leaves: DataFrame, height: int = HEIGHT) -> DataFrame:
     # A null source sorts before an empty one, and both are keys that group.
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = leaves.select(F.struct(*columns).alias("row"), tree.alias("tree"), "doc_id", F.col("leaf").alias("digest"))
-    rounds = _climb(settled(numbered(rows, "doc_id", "digest").drop("doc_id")), height)
+    rounds = _climb(numbered(rows, "doc_id", "digest").drop("doc_id"), height)
     tops = rounds.pop()
 
     sources = tops.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    joint = _climb(settled(numbered(sources, "name")), height)
+    joint = _climb(numbered(sources, "name"), height)
     top = joint.pop()
     root = top.select("digest").first()
     none = F.array().cast("array<string>")
