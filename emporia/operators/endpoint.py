@@ -121,6 +121,25 @@ def route_unique_hash(
     ).drop("_shared", "_id_archived", "_id_final")
 
 
+def route_new_content(candidates: DataFrame, final: DataFrame, archive: DataFrame, key: str = "feedback_id") -> DataFrame:
+    """New content goes to final; known content under a new id is archived once.
+
+    'final' when final lacks the md5_hash, for every row that has it.  Else
+    'archive' for the first arrival of the hash among rows whose id final
+    lacks, unless the archive holds the hash.  All others 'skip'.
+    """
+    flagged = flag_matches(candidates, final, ["md5_hash"], "_hash_final")
+    flagged = flag_matches(flagged, final, [key], "_id_final")
+    flagged = flag_matches(flagged, archive, ["md5_hash"], "_hash_archived")
+    rekeyed = flagged.where("_hash_final and not _id_final and not _hash_archived")
+    # One row per content before it is matched, so copies of one content stay apart.
+    first = rekeyed.groupBy("md5_hash").agg(F.min(F.struct("load_batch", "arrival_no")).alias("_first")).select("_first.*")
+    marked = flag_matches(flagged, first, ["load_batch", "arrival_no"], "_archived_now")
+    return marked.withColumn(
+        "route", F.when(~F.col("_hash_final"), "final").when(F.col("_archived_now"), "archive").otherwise("skip")
+    ).drop("_hash_final", "_id_final", "_hash_archived", "_archived_now")
+
+
 def not_in_hashes(candidates: DataFrame, final: DataFrame) -> DataFrame:
     """Candidates whose md5_hash is NOT IN final's hashes, SQL three-valued.
 

@@ -20,6 +20,7 @@ row's unique place in arrival order, so no key's rows gather in one task.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +134,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("archived", T.LongType()),
         T.StructField("skipped", T.LongType()),
         T.StructField("dv_load_timestamp", T.TimestampNTZType()),
+        T.StructField("position", T.IntegerType()),  # the load's place in the order in which loads count
+        T.StructField("replaces", T.IntegerType()),  # the load whose place it took
     ]
 )
 
@@ -151,9 +154,36 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def completed_runs(lake: Lake, spec: DatasetSpec) -> set[int]:
-    names = table_names(spec)
-    return {r[0] for r in lake.table(names["log"]).select("load_run").distinct().collect()}
+@dataclass(frozen=True)
+class Loads:
+    """What the load log of a dataset says: each logged load with its position, and the loads replaced since."""
+
+    positions: dict[int, int]
+    replaced: frozenset[int]
+
+    @property
+    def standing(self) -> list[int]:
+        """The loads that count, in the order in which they do."""
+        return sorted(self.positions.keys() - self.replaced, key=self.positions.__getitem__)
+
+    def rows(self) -> Column:
+        """Whether a row of the stage, archive or routes table counts.
+
+        Loads with a negative number (late files and replacements) count once
+        they are logged, all others until they are replaced.
+        """
+        run = F.col("load_run")
+        return ((run >= 0) | run.isin(list(self.positions))) & ~run.isin(list(self.replaced))
+
+
+def logged_loads(lake: Lake, spec: DatasetSpec) -> Loads:
+    rows = lake.table(table_names(spec)["log"]).select("load_run", "position", "replaces").collect()
+    return Loads({r["load_run"]: r["position"] for r in rows}, frozenset(r["replaces"] for r in rows if r["replaces"] is not None))
+
+
+def loaded(lake: Lake, spec: DatasetSpec, kind: str = "stage") -> DataFrame:
+    """The rows that count of the ``stage``, ``archive`` or ``routes`` table."""
+    return lake.table(table_names(spec)[kind]).where(logged_loads(lake, spec).rows())
 
 
 def load_with_archive(
@@ -176,47 +206,81 @@ def load_with_archive(
     load_ts = load_ts or utc_now()
     landed = raw.withColumn("load_run", (run if run is not None else F.col("load_batch")).cast("int"))
     runs = sorted(r[0] for r in landed.select("load_run").distinct().collect())
-    done = completed_runs(lake, spec)
-    pending = [r for r in runs if r not in done]
+    loads = logged_loads(lake, spec)
+    pending = [r for r in runs if r not in loads.positions]
     if pending:
-        _load_runs(lake, spec, names, landed.where(F.col("load_run").isin(pending)), pending, load_ts)
-    again = [r for r in runs if r in done]
+        _load_runs(lake, spec, landed.where(F.col("load_run").isin(pending)), dict.fromkeys(pending), load_ts)
+        loads = logged_loads(lake, spec)
+    again = [r for r in runs if r not in pending]
+    further = F.col("load_run") < 0
+    if run is None:
+        further &= F.col("load_batch").isin(runs)
+    routes = lake.table(names["routes"])
     if again:
-        known = lake.table(names["routes"]).where(F.col("load_run").isin(list(done))).select("load_batch", "arrival_no")
+        known = routes.where(loads.rows() & (F.col("load_run").isin(again) | further)).select("load_batch", "arrival_no")
         late = landed.where(F.col("load_run").isin(again)).join(known, ["load_batch", "arrival_no"], "left_anti")
         if not late.isEmpty():
-            number = min(0, *done) - 1
-            _load_runs(lake, spec, names, late.withColumn("load_run", F.lit(number)), [number], load_ts)
-    further = (F.col("load_run") < 0) & F.col("load_batch").isin(runs)
-    return lake.table(names["routes"]).where(F.col("load_run").isin(runs) | further)
+            number = min(0, *loads.positions) - 1
+            _load_runs(lake, spec, late.withColumn("load_run", F.lit(number)), {number: None}, load_ts)
+            loads = logged_loads(lake, spec)
+    return lake.table(names["routes"]).where(loads.rows() & (F.col("load_run").isin(runs) | further))
 
 
-def _load_runs(
-    lake: Lake,
-    spec: DatasetSpec,
-    names: dict[str, str],
-    batch: DataFrame,
-    pending: list[int],
-    load_ts: dt.datetime,
-) -> None:
-    earlier = ~F.col("load_run").isin(pending)
+def _load_runs(lake: Lake, spec: DatasetSpec, batch: DataFrame, runs: dict[int, int | None], load_ts: dt.datetime) -> None:
+    prepared = prepare_rows(batch, spec).withColumn("dv_load_timestamp", ntz_literal(load_ts))
+    _write_loads(lake, spec, prepared, runs, load_ts)
+
+
+def replace_run(lake: Lake, spec: DatasetSpec, raw: DataFrame, run: int, load_ts: dt.datetime | None = None) -> None:
+    """Put the corrected delivery ``raw`` of landing run ``run`` in the place of all that was loaded of it.
+
+    Stage and archive become what they would be if the run had come like this
+    at first: a later row that only a withdrawn one had kept out is staged.
+    Loads before the run stay as they are.  The run and the loads after it are
+    routed again, from the rows they left, and written as new loads beside the
+    old ones; one log entry then puts them all in force, so readers and a
+    repeated call find the old tables or the new ones.  A run that was never
+    loaded is loaded.
+    """
+    names = ensure_load_tables(lake, spec)
+    load_ts = load_ts or utc_now()
+    loads = logged_loads(lake, spec)
+    delivery = raw.where(F.col("load_batch") == run)
+    if run not in loads.positions:
+        load_with_archive(lake, spec, delivery, load_ts)
+        return
+    place = loads.positions[run]
+    old = [x for x in loads.standing if loads.positions[x] >= place]
+    first = min(0, *loads.positions) - len(old)
+    numbers = {x: first + i for i, x in enumerate(old)}  # ascending, as rows are routed in the order of their load
+    prepared = prepare_rows(delivery.withColumn("load_run", F.lit(first)), spec).withColumn("dv_load_timestamp", ntz_literal(load_ts))
+    renumbered = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
+    later = lake.table(names["routes"]).where(F.col("load_run").isin(old[1:]) & (F.col("load_batch") != run)).drop("route")
+    batch = prepared.unionByName(later.withColumn("load_run", renumbered[F.col("load_run")]))
+    _write_loads(lake, spec, batch, {new: x for x, new in numbers.items()}, load_ts)
+
+
+def _write_loads(lake: Lake, spec: DatasetSpec, prepared: DataFrame, runs: dict[int, int | None], load_ts: dt.datetime) -> None:
+    """Route prepared rows as loads ``runs``, each new or in the place of an older one, and write and log them."""
+    names, loads = table_names(spec), logged_loads(lake, spec)
+    replaced = [x for x in runs.values() if x is not None]
+    earlier = loads.rows() & ~F.col("load_run").isin([*runs, *replaced])
     staged_keys = lake.table(names["stage"]).where(earlier).select(*spec.keys)
     archived = lake.table(names["archive"]).where(earlier).select("md5_hash")
-    prepared = prepare_rows(batch, spec).withColumn(
-        "dv_load_timestamp", ntz_literal(load_ts)
-    )
+    lake.empty_runs(names["routes"], runs)  # what an attempt that was stopped has left
     lake.overwrite_runs(route_rows(prepared, staged_keys, archived, spec.keys), names["routes"])
 
     # Stage and archive are filtered copies of the written routes: the raw
     # rows are scanned and parsed once per load.
-    routes = lake.table(names["routes"]).where(F.col("load_run").isin(pending))
-    for route, table in (("stage", names["stage"]), ("archive", names["archive"])):
-        lake.overwrite_runs(routes.where(F.col("route") == route), table)
-
-    counts = routes.groupBy("load_run").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.sum((F.col("route") == "stage").cast("long")).alias("staged"),
-        F.sum((F.col("route") == "archive").cast("long")).alias("archived"),
-        F.sum((F.col("route") == "skip").cast("long")).alias("skipped"),
-    )
-    lake.append(counts.withColumn("dv_load_timestamp", ntz_literal(load_ts)), names["log"])
+    routes = lake.table(names["routes"]).where(F.col("load_run").isin(list(runs)))
+    counts = {(r["load_run"], r["route"]): r["count"] for r in routes.groupBy("load_run", "route").count().collect()}
+    for route in ("stage", "archive"):
+        lake.overwrite_runs(routes.where(F.col("route") == route), names[route])
+        lake.empty_runs(names[route], [r for r in runs if (r, route) not in counts])
+
+    last = max(loads.positions.values(), default=0)
+    log = []
+    for number, (run, old) in enumerate(runs.items(), 1):
+        by_route = [counts.get((run, route), 0) for route in ROUTES]
+        log.append((run, sum(by_route), *by_route, load_ts, last + number if old is None else loads.positions[old], old))
+    lake.append(lake.spark.createDataFrame(log, LOG_SCHEMA).coalesce(1), names["log"])  # one file: all or nothing

@@ -9,12 +9,13 @@ are parsed: de-duplication runs on the raw text and the key expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.cleaning import typed_column
-from emporia.operators.dedup import first_per_key
+from emporia.operators.dedup import ARRIVAL, first_per_key
 from emporia.specs import (
     FEEDBACK,
     INT,
@@ -63,23 +64,29 @@ def dimension(
     )
 
 
-def staged_dimension(stage: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The same dimension from the stage table, which is typed and unique on its keys.
-
-    The stage keeps a blank and a missing text key apart; here both are NULL,
-    so only rows with such a key are reduced once more.  ``keep`` names landing
-    columns to carry along.
-    """
+def keyed_rows(stage: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Stage rows with the keys of the dimension: a blank text key is NULL, and a row needs its numbers."""
     types = spec.types
     rows = stage.withColumns({k: F.nullif(k, F.lit("")) for k in spec.keys if types[k] == TEXT})
-    blank = F.lit(False)
     for k in spec.keys:
-        if types[k] == TEXT:
-            blank = blank | F.col(k).isNull()
-        else:
+        if types[k] != TEXT:
             rows = rows.where(F.col(k).isNotNull())
-    rows = rows.select(*spec.business_columns, "load_batch", "arrival_no")
-    return rows.where(~blank).unionByName(first_per_key(rows.where(blank), spec.keys)).select(*spec.business_columns, *keep)
+    return rows
+
+
+def one_per_key(rows: DataFrame, spec: DatasetSpec, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """The first of the rows that share a key with a NULL in it; all others are unique already."""
+    blank = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in spec.keys])
+    return rows.where(~blank).unionByName(first_per_key(rows.where(blank), spec.keys, order))
+
+
+def staged_dimension(stage: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The same dimension from the stage table, which is typed and unique on its keys.
+
+    The stage keeps a blank and a missing text key apart; here both are NULL.
+    """
+    rows = keyed_rows(stage, spec).select(*spec.business_columns, *ARRIVAL)
+    return one_per_key(rows, spec).select(*spec.business_columns)
 
 
 def dim_users(raw_users: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -118,6 +125,7 @@ def fact_sales(
     products: DataFrame,
     payments: DataFrame,
     feedback: DataFrame,
+    batches: bool = False,
 ) -> DataFrame:
     """One row per order line, enriched with order-level facts.
 
@@ -125,27 +133,34 @@ def fact_sales(
     so a line is never multiplied.  Each lookup side is unique on its join
     key, which keeps the fact at exactly one row per line.  The order-level
     totals repeat on every line of an order and must not be summed across
-    lines.
+    lines.  ``batches`` adds ``created_batch``, the ``load_batch`` of the line, and
+    ``refreshed_batch``, the latest of all rows that the fact row draws on.
     """
+    run = ["load_batch"] if batches else []
+
+    def named(name: str) -> list[Column]:
+        return [F.col(c).alias(f"{name}_batch") for c in run]
+
     order_payment = payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("order_payment_total")
+        F.sum("payment_value").alias("order_payment_total"), *[F.max(c).alias("payment_batch") for c in run]
     )
     order_rating = feedback.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.avg("feedback_score").alias("order_feedback_score")
+        F.avg("feedback_score").alias("order_feedback_score"), *[F.max(c).alias("rating_batch") for c in run]
     )
     # Everything known of an order meets first, so the lines join once by order.
     # Full outer joins keep payments and ratings whose order never arrived.
     by_order = (
-        orders.select("order_id", "user_name", "order_status", "order_date")
-        .join(users.select("user_name", "customer_state"), "user_name", "left")
+        orders.select("order_id", "user_name", "order_status", "order_date", *named("order"))
+        .join(users.select("user_name", "customer_state", *named("user")), "user_name", "left")
         .join(order_payment, "order_id", "full_outer")
         .join(order_rating, "order_id", "full_outer")
     )
+    sources = ("line", "order", "user", "payment", "rating", "seller", "product")
     return (
-        items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "shipping_cost")
+        items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "shipping_cost", *named("line"))
         .join(by_order, "order_id", "left")
-        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
-        .join(products.select("product_id", "product_category"), "product_id", "left")
+        .join(sellers.select("seller_id", "seller_state", *named("seller")), "seller_id", "left")
+        .join(products.select("product_id", "product_category", *named("product")), "product_id", "left")
         .select(
             "order_id",
             "order_item_id",
@@ -161,22 +176,33 @@ def fact_sales(
             "product_category",
             F.col("order_payment_total").cast("double").alias("order_payment_total"),
             F.col("order_feedback_score").cast("double").alias("order_feedback_score"),
+            *[F.col("line_batch").alias("created_batch") for _ in run],
+            *[F.greatest(*[f"{x}_batch" for x in sources]).alias("refreshed_batch") for _ in run],
         )
     )
 
 
-def touched_lines(dims: dict[str, DataFrame], run: int) -> DataFrame:
-    """Order lines whose fact row draws on a dimension row that arrived in ``run``.
+def touched_lines(dims: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
+    """Order lines whose fact row draws on a changed dimension row, with ``is_new`` for lines that were not there before.
 
-    Takes the seven dimensions by name, each with its ``load_batch``.
+    Takes the seven dimensions by name, and the rows of each that came or went:
+    ``change`` is 1 or -1.
     """
-    new = {name: d.where(F.col("load_batch") == run) for name, d in dims.items()}
-    moved = dims["dim_orders"].join(new["dim_users"].select("user_name"), "user_name", "left_semi").select("order_id")
+    moved = dims["dim_orders"].join(changes["dim_users"].select("user_name"), "user_name", "left_semi").select("order_id")
     for name in ("dim_orders", "dim_payments", "dim_feedback"):
-        moved = moved.union(new[name].select("order_id"))
+        moved = moved.union(changes[name].select("order_id"))
     lines = dims["dim_order_items"]
-    touched = F.col("load_batch") == run
-    for key, values in (("order_id", moved), ("seller_id", new["dim_sellers"]), ("product_id", new["dim_products"])):
-        lines = lines.join(values.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
+    touched = F.col("own").isNotNull()
+    own = line_changes(changes["dim_order_items"]).select(F.col("order_id").alias("o"), F.col("order_item_id").alias("i"), "own")
+    marked = lines.join(own, F.col("order_id").eqNullSafe(F.col("o")) & (F.col("order_item_id") == F.col("i")), "left")
+    for key, values in (("order_id", moved), ("seller_id", changes["dim_sellers"]), ("product_id", changes["dim_products"])):
+        marked = marked.join(values.select(key).distinct().withColumn(f"_{key}", F.lit(True)), key, "left")
         touched = touched | F.col(f"_{key}").isNotNull()
-    return lines.where(touched).select(dims["dim_order_items"].columns)
+    return marked.where(touched).select(*lines.columns, F.coalesce(F.col("own") == "new", F.lit(False)).alias("is_new"))
+
+
+def line_changes(lines: DataFrame) -> DataFrame:
+    """What became of each changed order line: ``own`` is ``new``, ``gone`` or ``changed``."""
+    came, went = F.max("change") > 0, F.min("change") < 0
+    own = F.when(came & went, "changed").when(came, "new").otherwise("gone")
+    return lines.groupBy("order_id", "order_item_id").agg(own.alias("own"))

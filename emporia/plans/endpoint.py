@@ -135,33 +135,35 @@ def append_run_or_reject(lake: Lake, spec: DatasetSpec, records: DataFrame, run:
     known = rows.select(key).join(earlier.select(key).distinct(), key, "left_semi")
     conflicts = repeated.unionByName(known).distinct()
     rejected = f"{spec.name}_rejected_keys"
+    lake.empty_runs(rejected, [run])  # the conflicts of an earlier delivery of the run
     lake.overwrite_runs(conflicts.withColumn("load_run", F.lit(run)), rejected)
     n_conflicts = lake.table(rejected).where(F.col("load_run") == run).count()
     if n_conflicts:
         raise ConflictingKeysError(f"run {run}: {n_conflicts} conflicting {key} values, listed in {lake.name(rejected)}", n_conflicts)
-    lake.overwrite_runs(rows.withColumn("load_run", F.lit(run)), stage)
+    lake.overwrite_run(rows.withColumn("load_run", F.lit(run)), stage, run)
     return "loaded", rows.count(), 0
 
 
 def api_append_runs(lake: Lake, spec: DatasetSpec, records: DataFrame) -> DataFrame:
     """Apply each landed run whole or not at all; returns one status per run.
 
-    A run's status is written as soon as it is known, and runs that have one
-    are left alone, so a job that was stopped goes on where it was.
+    A run's status is written as soon as it is known, and runs that were loaded
+    are left alone, so a job that was stopped goes on where it was.  A rejected
+    run is tried again: it may have come again without its fault.
     """
     table = f"{spec.name}_load_status"
-    lake.ensure(table, STATUS_SCHEMA)
-    known = {r[0] for r in lake.table(table).select("load_batch").collect()}
+    lake.ensure(table, STATUS_SCHEMA, ("load_batch",))
+    done = {r[0] for r in lake.table(table).where("status = 'loaded'").select("load_batch").collect()}
     for run in _runs(records):
-        if run in known:
+        if run in done:
             continue
         try:
             status = append_run_or_reject(lake, spec, records, run)
         except ConflictingKeysError as exc:
             log.error("rejected %s %s", spec.name, exc)
             status = ("rejected", 0, exc.conflicts)
-        lake.append(lake.spark.createDataFrame([(run, *status)], STATUS_SCHEMA), table)
-    return lake.table(table)
+        lake.overwrite_runs(lake.spark.createDataFrame([(run, *status)], STATUS_SCHEMA), table)
+    return lake.table(table).select(*STATUS_SCHEMA.fieldNames())
 
 
 def _promote(
@@ -172,7 +174,10 @@ def _promote(
     candidates: DataFrame,
     router,
 ) -> None:
-    """Route candidates against earlier final/archive rows and write run ``run``."""
+    """Route candidates against earlier final/archive rows and write run ``run``.
+
+    What an earlier call wrote of the run is replaced, also by nothing.
+    """
     names = {t: f"{prefix}_{t}" for t in ("routes", "final", "archive")}
     lake.ensure(names["final"], endpoint_schema(spec), ("load_run",))
     lake.clone_schema(names["final"], names["archive"])
@@ -181,10 +186,11 @@ def _promote(
     final = lake.table(names["final"]).where(earlier)
     archive = lake.table(names["archive"]).where(earlier)
     routed = router(candidates.drop("load_run"), final, archive).withColumn("load_run", F.lit(run))
+    lake.empty_runs(names["routes"], [run])
     lake.overwrite_runs(routed, names["routes"])
     routes = lake.table(names["routes"]).where(F.col("load_run") == run)
     for t in ("final", "archive"):
-        lake.overwrite_runs(routes.where(F.col("route") == t).drop("route"), names[t])
+        lake.overwrite_run(routes.where(F.col("route") == t).drop("route"), names[t], run)
 
 
 def promote_stage(lake: Lake, run: int, names: tuple[str, ...] = ("orders", "order_items", "payments", "feedback")) -> DataFrame:
@@ -212,6 +218,16 @@ def promote_stage(lake: Lake, run: int, names: tuple[str, ...] = ("orders", "ord
         return reduce(DataFrame.unionByName, pool.map(promote, names))
 
 
+def promote_new_content(lake: Lake, run: int) -> DataFrame:
+    """Promote the ratings of ``feedback_stage`` by content into the final and archive tables in use, as run ``run``.
+
+    The stage needs ``md5_hash`` over a rating's content without its id.  Rows
+    that both tables held before stay.  Returns the route of every stage row.
+    """
+    _promote(lake, FEEDBACK, "feedback", run, lake.table("feedback_stage"), ep.route_new_content)
+    return lake.table("feedback_routes").where(F.col("load_run") == run).select("feedback_id", "arrival_no", "md5_hash", "route")
+
+
 def _hashed_run(raw: DataFrame, run: int, keys, fields, drop_headers=False) -> DataFrame:
     rows = raw.where(F.col("load_batch") == run)
     if drop_headers:
@@ -323,7 +339,7 @@ def archive_rekeyed_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
         picked = stage_run.join(firsts.select("arrival_no"), "arrival_no", "left_semi").withColumn("load_run", F.lit(run))
         lake.overwrite_runs(picked, "feedback_rekeyed_routes")
         routed = lake.table("feedback_rekeyed_routes").where(F.col("load_run") == run)
-        lake.overwrite_runs(routed, "feedback_rekeyed_archive")
+        lake.overwrite_run(routed, "feedback_rekeyed_archive", run)
     return lake.table("feedback_rekeyed_archive").select("load_batch", "feedback_id", "arrival_no", "md5_hash")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from emporia.functions.cleaning import key_column, ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
 from emporia.operators.dedup import first_per_key
-from emporia.operators.routing import load_with_archive, table_names, utc_now
+from emporia.operators.routing import load_with_archive, loaded, logged_loads, table_names, utc_now
 from emporia.sources.files import read_csv_extract
 from emporia.sources.lake import Lake
 from emporia.sources.raw import read_raw
@@ -116,7 +116,7 @@ def load_all(
 def routing_summary(lake: Lake, specs: tuple[DatasetSpec, ...] = COMMERCE_SPECS) -> DataFrame:
     """Rows read, staged, archived and skipped per dataset, from the load logs."""
     parts = [
-        lake.table(table_names(s)["log"]).agg(
+        lake.table(table_names(s)["log"]).where(F.col("load_run").isin(logged_loads(lake, s).standing)).agg(
             F.sum("rows_read").alias("rows_read"),
             F.sum("staged").alias("staged"),
             F.sum("archived").alias("archived"),
@@ -178,7 +178,7 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     if failures:
         raise RuntimeError(f"loads failed: {sorted(failures)}") from next(iter(failures.values()))
     parts = [
-        lake.table(table_names(s)["stage"]).agg(F.count(F.lit(1)).alias("n")).select(
+        loaded(lake, s).agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(s.name).alias("table_name"), "n"
         )
         for s in COMMERCE_SPECS
@@ -196,7 +196,7 @@ def archive_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     if failures:
         raise RuntimeError(f"loads failed: {sorted(failures)}") from next(iter(failures.values()))
     parts = [
-        lake.table(table_names(s)["archive"]).agg(F.count(F.lit(1)).alias("n")).select(
+        loaded(lake, s, "archive").agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(s.name).alias("table_name"), "n"
         )
         for s in COMMERCE_SPECS

@@ -12,11 +12,11 @@ from pyspark.sql import types as T
 
 from emporia.operators import reports
 from emporia.operators import warehouse as wh
-from emporia.operators.routing import load_with_archive, table_names
+from emporia.operators.routing import load_with_archive, loaded, logged_loads, replace_run, table_names
 from emporia.plans.loads import load_all
 from emporia.sources.lake import Lake
 from emporia.sources.raw import read_raw
-from emporia.specs import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, USERS
+from emporia.specs import FEEDBACK, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, SPECS, USERS, DatasetSpec
 
 DIMENSIONS = {
     "dim_users": (USERS, wh.dim_users),
@@ -148,7 +148,7 @@ def raw_to_route_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def from_stage(lake: Lake, name: str) -> DataFrame:
     """The plan of one dimension from its stage table."""
     spec = DIMENSIONS[name][0]
-    return wh.staged_dimension(lake.table(table_names(spec)["stage"]), spec)
+    return wh.staged_dimension(loaded(lake, spec), spec)
 
 
 def build_dashboard(lake: Lake) -> DataFrame:
@@ -192,61 +192,138 @@ def landed_files_to_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FACT_VERSIONS = "fact_sales_versions"
-FACT_LOG = "fact_sales_log"
+REFRESHES = "warehouse_refreshes"
+REFRESH_SCHEMA = T.StructType(
+    [T.StructField("refresh", T.IntegerType()), T.StructField("dimension", T.StringType()), T.StructField("load_run", T.IntegerType())]
+)
 
+LoadsByDimension = dict[str, list[int]]
 
-def refresh_fact(lake: Lake, run: int) -> None:
-    """Write the fact rows that landing run ``run`` adds or completes.
 
-    Takes the stage tables of ``lake``, up to that run.  Rows that the run does
-    not touch are left alone: each run has a partition of row versions, and
-    :func:`current_fact` takes the latest of each line.  Applying a run again
-    replaces its own partition; after late files of an earlier run, apply that
-    run and all later ones again.
+def last_refresh(lake: Lake) -> tuple[int, LoadsByDimension]:
+    """Number of the last complete refresh (0 before the first), and the loads that it stands on."""
+    lake.ensure(REFRESHES, REFRESH_SCHEMA)
+    log = lake.table(REFRESHES)
+    last = log.agg(F.max("refresh")).first()[0] or 0
+    loads: LoadsByDimension = {name: [] for name in DIMENSIONS}
+    for row in log.where((F.col("refresh") == last) & F.col("dimension").isNotNull()).collect():
+        loads[row["dimension"]].append(row["load_run"])
+    return last, loads
+
+
+def refresh_warehouse(lake: Lake, loads: LoadsByDimension) -> None:
+    """Bring dimensions and fact in line with the rows that ``loads`` left in the stage tables.
+
+    Each dimension is a table of the rows that its loads brought; those of new
+    loads are added.  What came or went since the last refresh decides which
+    order lines are computed again, wherever and whenever they landed.  Their
+    rows are written beside the older ones (see :func:`current_fact`), and the
+    refresh counts once it is logged: a job that was stopped starts it again.
     """
-    dims = {}
-    for name, (spec, _) in DIMENSIONS.items():
-        stage = lake.table(table_names(spec)["stage"])
-        dims[name] = wh.staged_dimension(stage.where(F.col("load_batch") <= run), spec, keep=["load_batch"])
-    lines = wh.touched_lines(dims, run)
+    last, before = last_refresh(lake)
+    spark, number = lake.spark, last + 1
+
+    def extend(name: str) -> tuple[str, DataFrame, DataFrame]:
+        spec, table = DIMENSIONS[name][0], f"{name}_rows"
+        columns = [*spec.business_columns, "load_batch"]
+        came, went = (sorted(set(a) - set(b)) for a, b in ((loads[name], before[name]), (before[name], loads[name])))
+        stage = wh.keyed_rows(lake.table(table_names(spec)["stage"]), spec).select(*columns, "arrival_no", "load_run")
+        lake.ensure(table, stage.schema, ("load_run",))
+        lake.overwrite_runs(stage.where(F.col("load_run").isin(came)), table)
+        rows = lake.table(table)
+        change = rows.where(F.col("load_run").isin(came)).select(*columns, F.lit(1).alias("change"))
+        if went:
+            old = rows.where(F.col("load_run").isin(went)).select(*columns, F.lit(-1).alias("change"))
+            change = change.union(old).groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0")
+        positions = F.create_map(*[F.lit(x) for i, run in enumerate(loads[name]) for x in (run, i)]).cast("map<int,int>")
+        now = rows.where(F.col("load_run").isin(loads[name])).withColumn("position", positions[F.col("load_run")])
+        return name, wh.one_per_key(now, spec, ("position", "load_batch", "arrival_no")).select(*columns), change
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        extended = list(pool.map(extend, DIMENSIONS))
+    dims = {name: now for name, now, _ in extended}
+    changes = {name: change for name, _, change in extended}
+    lines = wh.touched_lines(dims, changes)
     order = lines.select("order_id").distinct()
     orders, payments, feedback = (
         dims[n].join(order, "order_id", "left_semi") for n in ("dim_orders", "dim_payments", "dim_feedback")
     )
-    fact = wh.fact_sales(lines, orders, dims["dim_users"], dims["dim_sellers"], dims["dim_products"], payments, feedback)
-    versions = fact.withColumn("refreshed_batch", F.lit(run))
-    lake.ensure(FACT_VERSIONS, versions.schema, ("refreshed_batch",))
+    fact = wh.fact_sales(lines, orders, dims["dim_users"], dims["dim_sellers"], dims["dim_products"], payments, feedback, batches=True)
+    own = wh.line_changes(changes["dim_order_items"]).select(F.col("order_id").alias("o"), F.col("order_item_id").alias("i"), "own")
+    versions = fact.join(own, F.col("order_id").eqNullSafe(F.col("o")) & (F.col("order_item_id") == F.col("i")), "full_outer").select(
+        F.coalesce("order_id", "o").alias("order_id"),
+        F.coalesce("order_item_id", "i").alias("order_item_id"),
+        *[c for c in fact.columns if c not in ("order_id", "order_item_id")],
+        F.coalesce("own", F.lit("refreshed")).alias("own"),
+        F.lit(number).alias("refresh"),
+    )
+    lake.ensure(FACT_VERSIONS, versions.schema, ("refresh",))
+    lake.empty_runs(FACT_VERSIONS, [number])
     lake.overwrite_runs(versions, FACT_VERSIONS)
+    log = [(number, name, run) for name, runs in loads.items() for run in runs] or [(number, None, None)]
+    lake.append(spark.createDataFrame(log, REFRESH_SCHEMA).coalesce(1), REFRESHES)  # one file: all or nothing
 
 
-def current_fact(lake: Lake) -> DataFrame:
-    """The sales fact: each line's latest version, with the runs that created and last refreshed it."""
-    versions = lake.table(FACT_VERSIONS)
-    keys = ["order_id", "order_item_id"]
-    rest = [c for c in versions.columns if c not in (*keys, "refreshed_batch")]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*rest), "refreshed_batch").alias("_row"),
-        F.min("refreshed_batch").alias("created_batch"),  # a line's first version is written in its own run
-        F.max("refreshed_batch").alias("refreshed_batch"),
-    )
-    return latest.select(*keys, "_row.*", "created_batch", "refreshed_batch")
-
+def current_fact(lake: Lake, since: int | None = None) -> DataFrame:
+    """The sales fact: each line's latest row, with ``created_batch`` and ``refreshed_batch``.
 
-def extend_warehouse(spark: SparkSession, base_dir: str, lake: Lake) -> DataFrame:
-    """Load new landing runs into stage and bring the fact up to date, run by run.
+    ``since``, the number of a refresh, adds ``touched``: whether later refreshes
+    brought the line (``new``), computed it again (``refreshed``) or left it (``no``).
+    Only lines that were computed more than once are looked up, so the bulk of
+    the table is read without a shuffle while these are few.
+    """
+    last, _ = last_refresh(lake)
+    versions = lake.table(FACT_VERSIONS).where(F.col("refresh") <= last)
+    again = versions.where("own <> 'new'").groupBy(F.col("order_id").alias("o"), F.col("order_item_id").alias("i"))
+    latest = again.agg(F.max("refresh").alias("latest"))
+    same = F.col("order_id").eqNullSafe(F.col("o")) & (F.col("order_item_id") == F.col("i"))
+    # A line that is new after it was gone has a row after the latest of these.
+    rows = versions.join(latest, same, "left").where("coalesce(refresh >= latest, true) and own <> 'gone'")
+    if since is None:
+        return rows.drop("o", "i", "latest", "own", "refresh")
+    touched = F.when(F.col("refresh") <= since, "no").when(F.col("own") == "new", "new").otherwise("refreshed")
+    return rows.withColumn("touched", touched).drop("o", "i", "latest", "own", "refresh")
+
+
+def follow_loads(lake: Lake) -> None:
+    """Refresh the warehouse for all loads since the last refresh: landing runs one by one, then late files and replacements."""
+    loads = {name: logged_loads(lake, spec) for name, (spec, _) in DIMENSIONS.items()}
+    standing = {name: x.standing for name, x in loads.items()}
+    known = last_refresh(lake)[1]
+    for run in sorted({r for name, runs in standing.items() for r in runs if r >= 0 and r not in known[name]}):
+        known = {name: known[name] + [run] * (run in standing[name] and run not in known[name]) for name in DIMENSIONS}
+        refresh_warehouse(lake, known)
+    if any(set(standing[name]) != set(known[name]) for name in DIMENSIONS):
+        refresh_warehouse(lake, standing)
+
+
+def extend_warehouse(
+    spark: SparkSession,
+    base_dir: str,
+    lake: Lake,
+    read: Callable[[SparkSession, str, DatasetSpec], DataFrame] = read_raw,
+) -> DataFrame:
+    """Load what has landed since the last call into stage and bring the fact up to date.
 
-    A run is logged once its fact rows are written, so a job that was stopped
-    goes on with the first run that is not.
+    ``read`` gives the landed rows of a dataset.  Files may belong to runs that
+    were loaded before.
     """
-    failures = load_all(spark, base_dir, lake)
+    failures = load_all(spark, base_dir, lake, read=read)
     if failures:
         raise RuntimeError(f"loads failed: {sorted(failures)}") from next(iter(failures.values()))
-    lake.ensure(FACT_LOG, T.StructType([T.StructField("run", T.IntegerType())]))
-    stages = [lake.table(table_names(spec)["stage"]).select(F.col("load_batch").alias("run")) for spec, _ in DIMENSIONS.values()]
-    pending = reduce(DataFrame.union, stages).distinct().join(lake.table(FACT_LOG), "run", "left_anti")
-    for run in sorted(r[0] for r in pending.collect()):
-        refresh_fact(lake, run)
-        lake.append(spark.createDataFrame([(run,)], "run int"), FACT_LOG)
+    follow_loads(lake)
+    return current_fact(lake)
+
+
+def redeliver_run(lake: Lake, run: int, corrected: dict[str, DataFrame]) -> DataFrame:
+    """Put corrected deliveries of landing run ``run`` in the place of the old ones, from stage to fact.
+
+    ``corrected`` holds the landed rows by dataset; datasets that it lacks stay as
+    they are.  Returns the fact, as a full rebuild over the corrected run gives it.
+    """
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        list(pool.map(lambda name: replace_run(lake, SPECS[name], corrected[name], run), corrected))
+    follow_loads(lake)
     return current_fact(lake)
 
 

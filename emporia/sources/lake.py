@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -114,10 +116,33 @@ class Lake:
         self._refresh(table)
 
     def overwrite_runs(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions present in ``df`` and leave the others."""
+        """Replace the partitions present in ``df`` and leave the others.
+
+        A run of which ``df`` has no rows keeps its old ones: see :meth:`overwrite_run`.
+        """
         df.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
         self._refresh(table)
 
+    def empty_runs(self, table: str, runs: Iterable[int]) -> None:
+        """Take the rows of ``runs`` out of a table that is partitioned by run."""
+        *rest, run = self.table(table).schema.fields
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rest)
+        held = self.table(table).select(run.name).where(F.col(run.name).isin(list(runs))).distinct().collect()
+        for (number,) in held:
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION (`{run.name}` = {number}) SELECT {nulls} WHERE false")
+        if held:
+            self._refresh(table)
+
+    def overwrite_run(self, df: DataFrame, table: str, run: int) -> None:
+        """Replace what ``table`` holds of ``run`` by ``df``, also when ``df`` has no rows.
+
+        ``df`` is read twice, so it should come from a table.
+        """
+        if df.isEmpty():
+            self.empty_runs(table, [run])
+        else:
+            self.overwrite_runs(df, table)
+
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace a whole table with ``df`` (a warehouse rebuild).
 
