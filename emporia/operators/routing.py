@@ -20,7 +20,9 @@ row's unique place in arrival order, so no key's rows gather in one task.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +83,7 @@ def route_rows(
     prepared = prepared.withColumn("_at", arrival_number())
     slim = prepared.select(*keys, "md5_hash", "_at")
     first_of_key = slim.groupBy(*keys).agg(F.min("_at").alias("_at"))
-    staged = null_safe_join(first_of_key, staged_keys.select(*keys), keys, "left_anti").select("_at")
+    staged = unknown_keys(first_of_key, staged_keys, keys).select("_at")
     first_of_hash = (
         slim.select("md5_hash", "_at")
         .join(staged, "_at", "left_anti")
@@ -97,6 +99,17 @@ def route_rows(
     )
 
 
+def unknown_keys(rows: DataFrame, staged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``rows`` whose key is not staged; a missing part of a key equals a missing one.
+
+    Whole keys are compared as they are, so a stage table that is dealt by key
+    stays where it is; the few keys with a missing part are compared by themselves.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    found = rows.where(whole).join(staged.where(whole).select(*keys), list(keys), "left_anti")
+    return found.unionByName(null_safe_join(rows.where(~whole), staged.where(~whole).select(*keys), keys, "left_anti"))
+
+
 def table_names(spec: DatasetSpec) -> dict[str, str]:
     return {
         "stage": f"{spec.name}_stage",
@@ -143,8 +156,8 @@ LOG_SCHEMA = T.StructType(
 def ensure_load_tables(lake: Lake, spec: DatasetSpec) -> dict[str, str]:
     """Create the stage, archive, routes and log tables if they are missing."""
     names = table_names(spec)
-    lake.ensure(names["stage"], stage_schema(spec), ("load_run",))
-    lake.ensure(names["archive"], stage_schema(spec), ("load_run",))
+    lake.ensure(names["stage"], stage_schema(spec), ("load_run",), cluster_by=spec.keys)
+    lake.ensure(names["archive"], stage_schema(spec), ("load_run",), cluster_by=("md5_hash",))
     lake.ensure(names["routes"], routes_schema(spec), ("load_run",))
     lake.ensure(names["log"], LOG_SCHEMA)
     return names
@@ -209,8 +222,7 @@ def load_with_archive(
     loads = logged_loads(lake, spec)
     pending = [r for r in runs if r not in loads.positions]
     if pending:
-        _load_runs(lake, spec, landed.where(F.col("load_run").isin(pending)), dict.fromkeys(pending), load_ts)
-        loads = logged_loads(lake, spec)
+        loads = _load_runs(lake, spec, landed.where(F.col("load_run").isin(pending)), dict.fromkeys(pending), loads, load_ts)
     again = [r for r in runs if r not in pending]
     further = F.col("load_run") < 0
     if run is None:
@@ -221,14 +233,15 @@ def load_with_archive(
         late = landed.where(F.col("load_run").isin(again)).join(known, ["load_batch", "arrival_no"], "left_anti")
         if not late.isEmpty():
             number = min(0, *loads.positions) - 1
-            _load_runs(lake, spec, late.withColumn("load_run", F.lit(number)), {number: None}, load_ts)
-            loads = logged_loads(lake, spec)
+            loads = _load_runs(lake, spec, late.withColumn("load_run", F.lit(number)), {number: None}, loads, load_ts)
     return lake.table(names["routes"]).where(loads.rows() & (F.col("load_run").isin(runs) | further))
 
 
-def _load_runs(lake: Lake, spec: DatasetSpec, batch: DataFrame, runs: dict[int, int | None], load_ts: dt.datetime) -> None:
+def _load_runs(
+    lake: Lake, spec: DatasetSpec, batch: DataFrame, runs: dict[int, int | None], loads: Loads, load_ts: dt.datetime
+) -> Loads:
     prepared = prepare_rows(batch, spec).withColumn("dv_load_timestamp", ntz_literal(load_ts))
-    _write_loads(lake, spec, prepared, runs, load_ts)
+    return _write_loads(lake, spec, prepared, runs, loads, load_ts)
 
 
 def replace_run(lake: Lake, spec: DatasetSpec, raw: DataFrame, run: int, load_ts: dt.datetime | None = None) -> None:
@@ -257,12 +270,17 @@ def replace_run(lake: Lake, spec: DatasetSpec, raw: DataFrame, run: int, load_ts
     renumbered = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
     later = lake.table(names["routes"]).where(F.col("load_run").isin(old[1:]) & (F.col("load_batch") != run)).drop("route")
     batch = prepared.unionByName(later.withColumn("load_run", renumbered[F.col("load_run")]))
-    _write_loads(lake, spec, batch, {new: x for x, new in numbers.items()}, load_ts)
+    _write_loads(lake, spec, batch, {new: x for x, new in numbers.items()}, loads, load_ts)
+
 
+def _write_loads(
+    lake: Lake, spec: DatasetSpec, prepared: DataFrame, runs: dict[int, int | None], loads: Loads, load_ts: dt.datetime
+) -> Loads:
+    """Route prepared rows as loads ``runs``, each new or in the place of an older one, and write and log them.
 
-def _write_loads(lake: Lake, spec: DatasetSpec, prepared: DataFrame, runs: dict[int, int | None], load_ts: dt.datetime) -> None:
-    """Route prepared rows as loads ``runs``, each new or in the place of an older one, and write and log them."""
-    names, loads = table_names(spec), logged_loads(lake, spec)
+    Takes the loads logged so far and returns them with the new ones.
+    """
+    names = table_names(spec)
     replaced = [x for x in runs.values() if x is not None]
     earlier = loads.rows() & ~F.col("load_run").isin([*runs, *replaced])
     staged_keys = lake.table(names["stage"]).where(earlier).select(*spec.keys)
@@ -274,13 +292,22 @@ def _write_loads(lake: Lake, spec: DatasetSpec, prepared: DataFrame, runs: dict[
     # rows are scanned and parsed once per load.
     routes = lake.table(names["routes"]).where(F.col("load_run").isin(list(runs)))
     counts = {(r["load_run"], r["route"]): r["count"] for r in routes.groupBy("load_run", "route").count().collect()}
-    for route in ("stage", "archive"):
-        lake.overwrite_runs(routes.where(F.col("route") == route), names[route])
-        lake.empty_runs(names[route], [r for r in runs if (r, route) not in counts])
+
+    def fill(route: str, dealt_by: tuple[str, ...]) -> None:
+        # Dealt like the table's buckets, so each task writes one file a load.
+        rows = routes.where(F.col("route") == route).repartition(lake.buckets, *dealt_by)
+        if any((run, route) in counts for run in runs):
+            lake.overwrite_runs(rows, names[route])
+        lake.empty_runs(names[route], [run for run in runs if (run, route) not in counts])
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(fill, ("stage", "archive"), (spec.keys, ("md5_hash",))))
 
     last = max(loads.positions.values(), default=0)
     log = []
     for number, (run, old) in enumerate(runs.items(), 1):
         by_route = [counts.get((run, route), 0) for route in ROUTES]
         log.append((run, sum(by_route), *by_route, load_ts, last + number if old is None else loads.positions[old], old))
-    lake.append(lake.spark.createDataFrame(log, LOG_SCHEMA).coalesce(1), names["log"])  # one file: all or nothing
+    lake.append_values(log, names["log"])
+    positions = {row[0]: row[6] for row in log}
+    return Loads(loads.positions | positions, loads.replaced | frozenset(replaced))

@@ -221,7 +221,7 @@ def refresh_warehouse(lake: Lake, loads: LoadsByDimension) -> None:
     refresh counts once it is logged: a job that was stopped starts it again.
     """
     last, before = last_refresh(lake)
-    spark, number = lake.spark, last + 1
+    number = last + 1
 
     def extend(name: str) -> tuple[str, DataFrame, DataFrame]:
         spec, table = DIMENSIONS[name][0], f"{name}_rows"
@@ -261,7 +261,7 @@ def refresh_warehouse(lake: Lake, loads: LoadsByDimension) -> None:
     lake.empty_runs(FACT_VERSIONS, [number])
     lake.overwrite_runs(versions, FACT_VERSIONS)
     log = [(number, name, run) for name, runs in loads.items() for run in runs] or [(number, None, None)]
-    lake.append(spark.createDataFrame(log, REFRESH_SCHEMA).coalesce(1), REFRESHES)  # one file: all or nothing
+    lake.append_values(log, REFRESHES)
 
 
 def current_fact(lake: Lake, since: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +48,16 @@ def _ddl(schema: T.StructType) -> str:
 
 
 class Lake:
-    """A set of tables in one catalog database rooted at one folder."""
+    """A set of tables in one catalog database rooted at one folder.
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    ``buckets`` is the number of parts into which tables that later loads join by
+    key are dealt by that key.  It holds for the life of the lake, so choose it by
+    the size that its largest stage will reach, and pass it each time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str, buckets: int = 8):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
@@ -74,9 +80,12 @@ class Lake:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def ensure(
-        self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = ()
+        self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = (), cluster_by: tuple[str, ...] = ()
     ) -> None:
-        """Create the table if it is missing (or re-attach to its files)."""
+        """Create the table if it is missing (or re-attach to its files).
+
+        A table with ``cluster_by`` joins on these columns without being shuffled.
+        """
         parts = ""
         if partition_by:
             # Overwrites of a partitioned table replace only the partitions
@@ -85,6 +94,8 @@ class Lake:
                 f" OPTIONS ('partitionOverwriteMode' 'dynamic')"
                 f" PARTITIONED BY ({', '.join(partition_by)})"
             )
+        if cluster_by:
+            parts += f" CLUSTERED BY ({', '.join(cluster_by)}) INTO {self.buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet"
             f"{parts} LOCATION '{self.location(table)}'"
@@ -115,6 +126,12 @@ class Lake:
         df.select(*self.columns(table)).write.insertInto(self.name(table))
         self._refresh(table)
 
+    def append_values(self, rows: Sequence[tuple], table: str) -> None:
+        """Append a few rows of plain values in one file, so that all of them count or none."""
+        fields = self.table(table).schema.fields
+        values = F.array(*[F.struct(*[F.lit(x).cast(f.dataType).alias(f.name) for x, f in zip(row, fields)]) for row in rows])
+        self.append(self.spark.range(0, 1, 1, 1).select(F.inline(values)), table)
+
     def overwrite_runs(self, df: DataFrame, table: str) -> None:
         """Replace the partitions present in ``df`` and leave the others.
 
@@ -123,8 +140,10 @@ class Lake:
         df.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
         self._refresh(table)
 
-    def empty_runs(self, table: str, runs: Iterable[int]) -> None:
+    def empty_runs(self, table: str, runs: Collection[int]) -> None:
         """Take the rows of ``runs`` out of a table that is partitioned by run."""
+        if not runs:
+            return
         *rest, run = self.table(table).schema.fields
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rest)
         held = self.table(table).select(run.name).where(F.col(run.name).isin(list(runs))).distinct().collect()

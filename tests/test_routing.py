@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import endpoint as ep
 from emporia.operators.dedup import first_per_key
-from emporia.operators.routing import load_with_archive, table_names
+from emporia.operators.routing import load_with_archive, route_rows, table_names
 from emporia.operators.sessions import number_rows
 from emporia.sources.lake import Lake
 from emporia.specs import SELLERS
@@ -155,3 +155,34 @@ def test_blank_keys_are_one_key(spark):
     rows = [(" ", "1", None, None, 1, 1), ("", "2", None, None, 2, 2)]
     got = load_with_archive(Lake.fresh(spark, "blank_keys"), SELLERS, spark.createDataFrame(rows, SELLERS.raw_schema()))
     assert [(r.seller_id, r.route) for r in got.orderBy("arrival_no").collect()] == [("", "stage"), ("", "archive")]
+
+
+def test_loads_leave_the_stage_where_it_is(spark):
+    """A later load joins the staged keys and archived fingerprints without shuffling them."""
+    lake = Lake.fresh(spark, "dealt_by_key")
+    load_with_archive(lake, SELLERS, sellers(spark, {1: ["a:x", "b:y", "a:z"]}))
+    names = table_names(SELLERS)
+    stage, archive = (lake.table(names[t]) for t in ("stage", "archive"))
+    prepared = lake.table(names["routes"]).drop("route")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = route_rows(prepared, stage, archive, SELLERS.keys)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+
+    def above(at):
+        """Names of the operators over a scan, up to the join that it feeds."""
+        depth = len(lines[at]) - len(lines[at].lstrip(" :+-"))
+        for line in reversed(lines[:at]):
+            here = len(line) - len(line.lstrip(" :+-"))
+            if here < depth:
+                depth = here
+                yield line.lstrip(" :+-").split()[0]
+                if "Join" in line:
+                    return
+
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "Bucketed: true" in line]
+    assert {next(t for t in ("stage", "archive") if f"sellers_{'duplicate_' * (t == 'archive')}{t}" in lines[i]) for i in scans} == {"stage", "archive"}
+    assert all("Exchange" not in list(above(i)) for i in scans)
