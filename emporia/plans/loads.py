@@ -261,7 +261,7 @@ def audit_schema_upgrade(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-UPSERT_LOG = T.StructType([T.StructField("snapshot", T.IntegerType())])
+UPSERT_LOG = T.StructType([T.StructField("snapshot", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
 
 
 def _upsert_schema(spec: DatasetSpec) -> T.StructType:
@@ -271,21 +271,24 @@ def _upsert_schema(spec: DatasetSpec) -> T.StructType:
         T.StructField("hash_batch", T.IntegerType()),  # run and arrival that gave the fingerprint
         T.StructField("hash_arrival_no", T.LongType()),
         T.StructField("dv_load_timestamp", T.TimestampNTZType()),
+        T.StructField("bucket", T.IntegerType()),
         T.StructField("snapshot", T.IntegerType()),
     ]
     return T.StructType(spec.typed_schema().fields + landing)
 
 
-def _last_snapshot(lake: Lake, spec: DatasetSpec) -> int:
-    lake.ensure(f"{spec.name}_snapshots", _upsert_schema(spec), ("snapshot",))
+def bucket_snapshots(lake: Lake, spec: DatasetSpec) -> dict[int, int]:
+    """For each bucket of keys, the snapshot that holds its rows."""
+    lake.ensure(f"{spec.name}_snapshots", _upsert_schema(spec), ("bucket", "snapshot"))
     lake.ensure(f"{spec.name}_snapshot_log", UPSERT_LOG)
-    return lake.table(f"{spec.name}_snapshot_log").agg(F.max("snapshot").alias("n")).first()["n"] or 0
+    return dict(lake.table(f"{spec.name}_snapshot_log").groupBy("bucket").agg(F.max("snapshot")).collect())
 
 
 def upserted_stage(lake: Lake, spec: DatasetSpec) -> DataFrame:
-    """The stage that :func:`upsert_stage` keeps: its last complete snapshot."""
-    last = _last_snapshot(lake, spec)
-    return lake.table(f"{spec.name}_snapshots").where(F.col("snapshot") == last).drop("snapshot")
+    """The stage that :func:`upsert_stage` keeps: the last logged snapshot of every bucket."""
+    snapshots = bucket_snapshots(lake, spec)
+    last = F.create_map(*[F.lit(x) for pair in snapshots.items() for x in pair]).cast("map<int,int>")
+    return lake.table(f"{spec.name}_snapshots").where(last[F.col("bucket")] == F.col("snapshot")).drop("bucket", "snapshot")
 
 
 def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFrame:
@@ -293,14 +296,24 @@ def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFram
 
     A new key is inserted with its first arrival's values; a known key keeps
     its values.  Both take fingerprint and load time from the key's latest
-    arrival in the delivery.  The result is a new snapshot, which counts once
-    it is logged, so readers see the stage before or after and never between.
+    arrival in the delivery.
+
+    Keys are dealt to the lake's buckets by their hash.  Only buckets that hold a
+    delivered key are read and written again, beside their old rows.  One log
+    entry then names the new rows of all of them, so readers see the stage
+    before or after and never between.
     """
-    last = _last_snapshot(lake, spec)
+    snapshots = bucket_snapshots(lake, spec)
+    number = max(snapshots.values(), default=0) + 1
     keys = list(spec.keys)
     rest = [c for c in spec.business_columns if c not in keys] + ["arrival_no"]
     marks = ["md5_hash", "hash_batch", "hash_arrival_no", "dv_load_timestamp"]
     order = F.struct("load_batch", "arrival_no")
+    keyed = delivery.select(*[key_column(k, spec.types[k]) for k in keys])
+    bucket = F.pmod(F.hash(*keys), F.lit(lake.buckets)).alias("bucket")
+    touched = [r[0] for r in keyed.select(bucket).distinct().collect()]
+    if not touched:
+        return upserted_stage(lake, spec)
     rows = delivery.select(
         *[key_column(c, t) if c in keys else typed_column(c, t) for c, t in spec.columns],
         md5_normalized(spec.fingerprint_fields).alias("md5_hash"),
@@ -313,7 +326,8 @@ def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFram
     new = rows.groupBy(*keys).agg(
         F.min_by(F.struct(*rest), order).alias("_values"), F.max_by(F.struct(*marks), order).alias("_marks")
     )
-    old = upserted_stage(lake, spec).select(
+    held = [(F.col("bucket") == b) & (F.col("snapshot") == snapshots[b]) for b in touched if b in snapshots]
+    old = lake.table(f"{spec.name}_snapshots").where(reduce(lambda a, b: a | b, held, F.lit(False))).select(
         *[F.col(k).alias(f"_{k}") for k in keys],
         F.struct(*rest).alias("_old_values"),
         F.struct(*marks).alias("_old_marks"),
@@ -323,8 +337,9 @@ def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFram
         F.coalesce("_old_values", "_values").alias("_values"),
         F.coalesce("_marks", "_old_marks").alias("_marks"),
     )
-    lake.overwrite_runs(joined.select(*keys, "_values.*", "_marks.*", F.lit(last + 1).alias("snapshot")), f"{spec.name}_snapshots")
-    lake.append(lake.spark.createDataFrame([(last + 1,)], UPSERT_LOG), f"{spec.name}_snapshot_log")
+    written = joined.select(*keys, "_values.*", "_marks.*", bucket, F.lit(number).alias("snapshot"))
+    lake.overwrite_runs(written.repartition("bucket"), f"{spec.name}_snapshots")
+    lake.append_values([(number, b) for b in touched], f"{spec.name}_snapshot_log")
     return upserted_stage(lake, spec)
 
 

@@ -57,10 +57,10 @@ def read_csv_extract(
     around them.  Quoted fields may hold doubled quotes and line breaks, so a
     file is one task and many files spread over the cluster.  An empty field
     reads as ``empty``; a header-only file yields no rows.  ``max_columns``
-    is the most columns that a file may have.
+    is the most columns that a file may have; a wider one fails the read.
     """
     names = spec.raw_schema().fieldNames()
-    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max_columns)])
+    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max_columns + 1)])
     rows = (
         spark.read.schema(cells)
         .option("multiLine", True)
@@ -80,7 +80,9 @@ def read_csv_extract(
                 part = batch.slice(start, end - start)
                 if files[start] != file:  # a task reads its files whole and in order: this row is a header
                     file = files[start]
-                    header = [part.column(i)[0].as_py() or "" for i in range(max_columns)]
+                    header = [part.column(i)[0].as_py() or "" for i in range(max_columns + 1)]
+                    if header.pop():
+                        raise ValueError(f"{file} has more than {max_columns} columns: pass a higher max_columns")
                     places = {h.strip().lstrip("\ufeff").strip().strip('"').strip(): i for i, h in enumerate(header)}
                     part = part.slice(1)
                 columns = []

@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporia.sources.files import read_csv_extract, read_json_extract, read_json_runs
@@ -85,3 +86,14 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text('"arrival_no","seller_zip_code","more","load_batch","seller_state","seller_id"\n2,123,x,1,SP,s2\n')
     rows = read_csv_extract(spark, str(tmp_path), SELLERS, empty="").orderBy("arrival_no").collect()
     assert [tuple(r) for r in rows] == [("s1", "", 'a, "b"\nc', None, 1, 1), ("s2", "123", None, "SP", 1, 2)]
+
+
+def test_csv_with_too_many_columns_is_an_error(spark, tmp_path):
+    """A wide file loses no column silently: it loads with a higher limit or not at all."""
+    names = [f"c{i}" for i in range(100)] + SELLERS.raw_schema().fieldNames()
+    path = str(tmp_path / "wide.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(names) + "\n" + ",".join(["0"] * 100 + ["s1", "1", "x", "SP", "1", "7"]) + "\n")
+    with pytest.raises(Exception, match="more than 100 columns"):
+        read_csv_extract(spark, path, SELLERS).collect()
+    assert [tuple(r) for r in read_csv_extract(spark, path, SELLERS, max_columns=106).collect()] == [("s1", "1", "x", "SP", 1, 7)]

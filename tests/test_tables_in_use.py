@@ -1,9 +1,10 @@
 """Jobs that go on from tables which earlier calls left behind."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporia.operators.sessions import stage_sessions
-from emporia.plans.loads import upsert_stage
+from emporia.plans.loads import upsert_stage, upserted_stage
 from emporia.plans.sessions import DIMENSION_TABLE, dimension_rows, extend_dimension
 from emporia.sources.lake import Lake
 from emporia.specs import SELLERS, SESSIONS
@@ -46,3 +47,30 @@ def test_upsert_keeps_values_and_refreshes_the_fingerprint(spark):
             "b": ("p", 5, 6),
         }
         assert rows["a"].md5_hash != old["a"]
+
+
+def test_upsert_rewrites_only_the_buckets_it_touches(spark, monkeypatch):
+    def delivery(run, *keys):
+        return spark.createDataFrame([(k, None, f"c{run}", None, run, run * 1000 + n) for n, k in enumerate(keys)], SELLERS.raw_schema())
+
+    def files():
+        return {f: b for f, b in lake.table("sellers_snapshots").select(F.input_file_name(), "bucket").distinct().collect()}
+
+    lake = Lake(spark, Lake.fresh(spark, "buckets").root, "upsert_buckets", buckets=50)
+    first = upsert_stage(lake, SELLERS, delivery(1, *(f"s{i}" for i in range(300))))
+    assert first.count() == 300
+    before, held = files(), {r.seller_id: r.hash_batch for r in first.collect()}
+
+    append = Lake.append
+    monkeypatch.setattr(Lake, "append", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped before the log")))
+    with pytest.raises(RuntimeError):
+        upsert_stage(lake, SELLERS, delivery(2, "s5", "x"))
+    assert {r.seller_id: r.hash_batch for r in upserted_stage(lake, SELLERS).collect()} == held
+    monkeypatch.setattr(Lake, "append", append)
+
+    got = {r.seller_id: (r.seller_city, r.hash_batch) for r in upsert_stage(lake, SELLERS, delivery(3, "s7", "y", "s8")).collect()}
+    assert got == {k: ("c1", 1) for k in held} | {"s7": ("c1", 3), "s8": ("c1", 3), "y": ("c3", 3)}
+    after = files()
+    assert before.items() <= after.items()
+    assert len({b for f, b in after.items() if f not in before}) <= 5
+    assert upsert_stage(lake, SELLERS, delivery(4)).count() == 301
