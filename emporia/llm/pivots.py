@@ -44,7 +44,7 @@ def apart(points: np.ndarray, most_cosine: float = 0.8) -> np.ndarray:
     return points[kept]
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, nearest: int = 6, shared: int = 2, most_pivots: int = 2_048) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95, nearest: int = 6, shared: int = 1, most_pivots: int = 2_048) -> DataFrame:
     """Links and group of every vector whose cosine with others is at least ``least_cosine``.
 
     Takes ``vec_id`` and ``embedding``.  A vector is described by its
