@@ -36,11 +36,17 @@ OUTSIDE_WORDS = frozenset(
     "footer cookie cookies notice consent newsletter subscribe popup modal share sharing social related recommended comment comments "
     "commentlist respond replies reply disqus login signup search pagination pager complementary contentinfo alert".split()
 )
+#: Words that say no more about an element than which part of something it is.
+PARTS = frozenset("area bar block body bottom box btn button buttons container content form icons inner item items left link links list main more outer panel post posts right row section site text title top widget wrap wrapper".split())
+#: Elements whose text is quoted or set apart by the author, whatever their class says.
+QUOTED = frozenset("blockquote pre figure".split())
+#: Elements whose text may be the same on all pages and still belong to each article, as "Ingredients" does.
+ENTRIES = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption".split())
 WHOLE = frozenset(["html", "body"])
 ARTICLE, ARTICLE_WORDS = frozenset(["article", "main"]), frozenset(["articlebody", "main"])
 #: Elements whose text is never returned.
 MENUS = re.compile(r"(?:^|/)(?:nav|footer|head|menu)(?:[./]|$)")
-#: On fewer pages, equal texts are no sign of a template.
+#: On fewer pages, equal paragraphs are no sign of a template.
 LEAST_PAGES = 10
 #: From this share of the text on, an element is a wrapper and not a part beside the article.
 NEARLY_ALL = 0.9
@@ -57,17 +63,27 @@ class Block(NamedTuple):
 def _element(tag: str, attributes: str) -> str:
     """An element's name for its path: its tag and the words of its class, id and role, numbers left out.
 
-    Those of the whole page tell about its layout and not what it holds, so they go by their tag alone.
+    A name that joins a word for things beside the article to one of its own, as
+    ``social-history`` does, stays one word.  Those of the whole page tell about
+    its layout and not what it holds, so they go by their tag alone.
     """
-    if tag in WHOLE:
+    if tag in WHOLE or not attributes:
         return tag
-    words = sorted({w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}) if attributes else []
-    return ".".join([tag, *words])
+    names: set[str] = set()
+    for name in " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        own = [w for w in words if w not in PARTS and w not in OUTSIDE_WORDS]
+        names.update(["-".join(words)] if own and not OUTSIDE_WORDS.isdisjoint(words) else words)
+    return ".".join([tag, *sorted(names)])
 
 
 def _outside(element: str, within_article: bool) -> bool:
+    """Whether an element lies beside the article by its name; within one, a word among others is no sign of that."""
     tag, *words = element.split(".")
-    return tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(words) or not within_article and (tag == "header" or "header" in words)
+    if within_article:
+        return tag in OUTSIDE or tag not in QUOTED and not OUTSIDE_WORDS.isdisjoint(words)
+    words = [w for name in words for w in name.split("-")]
+    return tag in OUTSIDE or not OUTSIDE_WORDS.isdisjoint(words) or tag == "header" or "header" in words
 
 
 def blocks(page: str) -> tuple[list[Block], dict[str, int]]:
@@ -189,6 +205,10 @@ def _text_token(block: Block) -> str:
     return "#" + b64encode(xxhash.xxh3_64_digest(f"{block.path}\n{block.text}")).decode()[:11]
 
 
+def _entry(path: str) -> bool:
+    return any(x.partition(".")[0] in ENTRIES for x in path.rsplit("/", 2)[-2:])
+
+
 def fixed_texts(uses: Iterable[Use], texts: Iterable[Use]) -> list[str]:
     """Tokens of the texts that belong to the template: they occur as often as elements of it, on the same pages."""
     vectors = {(u.vector, u.pages) for u in _template(uses).values()}
@@ -214,7 +234,7 @@ def uses_of(page: str, page_key: int, with_texts: bool = False) -> list[Use]:
     vectors = {n: xxhash.xxh3_64_intdigest(f"{page_key} {n}") >> 24 for n in {1, *opened.values()}}
     uses = [Use(p, vectors[n], 1, chars[p], linked[p]) for p, n in opened.items()]
     if with_texts:
-        tokens = Counter(_text_token(b) for b in found if not MENUS.search(b.path))
+        tokens = Counter(_text_token(b) for b in found if not MENUS.search(b.path) and not _entry(b.path))
         uses += [Use(t, vectors.get(n) or xxhash.xxh3_64_intdigest(f"{page_key} {n}") >> 24, 1, 0, 0) for t, n in tokens.items()]
     return uses
 
@@ -223,7 +243,7 @@ def main_text(page: str, main: list[str], fixed: Collection[str] = ()) -> str:
     """The blocks inside the host's main slots, or, if this page has none of them, inside its own.
 
     Texts of the template (``fixed``) are left out, unless they are nearly all
-    there is: then the host repeats an article, and the page keeps it.
+    there is beside headings and lists: then the host repeats an article, and the page keeps it.
     """
 
     def inside(path: str, slot: str) -> bool:
@@ -244,7 +264,8 @@ def main_text(page: str, main: list[str], fixed: Collection[str] = ()) -> str:
         if slot is not None and not any(_outside(x, True) for x in block.path[len(slot) :].split("/") if x):
             kept.append(block)
     varying = [b for b in kept if _text_token(b) not in fixed] if fixed else kept
-    if sum(len(b.text) for b in varying) < (1 - NEARLY_ALL) * sum(len(b.text) for b in kept):
+    size, left = (sum(len(b.text) for b in found if not _entry(b.path)) for found in (kept, varying))
+    if left < (1 - NEARLY_ALL) * size:
         varying = kept
     return "\n".join(b.text for b in varying)
 
@@ -259,7 +280,8 @@ def main_texts(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
     less than ``least_share`` of a host's pages are no template.  Texts are
     counted in the same way: those with the occurrence vector of the template,
     such as a notice on every page, belong to it and are left out.  That takes
-    ten pages with the text.
+    ten pages with the text.  Headings and entries of lists and tables are
+    never left out for being the same: articles of one kind share them.
 
     White space in a block becomes one space and character references are
     decoded; blocks are joined by a line break.  The text is empty if a page

@@ -124,3 +124,20 @@ def test_archives_round_trip(spark, pages):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(empty, folder + "-none")).collect() == []
     assert main_texts(empty).collect() == []
+
+
+RECIPE = (
+    "<html><body><nav><a href=/>Home</a></nav><article><h1>Cake {n}</h1><p>Why cake {n} is good.</p><h2>Ingredients</h2><ul><li>Salt</li><li>{n} eggs</li></ul>"
+    '<div class="social-history"><p>First baked in {n}.</p></div><blockquote class="comment"><p>Cook {n} liked it.</p></blockquote><h2>Method</h2><p>Bake for {n} minutes.</p>'
+    '<p>Get our letter every week.</p><div class="comment-list"><p>Reader {n}</p></div></article><footer>The host</footer></body></html>'
+)
+
+
+@pytest.mark.parametrize("n_pages", [9, 12, 1000])
+def test_what_articles_share_stays_and_notices_go(spark, n_pages):
+    rows = [(n, f"http://cakes.example/{n}", RECIPE.format(n=n)) for n in range(n_pages)]
+    for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        n = r.page_id
+        expected = f"Cake {n}|Why cake {n} is good.|Ingredients|Salt|{n} eggs|First baked in {n}.|Cook {n} liked it.|Method|Bake for {n} minutes."
+        notice = ["Get our letter every week."] if n_pages < 10 else []  # too few pages to tell it from the article
+        assert r.text.split("\n") == expected.split("|") + notice
