@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +52,15 @@ class Lake:
     """A set of tables in one catalog database rooted at one folder.
 
     ``buckets`` is the number of parts into which tables that later loads join by
-    key are dealt by that key.  It holds for the life of the lake, so choose it by
-    the size that its largest stage will reach, and pass it each time.
+    key are dealt by that key, by default one for each core of the cluster.  It is
+    stored with the first such table and holds for the life of the lake.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, database: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
+        self._wanted_buckets = buckets
+        self._buckets: int | None = None
+        self._lock = Lock()
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
@@ -70,6 +73,16 @@ class Lake:
         safe = re.sub(r"[^a-z0-9_]", "_", job.lower())
         return cls(spark, f"{base.rstrip('/')}/emporia_lake/{safe}_{tag}", f"{safe}_{tag}")
 
+    @property
+    def buckets(self) -> int:
+        with self._lock:  # loads that run at the same time share a lake
+            if self._buckets is None:
+                path = f"{self.root}/bucket_count"
+                wanted = self._wanted_buckets or self.spark.sparkContext.defaultParallelism
+                self.spark.range(0, 1, 1, 1).select(F.lit(wanted).alias("buckets")).write.mode("ignore").parquet(path)
+                self._buckets = self.spark.read.schema("buckets int").parquet(path).first()["buckets"]
+            return self._buckets
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 

@@ -74,3 +74,9 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, monkeypatch):
     assert before.items() <= after.items()
     assert len({b for f, b in after.items() if f not in before}) <= 5
     assert upsert_stage(lake, SELLERS, delivery(4)).count() == 301
+
+
+def test_a_lake_keeps_its_number_of_buckets(spark):
+    root = Lake.fresh(spark, "bucket_count").root
+    assert Lake(spark, root, "bucket_count_a", buckets=12).buckets == 12
+    assert Lake(spark, root, "bucket_count_b").buckets == Lake(spark, root, "bucket_count_c", buckets=5).buckets == 12
