@@ -13,13 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporia.functions.cleaning import WHITE_SPACE
+from emporia.sources.lake import settled
 from emporia.specs import DatasetSpec
 
 RUN = "run"
+SPLITS = pa.schema([("file", pa.string()), ("start", pa.int64()), ("quotes", pa.int64()), ("header", pa.string())])
+RECORDS = ["file", "start", "record", "continues", "open", "first"]
 
 
 def _with_run(schema: T.StructType) -> T.StructType:
@@ -46,55 +51,152 @@ def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> Data
     return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
+def steady_session(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A session whose scans cut the same files at the same places however large the cluster is."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", 64)
+    return session
+
+
+def parts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array]]:
+    """Runs of lines of one file split, as ``((file, start), lines)`` in the order of the file."""
+    for batch in batches:
+        files, starts = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("file", "start"))
+        cuts = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(files)]):
+            if b > a:
+                yield (files[a], int(starts[a])), batch.column("value").slice(a, b - a)
+
+
+def quotes_and_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of quotes in each split, and the first record of each file."""
+    quotes: dict[tuple[str, int], int] = {}
+    headers: dict[tuple[str, int], str] = {}
+    for split, lines in parts_by_split(batches):
+        if split[1] == 0 and headers.get(split, '"').count('"') % 2:
+            for line in lines.to_pylist():
+                headers[split] = f"{headers[split]}\n{line}" if split in headers else line
+                if headers[split].count('"') % 2 == 0:
+                    break
+        quotes[split] = quotes.get(split, 0) + (pc.sum(pc.count_substring(lines, '"')).as_py() or 0)
+    rows = [{"file": f, "start": s, "quotes": n, "header": headers.get((f, s))} for (f, s), n in quotes.items()]
+    yield pa.RecordBatch.from_pylist(rows, SPLITS)
+
+
+def whole_records(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
+    """Join lines to records: a line break between an odd number of quotes and the next belongs to a field.
+
+    ``inside`` names the splits that start within a quoted field.  The part of a
+    record at the edge of a split is marked: it ``continues`` an earlier one, or is
+    ``open`` and goes on in a later one.
+    """
+    now, held, continues, first = None, pa.array([], pa.string()), False, False
+
+    def records(lines: pa.Array, starts: np.ndarray, is_open: bool) -> pa.RecordBatch:
+        offsets = pa.array([*starts, len(lines)], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
+        flags = np.zeros((3, len(starts)), dtype=bool)
+        flags[0, 0], flags[1, -1], flags[2, 0] = continues, is_open, first
+        file, start = pa.repeat(now[0], len(starts)), pa.repeat(pa.scalar(now[1], pa.int64()), len(starts))
+        return pa.RecordBatch.from_arrays([file, start, joined, *map(pa.array, flags)], RECORDS)
+
+    for split, lines in parts_by_split(batches):
+        if split != now:
+            if len(held):
+                yield records(held, np.array([0]), odd)
+            now, held, continues, first = split, lines.slice(0, 0), split in inside, split[1] == 0
+        lines = pa.concat_arrays([held, lines])
+        # Quotes before each line, counted from where a record begins.
+        quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy(zero_copy_only=False)) + continues
+        starts = np.append(0, np.flatnonzero(quotes[:-1] % 2 == 0) + 1)
+        odd = bool(quotes[-1] % 2)
+        if len(starts) > 1:  # the last record may go on in the next batch
+            yield records(lines.slice(0, starts[-1]), starts[:-1], False)
+            continues = first = False
+        held = lines.slice(starts[-1])
+    if len(held):
+        yield records(held, np.array([0]), odd)
+
+
+def csv_records(spark: SparkSession, path: str, split_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The records of CSV files below their header (``file``, ``record``), and the headers (``file``, ``header``).
+
+    Large files are read in splits by several tasks.  A first pass counts quotes:
+    their number before a split tells whether it starts within a quoted field.
+    Only records that lie across splits are shuffled.
+    """
+    lines = (
+        steady_session(spark, split_bytes)
+        .read.option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .text(path)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    )
+    splits = settled(lines.mapInArrow(quotes_and_header, "file string, start long, quotes long, header string"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    within = splits.withColumn("before", F.sum("quotes").over(earlier)).where("before % 2 = 1").select("file", "start")
+    inside = {(file, start) for file, start in within.collect()}  # fewer than the splits that Spark's driver lists
+    found = lines.mapInArrow(
+        lambda batches: whole_records(batches, inside),
+        "file string, start long, record string, continues boolean, open boolean, first boolean",
+    )
+    records = found.where("not first and not continues and not open").select("file", "record")
+    if inside:
+        edges = found.where("continues or open")
+        in_file = Window.partitionBy("file").orderBy("start", F.desc("continues"))
+        edges = edges.withColumn("number", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(in_file))
+        parts = F.array_sort(F.collect_list(F.struct("start", (~F.col("continues")).alias("begins"), "record")))
+        mended = edges.groupBy("file", "number").agg(F.array_join(parts["record"], "\n").alias("record"), F.max("first").alias("first"))
+        records = records.union(mended.where("not first").select("file", "record"))
+    return records, splits.where("start = 0").select("file", "header")
+
+
 def read_csv_extract(
-    spark: SparkSession, path: str, spec: DatasetSpec, empty: str | None = None, max_columns: int = 100
+    spark: SparkSession,
+    path: str,
+    spec: DatasetSpec,
+    empty: str | None = None,
+    max_columns: int = 100,
+    split_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Landed header CSV files (one, or all under a folder) in the declared shape.
 
     Every file is read by its own header, so files may order their columns
     differently, lack some (they read as NULL) or bring further ones (ignored).
     Header names are stripped, also of a byte-order mark and of quotes left
-    around them.  Quoted fields may hold doubled quotes and line breaks, so a
-    file is one task and many files spread over the cluster.  An empty field
+    around them.  Quoted fields may hold doubled quotes and line breaks; a file
+    larger than ``split_bytes`` is still read by several tasks.  Records end with
+    a line feed, with or without a carriage return before it.  An empty field
     reads as ``empty``; a header-only file yields no rows.  ``max_columns``
     is the most columns that a file may have; a wider one fails the read.
     """
-    names = spec.raw_schema().fieldNames()
-    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max_columns + 1)])
-    rows = (
-        spark.read.schema(cells)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", True)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
+    records, headers = csv_records(spark, path, split_bytes)
+    shape = ", ".join(f"_{i} string" for i in range(max_columns + 1))
+
+    def cells(record: str) -> Column:
+        parsed = F.from_csv(F.regexp_replace(record, "\r$", ""), shape, {"multiLine": "true", "escape": '"'})
+        return F.array(*[parsed[f"_{i}"] for i in range(max_columns + 1)])
+
+    fields = spec.raw_schema().fields
+    too_wide = F.concat("file", F.lit(f" has more than {max_columns} columns: pass a higher max_columns"))
+    names = F.when(F.col("names")[max_columns].isNotNull(), F.raise_error(too_wide).cast("array<string>")).otherwise(
+        F.transform("names", lambda x: F.btrim(F.btrim(F.btrim(F.coalesce(x, F.lit("")), F.lit("\ufeff" + WHITE_SPACE)), F.lit('"')), F.lit(WHITE_SPACE)))
     )
+    places = headers.select("file", cells("header").alias("names")).select("file", names.alias("names"))
+    places = places.select("file", *[F.array_position("names", f.name).cast("int").alias(f"at_{f.name}") for f in fields])
+    rows = records.where(~F.col("record").isin("", "\r")).select("file", cells("record").alias("cells")).join(places, "file")
+
+    def value(name: str) -> Column:
+        place = F.col(f"at_{name}")
+        return F.when(place > 0, F.coalesce(F.get("cells", place - 1), F.lit(empty)))
 
-    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, places = None, {}
-        for batch in batches:
-            files = batch.column("_file").to_numpy(zero_copy_only=False)
-            starts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1), len(files)] if len(files) else []
-            for start, end in zip(starts, starts[1:]):
-                part = batch.slice(start, end - start)
-                if files[start] != file:  # a task reads its files whole and in order: this row is a header
-                    file = files[start]
-                    header = [part.column(i)[0].as_py() or "" for i in range(max_columns + 1)]
-                    if header.pop():
-                        raise ValueError(f"{file} has more than {max_columns} columns: pass a higher max_columns")
-                    places = {h.strip().lstrip("\ufeff").strip().strip('"').strip(): i for i, h in enumerate(header)}
-                    part = part.slice(1)
-                columns = []
-                for name in names:
-                    column = part.column(places[name]) if name in places else pa.nulls(part.num_rows, pa.string())
-                    columns.append(column.fill_null(empty) if name in places and empty is not None else column)
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    texts = rows.mapInArrow(by_header, T.StructType([T.StructField(n, T.StringType()) for n in names]))
-    return texts.select(
+    return rows.select(
         *[
-            F.col(f.name) if isinstance(f.dataType, T.StringType) else F.trim(f.name).try_cast(f.dataType).alias(f.name)
-            for f in spec.raw_schema().fields
+            (value(f.name) if isinstance(f.dataType, T.StringType) else F.trim(value(f.name)).try_cast(f.dataType)).alias(f.name)
+            for f in fields
         ]
     )
