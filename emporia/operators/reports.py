@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from emporia.functions.cleaning import blank_to_null, strip, typed_column
+from emporia.operators.history import content_changes
 from emporia.specs import ORDERS
 
 ROUTE_ARROW = "→"
@@ -223,6 +223,43 @@ def category_revenue(dim_order_items: DataFrame, dim_products: DataFrame) -> Dat
     )
 
 
+def sales_cube(items: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales by month, product category and customer state, with every subtotal.
+
+    ``items`` carry exact amounts.  An order has one month and one state but may
+    span categories, so one of its categories is marked: counting the marks gives
+    the orders of a total over categories.  No total then has to go back to the
+    order lines, only to the much smaller table of all groups.
+    """
+    placed = orders.where(F.col("order_date").isNotNull()).select(
+        "order_id", "user_name", F.trunc(F.col("order_date").cast("date"), "month").alias("order_month")
+    )
+    placed = placed.join(users.select("user_name", "customer_state"), "user_name", "left")
+    amounts = [F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight")]
+    baskets = (
+        items.select("order_id", "product_id", F.col("price").alias("revenue"), F.col("shipping_cost").alias("freight"))
+        .join(products.select("product_id", "product_category"), "product_id", "left")
+        .join(placed, "order_id")
+        .groupBy("order_id", "order_month", "product_category", "customer_state")
+        .agg(F.count(F.lit(1)).alias("lines"), *amounts)
+    )
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_category")) == 1
+    groups = ("order_month", "product_category", "customer_state")
+    cells = (
+        baskets.withColumn("first", first.cast("int"))
+        .groupBy(*groups)
+        .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("baskets"), F.sum("first").alias("orders"), *amounts)
+    )
+    totalled = {"all_months": "order_month", "all_categories": "product_category", "all_states": "customer_state"}
+    cube = cells.cube(*groups).agg(
+        *[(F.grouping(c) == 1).alias(name) for name, c in totalled.items()],
+        F.sum("lines").alias("lines"),
+        F.when(F.grouping("product_category") == 1, F.sum("orders")).otherwise(F.sum("baskets")).alias("orders"),
+        *[a.cast("double").alias(n) for a, n in zip(amounts, ("revenue", "freight"))],
+    )
+    return cube.select(*groups, *totalled, "lines", "orders", "revenue", "freight")
+
+
 def monthly_payment_mix(dim_payments: DataFrame, dim_orders: DataFrame) -> DataFrame:
     """Payments and paid value per order month and payment type."""
     months = dim_orders.where(F.col("order_date").isNotNull()).select(
@@ -426,31 +463,9 @@ def customer_activity(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def order_versions(raw_orders: DataFrame, chunk: int = 100_000) -> DataFrame:
-    """Each order's versions: the arrivals whose content differs from the one before.
-
-    Takes landed rows.  Copies are dropped within chunks of the arrival order
-    first, so an order that lands very often without a change never gathers in
-    one task; only its versions and one row a chunk are then put in line.
-    Content is compared trimmed and in lower case.
-    """
-    content = F.md5(F.concat_ws("\u0001", *[F.coalesce(F.lower(strip(c)), F.lit("")) for c in ORDERS.business_columns]))
-    slim = raw_orders.select(
-        blank_to_null("order_id").alias("order_id"), content.alias("_content"), "load_batch", "arrival_no"
-    )
-
-    def changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        before = rows.withColumn("_before", F.lag("_content").over(window))
-        return before.where("_before is null or _before <> _content").drop("_before")
-
-    near = Window.partitionBy("order_id", "load_batch", F.floor(F.col("arrival_no") / chunk)).orderBy("arrival_no")
-    line = Window.partitionBy("order_id").orderBy("load_batch", "arrival_no")
-    versions = changes(changes(slim, near), line).select(
-        "load_batch",
-        "arrival_no",
-        F.row_number().over(line).alias("version"),
-        F.lead("arrival_no").over(line).alias("valid_to_arrival"),
-    )
+def order_versions(raw_orders: DataFrame) -> DataFrame:
+    """Each order's versions: the arrivals whose content differs from the one before."""
+    versions = content_changes(raw_orders, ORDERS).drop("order_id")
     types = ORDERS.types
     return raw_orders.join(versions, ["load_batch", "arrival_no"]).select(
         typed_column("order_id", types["order_id"]),

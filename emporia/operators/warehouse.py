@@ -35,12 +35,14 @@ def dimension(
     spec: DatasetSpec,
     drop_null_keys: bool = False,
     columns: Sequence[str] | None = None,
+    run: bool = False,
 ) -> DataFrame:
     """One typed row per key of ``spec`` from its first arrival.
 
     ``drop_null_keys`` leaves out rows whose numeric key part is NULL
     (header lines and junk numbers).  ``columns`` limits the non-key columns
-    carried, so a report reads only what it uses from the scan.
+    carried, so a report reads only what it uses from the scan.  ``run`` adds the
+    ``load_batch`` of the first arrival.
     """
     types = spec.types
     wanted = [
@@ -60,7 +62,8 @@ def dimension(
                 keyed = keyed.where(F.col(k).isNotNull())
     first = first_per_key(keyed, spec.keys)
     return first.select(
-        *[F.col(c) if c in spec.keys else typed_column(c, types[c]) for c in spec.business_columns if c in spec.keys or c in wanted]
+        *[F.col(c) if c in spec.keys else typed_column(c, types[c]) for c in spec.business_columns if c in spec.keys or c in wanted],
+        *["load_batch"] * run,
     )
 
 

@@ -16,10 +16,12 @@ from emporia.specs import (
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
+    PRODUCTS,
     SELLERS,
     SESSIONS,
     TEXT,
     TS,
+    USERS,
     DatasetSpec,
     exact_amounts,
 )
@@ -625,3 +627,41 @@ FACT_SALES_INCREMENTAL_SQL = (
     f"LEFT JOIN (SELECT order_id, max(load_batch) AS run FROM {_dim_runs('dim_feedback')} GROUP BY 1) b ON b.order_id = f.order_id"
 )
 REFERENCE_SQL["fact_sales_incremental"] = FACT_SALES_INCREMENTAL_SQL
+
+SALES_CUBE_SQL = with_dims("dim_orders", "dim_users", "dim_products") + (
+    "SELECT date_trunc('month', order_date)::DATE AS order_month, product_category, customer_state, "
+    "grouping(date_trunc('month', order_date)::DATE) = 1 AS all_months, grouping(product_category) = 1 AS all_categories, "
+    "grouping(customer_state) = 1 AS all_states, count(*) AS lines, count(DISTINCT i.order_id) AS orders, "
+    "sum(price)::DOUBLE AS revenue, sum(shipping_cost)::DOUBLE AS freight "
+    f"FROM ({_ITEM_AMOUNTS}) i JOIN dim_orders o ON o.order_id = i.order_id LEFT JOIN dim_users u ON u.user_name = o.user_name "
+    "LEFT JOIN dim_products p ON p.product_id = i.product_id WHERE order_date IS NOT NULL "
+    "GROUP BY CUBE (date_trunc('month', order_date)::DATE, product_category, customer_state)"
+)
+
+
+def _versions(spec: DatasetSpec, value: str) -> str:
+    key = spec.keys[0]
+    return (
+        f"(WITH r AS (SELECT *, {text(key)} AS _id, {md5_normalized(spec.business_columns)} AS _content FROM {spec.raw_table}), "
+        "v AS (SELECT *, lag(_content) OVER (PARTITION BY _id ORDER BY load_batch, arrival_no) AS _before FROM r) "
+        f"SELECT _id, {text(value)} AS {value}, load_batch, row_number() OVER (PARTITION BY _id ORDER BY load_batch, arrival_no)::INTEGER "
+        "AS version FROM v WHERE _before IS DISTINCT FROM _content)"
+    )
+
+
+def _known(spec: DatasetSpec, value: str, key: str) -> str:
+    """Number and value of the version in force in the line's run, as a list of at most one row."""
+    return (
+        f"(SELECT arg_max({{'version': version, 'value': {value}}}, CASE WHEN v.load_batch <= l.load_batch THEN version ELSE -version END) "
+        f"FROM {_versions(spec, value)} v WHERE v._id = l.{key})"
+    )
+
+
+FACT_SALES_POINT_IN_TIME_SQL = with_dims("dim_orders") + (
+    f", l AS (SELECT i.*, o.user_name FROM {_dim_runs('dim_order_items')} i LEFT JOIN dim_orders o ON o.order_id = i.order_id), "
+    f"k AS (SELECT l.*, {_known(USERS, 'customer_state', 'user_name')} AS u, {_known(SELLERS, 'seller_state', 'seller_id')} AS s, "
+    f"{_known(PRODUCTS, 'product_category', 'product_id')} AS p FROM l) "
+    "SELECT order_id, order_item_id, product_id, seller_id, price, user_name, u.version AS user_version, s.version AS seller_version, "
+    "p.version AS product_version, u.value AS customer_state, s.value AS seller_state, p.value AS product_category FROM k"
+)
+REFERENCE_SQL |= {"sales_cube": SALES_CUBE_SQL, "fact_sales_point_in_time": FACT_SALES_POINT_IN_TIME_SQL}

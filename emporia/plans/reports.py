@@ -103,6 +103,16 @@ def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by month, product category and customer state with every subtotal, behind a dashboard."""
+    return rp.sales_cube(
+        _with_amounts(spark, base_dir, ORDER_ITEMS, ["product_id", "price", "shipping_cost"]),
+        dim(spark, base_dir, "dim_orders", ["user_name", "order_date"]),
+        dim(spark, base_dir, "dim_users", ["customer_state"]),
+        dim(spark, base_dir, "dim_products", ["product_category"]),
+    )
+
+
 def monthly_payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and paid value per order month and payment type."""
     return rp.monthly_payment_mix(

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from emporia.operators import reports
 from emporia.operators import warehouse as wh
+from emporia.operators.history import as_known_then, record_versions
 from emporia.operators.routing import load_with_archive, loaded, logged_loads, replace_run, table_names
 from emporia.plans.loads import load_all
 from emporia.sources.lake import Lake
@@ -330,3 +331,24 @@ def redeliver_run(lake: Lake, run: int, corrected: dict[str, DataFrame]) -> Data
 def fact_sales_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales fact kept current run by run, without full rebuilds."""
     return extend_warehouse(spark, base_dir, Lake.fresh(spark, "warehouse"))
+
+
+def fact_sales_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with the customer, seller and product record known when each line landed.
+
+    Later moves and renames add versions and leave past sales as they were.  All
+    versions are written to the lake, each with the run it starts in.
+    """
+    lake = Lake.fresh(spark, "sales_history")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        histories = (USERS, SELLERS, PRODUCTS)
+        list(pool.map(lambda s: lake.replace(record_versions(read_raw(spark, base_dir, s), s), f"{s.name}_versions"), histories))
+    items = ["product_id", "seller_id", "price"]
+    lines = wh.dimension(read_raw(spark, base_dir, ORDER_ITEMS), ORDER_ITEMS, drop_null_keys=True, columns=items, run=True)
+    lines = lines.join(build_dimension(spark, base_dir, "dim_orders", ["user_name"]), "order_id", "left")
+    lines = as_known_then(lines, lake.table("users_versions"), "user_name", "customer_state", "user_version")
+    lines = as_known_then(lines, lake.table("sellers_versions"), "seller_id", "seller_state", "seller_version")
+    lines = as_known_then(lines, lake.table("products_versions"), "product_id", "product_category", "product_version")
+    versions = ("user_version", "seller_version", "product_version")
+    values = ("customer_state", "seller_state", "product_category")
+    return lines.select("order_id", "order_item_id", *items[:2], "price", "user_name", *versions, *values)

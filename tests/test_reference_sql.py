@@ -24,6 +24,8 @@ QUERIES = {
     "products_bought_together": reports.products_bought_together,
     "customer_rfm_scores": reports.customer_rfm_scores,
     "order_history": reports.order_history,
+    "sales_cube": reports.sales_cube,
+    "fact_sales_point_in_time": warehouse.fact_sales_point_in_time,
     "dim_users": warehouse.dim_users,
     "dim_sellers": warehouse.dim_sellers,
     "dim_products": warehouse.dim_products,

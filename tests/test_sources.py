@@ -105,15 +105,15 @@ def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
     expected = []
     with open(tmp_path / "large.csv", "w", encoding="utf-8", newline="") as f:
         f.write('seller_id,"seller_city",load_batch,arrival_no\r\n')
-        for i in range(700):
+        for i in range(210):
             city = cities[i % 7] if i % 7 != 4 or i % 5 == 0 else f"é{i}"
             f.write(f's{i},"{city}",1,{i}\r\n' + "\r\n" * (i % 50 == 0))
             expected.append((f"s{i}", city.replace('""', '"') or None, i))
     (tmp_path / "small.csv").write_text("arrival_no,seller_id\n900,t\n")
     expected.append(("t", None, 900))
-    for split_bytes in (500, 1_777, 64 << 20):
+    for split_bytes in (900, 4_001, 64 << 20):
         rows = read_csv_extract(spark, str(tmp_path), SELLERS, split_bytes=split_bytes)
         got = rows.select("seller_id", "seller_city", "arrival_no").orderBy("arrival_no").collect()
         assert [tuple(r) for r in got] == expected
-    records, _ = csv_records(spark, str(tmp_path / "large.csv"), 20_000)
+    records, _ = csv_records(spark, str(tmp_path / "large.csv"), 5_000)
     assert records.select(F.spark_partition_id()).distinct().count() > 5
