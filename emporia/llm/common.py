@@ -104,9 +104,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
 
     The smallest hashes of ``doc_id`` are taken, so the same rows give the same
     sample.  Labels that are null or of no document are left out; a document
-    with both labels keeps the larger.
+    with both labels keeps the larger.  Of rows that share a ``doc_id`` one text counts.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     marks = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = [marks.where(F.col("label") == x).orderBy(F.xxhash64("doc_id")).limit(per_class) for x in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # 2 * per_class rows at most
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id")
+    return docs.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))

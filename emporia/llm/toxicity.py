@@ -76,25 +76,34 @@ def toxicity_scores(
     model is fitted in one task on at most ``per_class`` documents of each
     class, taken in the order of a hash of their ids.  Only groups with a
     weight travel to the other tasks, which read every text whole.  A group
-    counts once however often it occurs.  Null and empty texts get the score
+    counts once however often it occurs.  Scores hold for classes of equal size,
+    whatever their shares among the labels.  Null and empty texts get the score
     of a text in which nothing speaks for or against.  Without labels of both
     classes every score is 0.5.
     """
-    sample = labelled_texts(docs, labels, per_class)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = [distinct(word_groups(x, bits)).astype(np.int32) for x in texts(batch.column("text"))]
+            columns = [batch.column("doc_id"), batch.column("label"), pa.array(groups, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "groups"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, marks = [], []
         for batch in batches:
-            examples += [distinct(word_groups(x, bits)) for x in texts(batch.column("text"))]
+            examples += [x.values.to_numpy() for x in batch.column("groups")]
             marks += batch.column("label").to_pylist()
         found = np.zeros((1 << bits) + 1)
         if 0 < sum(marks) < len(marks):
             found = fit(examples, np.array(marks, dtype=float), bits, alpha, beta, l1, l2, epochs)
+            found[-1] += np.log((len(marks) - sum(marks)) / sum(marks))
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["at", "weight"])
 
-    model = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "text").mapInArrow(train, "at long, weight double")
-    model = model.toPandas()
+    sample = labelled_texts(docs, labels, per_class).mapInArrow(hashed, "doc_id long, label int, groups array<int>")
+    # Not the hash that chose the sample: the larger class holds only small values of it, so the classes would not mix.
+    mixed = sample.repartition(1).sortWithinPartitions(F.hash("doc_id"), "doc_id")
+    model = mixed.mapInArrow(train, "at long, weight double").toPandas()
     at, weight = model["at"].to_numpy(), model["weight"].to_numpy().astype(np.float32)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

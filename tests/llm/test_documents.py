@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from emporia.llm.common import labelled_texts
 from emporia.llm.mixing import mix_sources, poisson_count
 from emporia.llm.packing import pack_documents, plan
 from emporia.llm.quality import quality_scores
@@ -162,6 +163,27 @@ def test_classifiers_learn_and_score_every_text(spark, docs, rows):
         assert {r.score for r in score(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_learns_from_mixed_classes_of_unequal_size(spark):
+    """A small sample of a far larger class neither marks clean texts nor loses toxic ones."""
+    rng = random.Random(8)
+    # Made-up training texts: "blorp" or "snark" marks the toxic ones.
+    made = [(i, words(rng, 25) + rng.choice([" blorp ", " snark "]) * (i % 10 == 0) + words(rng, 9)) for i in range(6_000)]
+    texts = spark.createDataFrame(made, "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(5_000)], "doc_id long, label int")
+    for per_class in (400, 8_000):
+        marked = {r.doc_id for r in toxicity_scores(texts, labels, per_class).where("doc_id >= 5000 and score >= 0.7").collect()}
+        assert len(marked & set(range(5_000, 6_000, 10))) >= 97
+        assert len(marked - set(range(5_000, 6_000, 10))) <= 3
+
+
+def test_a_labelled_sample_is_bounded_and_full(spark):
+    """Labels without a document take no place, and a repeated id counts once."""
+    docs = spark.createDataFrame([(i % 50, f"t{i}") for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2_000)], "doc_id long, label int")
+    found = labelled_texts(docs, labels, 10).collect()
+    assert len(found) == len({r.doc_id for r in found}) == 20 and sum(r.label for r in found) == 10
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id long, label int")
     for result in (simhash_groups(none), remove_repeats(none), pack_documents(none), mix_sources(none), quality_scores(none, labels), toxicity_scores(none, labels)):
