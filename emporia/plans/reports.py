@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emporia.operators import delivery_risk
 from emporia.operators import reports as rp
 from emporia.operators.warehouse import dimension
 from emporia.plans.warehouse import build_dimension as dim
@@ -232,3 +233,26 @@ def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         _fifth(lake, customers, "orders").alias("frequency_score"),
         _fifth(lake, customers, "paid").alias("monetary_score"),
     )
+
+
+def late_delivery_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn from delivered orders which orders arrive late, save the model and score every order.
+
+    Only what is known when an order is placed counts.  A quarter of the orders is
+    held out of training, by a hash of the order id.
+    """
+    lake = Lake.fresh(spark, "delivery_risk")
+    placed = delivery_risk.placed_orders(
+        dim(spark, base_dir, "dim_orders", ["user_name", "order_date", "delivered_date", "estimated_time_delivery"]),
+        _with_amounts(spark, base_dir, ORDER_ITEMS, ["product_id", "seller_id", "price", "shipping_cost"]),
+        dim(spark, base_dir, "dim_users", ["customer_state"]),
+        dim(spark, base_dir, "dim_sellers", ["seller_state"]),
+        dim(spark, base_dir, "dim_products", ["product_weight_g"]),
+        dim(spark, base_dir, "dim_payments", ["payment_type", "payment_installments"]),
+    )
+    lake.replace(placed, "placed_orders")
+    placed = lake.table("placed_orders")
+    model = delivery_risk.fit(placed)
+    if model is not None:
+        model.write().overwrite().save(f"{lake.root}/delivery_risk_model")
+    return delivery_risk.score(model, placed)
