@@ -51,6 +51,60 @@ def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> Data
     return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
+def read_csv_extract(
+    spark: SparkSession, path: str, spec: DatasetSpec, empty: str | None = None, max_columns: int = 100
+) -> DataFrame:
+    """Landed header CSV files (one, or all under a folder) in the declared shape.
+
+    Every file is read by its own header, so files may order their columns
+    differently, lack some (they read as NULL) or bring further ones (ignored).
+    Header names are stripped, also of a byte-order mark and of quotes left
+    around them.  Quoted fields may hold doubled quotes and line breaks, so a
+    file is one task and many files spread over the cluster.  An empty field
+    reads as ``empty``; a header-only file yields no rows.  ``max_columns``
+    is the most columns that a file may have; a wider one fails the read.
+    """
+    names = spec.raw_schema().fieldNames()
+    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max_columns + 1)])
+    rows = (
+        spark.read.schema(cells)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("recursiveFileLookup", True)
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("_file"))
+    )
+
+    def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places = None, {}
+        for batch in batches:
+            files = batch.column("_file").to_numpy(zero_copy_only=False)
+            starts = [0, *(np.flatnonzero(files[1:] != files[:-1]) + 1), len(files)] if len(files) else []
+            for start, end in zip(starts, starts[1:]):
+                part = batch.slice(start, end - start)
+                if files[start] != file:  # a task reads its files whole and in order: this row is a header
+                    file = files[start]
+                    header = [part.column(i)[0].as_py() or "" for i in range(max_columns + 1)]
+                    if header.pop():
+                        raise ValueError(f"{file} has more than {max_columns} columns: pass a higher max_columns")
+                    places = {h.strip().lstrip("\ufeff").strip().strip('"').strip(): i for i, h in enumerate(header)}
+                    part = part.slice(1)
+                columns = []
+                for name in names:
+                    column = part.column(places[name]) if name in places else pa.nulls(part.num_rows, pa.string())
+                    columns.append(column.fill_null(empty) if name in places and empty is not None else column)
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    texts = rows.mapInArrow(by_header, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    return texts.select(
+        *[
+            F.col(f.name) if isinstance(f.dataType, T.StringType) else F.trim(f.name).try_cast(f.dataType).alias(f.name)
+            for f in spec.raw_schema().fields
+        ]
+    )
+
+
 def steady_session(spark: SparkSession, split_bytes: int) -> SparkSession:
     """A session whose scans cut the same files at the same places however large the cluster is."""
     session = spark.newSession()
@@ -155,7 +209,7 @@ def csv_records(spark: SparkSession, path: str, split_bytes: int) -> tuple[DataF
     return records, splits.where("start = 0").select("file", "header")
 
 
-def read_csv_extract(
+def read_large_csv(
     spark: SparkSession,
     path: str,
     spec: DatasetSpec,
@@ -163,16 +217,12 @@ def read_csv_extract(
     max_columns: int = 100,
     split_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Landed header CSV files (one, or all under a folder) in the declared shape.
+    """The rows of :func:`read_csv_extract`, for files too large for one task.
 
-    Every file is read by its own header, so files may order their columns
-    differently, lack some (they read as NULL) or bring further ones (ignored).
-    Header names are stripped, also of a byte-order mark and of quotes left
-    around them.  Quoted fields may hold doubled quotes and line breaks; a file
-    larger than ``split_bytes`` is still read by several tasks.  Records end with
-    a line feed, with or without a carriage return before it.  An empty field
-    reads as ``empty``; a header-only file yields no rows.  ``max_columns``
-    is the most columns that a file may have; a wider one fails the read.
+    A file larger than ``split_bytes`` is read by several tasks, also with line breaks
+    in its quoted fields.  This takes a first pass over the text, which many small
+    files don't need.  Records end with a line feed, with or without a carriage
+    return before it.
     """
     records, headers = csv_records(spark, path, split_bytes)
     shape = ", ".join(f"_{i} string" for i in range(max_columns + 1))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.sources.files import csv_records, read_csv_extract, read_json_extract, read_json_runs
+from emporia.sources.files import csv_records, read_csv_extract, read_json_extract, read_json_runs, read_large_csv
 from emporia.specs import SELLERS
 
 
@@ -112,7 +112,7 @@ def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
     (tmp_path / "small.csv").write_text("arrival_no,seller_id\n900,t\n")
     expected.append(("t", None, 900))
     for split_bytes in (900, 4_001, 64 << 20):
-        rows = read_csv_extract(spark, str(tmp_path), SELLERS, split_bytes=split_bytes)
+        rows = read_large_csv(spark, str(tmp_path), SELLERS, split_bytes=split_bytes)
         got = rows.select("seller_id", "seller_city", "arrival_no").orderBy("arrival_no").collect()
         assert [tuple(r) for r in got] == expected
     records, _ = csv_records(spark, str(tmp_path / "large.csv"), 5_000)
