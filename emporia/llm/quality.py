@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import operator
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.common import labelled_texts, texts
+from emporia.llm.common import LOWER, PUNCTUATION, labelled_texts, texts
 
-TERMS = 2048
+SHAPE_TERMS, WORD_TERMS = 2048, 4096
+TERMS = SHAPE_TERMS + WORD_TERMS
+WORD_SHARE = 0.5
 PART = 1 << 20
 
 
@@ -29,18 +33,19 @@ SHAPES = _shapes()
 
 
 def terms(text: bytes) -> np.ndarray:
-    """Weights of hashed shape terms and of repetition in one text.
+    """Weights of hashed shape terms, of repetition and of hashed words in one text.
 
     A shape term is three characters of the text's shape, in which a run of the
     same kind is one character.  The first two places hold the share of words
     that repeat the word before and of words that occur earlier in the text.
+    ASCII letters of the words count as lower case, and ASCII punctuation is left out.
     """
-    counts, total = np.zeros(TERMS), 0
+    counts, total = np.zeros(SHAPE_TERMS), 0
     for at in range(0, len(text), PART):
         shape = np.frombuffer(text[at : at + PART].translate(SHAPES), np.uint8)
         shape = shape[np.append(True, shape[1:] != shape[:-1])].astype(np.uint32)
         codes = (shape[:-2] << 16 | shape[1:-1] << 8 | shape[2:]) * np.uint32(0x9E3779B1) >> np.uint32(21)
-        counts += np.bincount(codes, minlength=TERMS)
+        counts += np.bincount(codes, minlength=SHAPE_TERMS)
         total += len(codes)
     weights = np.sqrt(counts / max(total, 1))
     words = text.split()
@@ -48,14 +53,26 @@ def terms(text: bytes) -> np.ndarray:
     if words:
         weights[0] = sum(map(operator.eq, words[1:], words)) / len(words)
         weights[1] = 1 - len(set(words)) / len(words)
-    return weights
+    words = Counter(text.translate(LOWER, PUNCTUATION).split())
+    places = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) % np.uint64(WORD_TERMS)
+    counts = np.bincount(places.astype(np.int64), np.fromiter(words.values(), float), WORD_TERMS)
+    return np.concatenate([weights, np.sqrt(counts / max(words.total(), 1))])
 
 
 def latent_space(examples: np.ndarray, dimensions: int) -> np.ndarray:
-    """Matrix that takes term weights to latent-semantic vectors: inverse document frequency, then a truncated SVD."""
+    """Matrix that takes term weights to latent-semantic vectors: inverse document frequency, then a truncated SVD.
+
+    Words are rarer than shapes, so they are scaled down to weigh ``WORD_SHARE`` as much on average.
+    """
     rarity = np.log((1 + len(examples)) / (1 + (examples > 0).sum(axis=0))) + 1
-    _, directions = np.linalg.eigh((examples * rarity).T @ (examples * rarity))
-    return rarity[:, None] * directions[:, ::-1][:, :dimensions]
+    shapes, words = (np.linalg.norm(x, axis=1).mean() for x in np.split(examples * rarity, [SHAPE_TERMS], axis=1))
+    rarity[SHAPE_TERMS:] *= WORD_SHARE * shapes / max(words, 1e-12)
+    weighted = examples * rarity
+    # The examples are fewer than the terms, so their products give the same directions at less cost.
+    squares, mixtures = np.linalg.eigh(weighted @ weighted.T)
+    lengths = np.sqrt(np.maximum(squares[::-1][:dimensions], 0))
+    directions = weighted.T @ mixtures[:, ::-1][:, :dimensions]
+    return rarity[:, None] * np.where(lengths > 1e-6 * lengths[0], directions / np.maximum(lengths, 1e-12), 0)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -82,15 +99,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, per_class: int = 1_000, d
 
     found = sample.mapInArrow(describe, "label int, terms binary").orderBy("terms", "label").toPandas()
     examples = np.array([np.frombuffer(x, np.float32) for x in found["terms"]], dtype=float).reshape(-1, TERMS)
-    space = latent_space(examples, dimensions) if len(found) else np.zeros((TERMS, dimensions))
+    space = latent_space(examples, dimensions) if len(found) else np.zeros((TERMS, 1))
     voters, votes = unit(examples @ space).T.astype(np.float32), found["label"].to_numpy(dtype=float)
     space, k = space.astype(np.float32), min(neighbours, len(found))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, scores = texts(batch.column("text")), []
-            for at in range(0, len(contents), 1024):
-                weights = np.array([terms(x) for x in contents[at : at + 1024]], dtype=np.float32)
+            for at in range(0, len(contents), 256):
+                weights = np.array([terms(x) for x in contents[at : at + 256]], dtype=np.float32)
                 cosine = np.maximum(unit(weights @ space) @ voters, 0)
                 if k:
                     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]

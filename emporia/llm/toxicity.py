@@ -10,10 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.common import labelled_texts, texts
+from emporia.llm.common import LOWER, PUNCTUATION, labelled_texts, texts
 
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 PAIR, SKIP, MIX = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0x9E3779B97F4A7C15)
 
 

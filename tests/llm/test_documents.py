@@ -163,6 +163,15 @@ def test_classifiers_learn_and_score_every_text(spark, docs, rows):
         assert {r.score for r in score(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_tells_texts_apart_by_their_words_alone(spark):
+    rng = random.Random(8)
+    # Made-up texts of one shape: a third of the words of poor ones comes from another vocabulary.
+    made = [(i, f"{words(rng, 30)} {' '.join(f'{"v" if i % 3 else "u"}{rng.randrange(40)}' for _ in range(15))}") for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(400)], "doc_id long, label int")
+    got = quality_scores(spark.createDataFrame(made, "doc_id long, text string"), labels).where("doc_id >= 400").collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in got) >= 195
+
+
 def test_toxicity_learns_from_mixed_classes_of_unequal_size(spark):
     """A small sample of a far larger class neither marks clean texts nor loses toxic ones."""
     rng = random.Random(8)
