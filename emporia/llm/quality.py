@@ -64,15 +64,16 @@ def latent_space(examples: np.ndarray, dimensions: int) -> np.ndarray:
 
     Words are rarer than shapes, so they are scaled down to weigh ``WORD_SHARE`` as much on average.
     """
-    rarity = np.log((1 + len(examples)) / (1 + (examples > 0).sum(axis=0))) + 1
-    shapes, words = (np.linalg.norm(x, axis=1).mean() for x in np.split(examples * rarity, [SHAPE_TERMS], axis=1))
+    rarity = np.log((1 + len(examples)) / (1 + np.count_nonzero(examples, axis=0))) + 1
+    shapes, words = (np.sqrt(x.sum()) for x in np.split(np.einsum("ij,ij->j", examples, examples) * rarity**2, [SHAPE_TERMS]))
     rarity[SHAPE_TERMS:] *= WORD_SHARE * shapes / max(words, 1e-12)
+    rarity = rarity.astype(np.float32)
     weighted = examples * rarity
     # The examples are fewer than the terms, so their products give the same directions at less cost.
-    squares, mixtures = np.linalg.eigh(weighted @ weighted.T)
+    squares, mixtures = np.linalg.eigh((weighted @ weighted.T).astype(float))
     lengths = np.sqrt(np.maximum(squares[::-1][:dimensions], 0))
-    directions = weighted.T @ mixtures[:, ::-1][:, :dimensions]
-    return rarity[:, None] * np.where(lengths > 1e-6 * lengths[0], directions / np.maximum(lengths, 1e-12), 0)
+    directions = weighted.T @ mixtures[:, ::-1][:, :dimensions].astype(np.float32)
+    return rarity[:, None] * np.where(lengths > 1e-3 * lengths[0], directions / np.maximum(lengths, 1e-12), 0).astype(np.float32)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -97,11 +98,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, per_class: int = 1_000, d
             rows = [terms(x).astype(np.float32).tobytes() for x in texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], ["label", "terms"])
 
-    found = sample.mapInArrow(describe, "label int, terms binary").orderBy("terms", "label").toPandas()
-    examples = np.array([np.frombuffer(x, np.float32) for x in found["terms"]], dtype=float).reshape(-1, TERMS)
-    space = latent_space(examples, dimensions) if len(found) else np.zeros((TERMS, 1))
-    voters, votes = unit(examples @ space).T.astype(np.float32), found["label"].to_numpy(dtype=float)
-    space, k = space.astype(np.float32), min(neighbours, len(found))
+    found = sample.mapInArrow(describe, "label int, terms binary").toPandas().sort_values(["terms", "label"])
+    examples = np.frombuffer(b"".join(found.pop("terms")), np.float32).reshape(-1, TERMS)
+    space = latent_space(examples, dimensions) if len(found) else np.zeros((TERMS, 1), np.float32)
+    voters, votes = unit(examples @ space).T, found["label"].to_numpy(dtype=float)
+    k = min(neighbours, len(found))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
