@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from emporia.functions.cleaning import key_column, ntz_literal, typed_column
 from emporia.functions.fingerprints import md5_normalized
 from emporia.operators.dedup import null_safe_join
+from emporia.operators.erasure import nameless_routes
 from emporia.sources.lake import Lake
 from emporia.specs import DatasetSpec
 
@@ -269,6 +270,7 @@ def replace_run(lake: Lake, spec: DatasetSpec, raw: DataFrame, run: int, load_ts
     prepared = prepare_rows(delivery.withColumn("load_run", F.lit(first)), spec).withColumn("dv_load_timestamp", ntz_literal(load_ts))
     renumbered = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
     later = lake.table(names["routes"]).where(F.col("load_run").isin(old[1:]) & (F.col("load_batch") != run)).drop("route")
+    later = later.where("md5_hash is not null")  # leaves out erased customer records
     batch = prepared.unionByName(later.withColumn("load_run", renumbered[F.col("load_run")]))
     _write_loads(lake, spec, batch, {new: x for x, new in numbers.items()}, loads, load_ts)
 
@@ -286,7 +288,7 @@ def _write_loads(
     staged_keys = lake.table(names["stage"]).where(earlier).select(*spec.keys)
     archived = lake.table(names["archive"]).where(earlier).select("md5_hash")
     lake.empty_runs(names["routes"], runs)  # what an attempt that was stopped has left
-    lake.overwrite_runs(route_rows(prepared, staged_keys, archived, spec.keys), names["routes"])
+    lake.overwrite_runs(nameless_routes(lake, spec, route_rows(prepared, staged_keys, archived, spec.keys)), names["routes"])
 
     # Stage and archive are filtered copies of the written routes: the raw
     # rows are scanned and parsed once per load.

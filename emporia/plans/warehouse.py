@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from emporia.operators import reports
 from emporia.operators import warehouse as wh
+from emporia.operators.erasure import without_erased
 from emporia.operators.history import as_known_then, record_versions
 from emporia.operators.routing import load_with_archive, loaded, logged_loads, replace_run, table_names
 from emporia.plans.loads import load_all
@@ -87,7 +88,7 @@ def build_tables(lake: Lake, dimension: Callable[[str], DataFrame]) -> None:
     them are done.
     """
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        list(pool.map(lambda name: lake.replace(dimension(name), name), DIMENSIONS))
+        list(pool.map(lambda name: lake.replace(without_erased(lake, dimension(name), delete=name == "dim_users"), name), DIMENSIONS))
     fact = wh.fact_sales(
         lake.table("dim_order_items"),
         lake.table("dim_orders"),

@@ -196,6 +196,27 @@ class Lake:
         )
         self._refresh(table)
 
+    def _folders(self, table: str) -> tuple[str, str]:
+        """The folder that holds the table's rows now, and its spare one (see :meth:`swap`)."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").collect()
+        home, spare = self.location(table), f"{self.location(table)}_spare"
+        return (spare, home) if described[-1]["data_type"].endswith("_spare") else (home, spare)
+
+    def swap(self, df: DataFrame, table: str) -> None:
+        """Replace the rows of a table without partitions by ``df``, which may be read from the table.
+
+        The rows are written to the table's spare folder, which the table then
+        points to, so readers find the old rows or the new ones.
+        """
+        _, spare = self._folders(table)
+        df.select(*self.columns(table)).write.mode("overwrite").parquet(spare)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{spare}'")
+        self._refresh(table)
+
+    def empty_spare(self, table: str) -> None:
+        """Take out the rows that the table held before the last swap."""
+        self.table(table).limit(0).write.mode("overwrite").parquet(self._folders(table)[1])
+
     def _refresh(self, table: str) -> None:
         """See the new files also when another session wrote them, as a stream's micro-batch does."""
         self.spark.catalog.refreshTable(self.name(table))
