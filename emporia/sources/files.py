@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,26 @@ def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> Data
     return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
+def csv_cells(reader: DataFrameReader, path: str, columns: int) -> DataFrame:
+    """The cells ``_0``, ``_1``, ... of each CSV record, headers included, and its ``_file``; missing ones are NULL.
+
+    The schema has one column more than is read.  The parser then fills short
+    records up itself; otherwise Spark handles each of them as malformed and
+    raises an error for every missing cell, which takes most of the read's time.
+    """
+    cells = [f"_{i}" for i in range(columns)]
+    return (
+        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*cells, "_unread"]]))
+        .option("multiLine", True)
+        .option("columnPruning", True)
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("recursiveFileLookup", True)
+        .csv(path)
+        .select(*cells, F.col("_metadata.file_path").alias("_file"))
+    )
+
+
 def read_csv_extract(
     spark: SparkSession, path: str, spec: DatasetSpec, empty: str | None = None, max_columns: int = 100
 ) -> DataFrame:
@@ -65,16 +85,7 @@ def read_csv_extract(
     is the most columns that a file may have; a wider one fails the read.
     """
     names = spec.raw_schema().fieldNames()
-    cells = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(max_columns + 1)])
-    rows = (
-        spark.read.schema(cells)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", True)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
-    )
+    rows = csv_cells(spark.read, path, max_columns + 1)
 
     def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, places = None, {}

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.sources.files import csv_records, read_csv_extract, read_json_extract, read_json_runs, read_large_csv
+from emporia.sources.files import csv_cells, csv_records, read_csv_extract, read_json_extract, read_json_runs, read_large_csv
 from emporia.specs import SELLERS
 
 
@@ -88,6 +88,13 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("s1", "", 'a, "b"\nc', None, 1, 1), ("s2", "123", None, "SP", 1, 2)]
 
 
+def test_csv_records_with_fewer_cells_than_allowed_are_not_malformed(spark, tmp_path):
+    """Spark handles malformed records one by one, which takes many times as long."""
+    (tmp_path / "a.csv").write_text('seller_id,seller_city\ns1,"a ""b""\n, c"\ns2\n')
+    rows = csv_cells(spark.read.option("mode", "FAILFAST"), str(tmp_path), 5).drop("_file").collect()
+    assert [tuple(r)[:3] for r in rows] == [("seller_id", "seller_city", None), ("s1", 'a "b"\n, c', None), ("s2", None, None)]
+
+
 def test_csv_with_too_many_columns_is_an_error(spark, tmp_path):
     """A wide file loses no column silently: it loads with a higher limit or not at all."""
     names = [f"c{i}" for i in range(100)] + SELLERS.raw_schema().fieldNames()
