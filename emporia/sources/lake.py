@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMPRESSION = "zstd"  # packs fingerprints and ids, which are hexadecimal text, to about half
+
 
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for job tables: the cluster's checkpoint folder.
@@ -107,14 +109,13 @@ class Lake:
 
         A table with ``cluster_by`` joins on these columns without being shuffled.
         """
-        parts = ""
+        parts = f" OPTIONS ('compression' '{COMPRESSION}'"
         if partition_by:
             # Overwrites of a partitioned table replace only the partitions
             # written, whatever the session's default overwrite mode is.
-            parts = (
-                f" OPTIONS ('partitionOverwriteMode' 'dynamic')"
-                f" PARTITIONED BY ({', '.join(partition_by)})"
-            )
+            parts += f", 'partitionOverwriteMode' 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
+        else:
+            parts += ")"
         if cluster_by:
             parts += f" CLUSTERED BY ({', '.join(cluster_by)}) INTO {self.buckets} BUCKETS"
         self.spark.sql(
@@ -191,6 +192,7 @@ class Lake:
         (
             df.write.mode("overwrite")
             .format("parquet")
+            .option("compression", COMPRESSION)
             .option("path", self.location(table))
             .saveAsTable(self.name(table))
         )
@@ -209,7 +211,7 @@ class Lake:
         points to, so readers find the old rows or the new ones.
         """
         _, spare = self._folders(table)
-        df.select(*self.columns(table)).write.mode("overwrite").parquet(spare)
+        df.select(*self.columns(table)).write.mode("overwrite").parquet(spare, compression=COMPRESSION)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{spare}'")
         self._refresh(table)
 

@@ -5,10 +5,12 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from emporia.sources.files import csv_cells, csv_records, read_csv_extract, read_json_extract, read_json_runs, read_large_csv
+from emporia.sources.lake import Lake
 from emporia.specs import SELLERS
 
 
@@ -61,11 +63,21 @@ def test_json_arrays_by_run_and_empty_array(spark):
     assert df.where(F.col("run") == 2).count() == 0
 
 
+def test_tables_are_packed_with_zstd(spark):
+    lake = Lake.fresh(spark, "packed")
+    rows = spark.createDataFrame([("a", 1)], "k string, load_run int").coalesce(1)
+    for table, runs in (("by_run", ("load_run",)), ("plain", ())):
+        lake.ensure(table, rows.schema, runs)
+        lake.append(rows, table)
+    lake.replace(rows, "replaced")
+    for table in ("by_run", "plain", "replaced"):
+        for file in lake.table(table).inputFiles():
+            assert pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_clone_and_add_columns(spark):
     from pyspark.sql import types as T
 
-    from emporia.sources.lake import Lake
-
     lake = Lake.fresh(spark, "lake_test")
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("load_run", T.IntegerType())])
     lake.ensure("final", schema, ("load_run",))
