@@ -44,3 +44,12 @@ def md5_labelled(pairs: Sequence[tuple[str, Column]]) -> Column:
     """'name=value' pairs, values given as prepared columns, NULL as ''."""
     parts = [F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(""))) for name, value in pairs]
     return F.md5(F.concat_ws(SEPARATOR, *parts))
+
+
+def packed(fingerprint: str) -> Column:
+    """A fingerprint column as 16 bytes instead of 32 hexadecimal digits."""
+    return F.unhex(fingerprint)
+
+
+def unpacked(fingerprint: str) -> Column:
+    return F.lower(F.hex(fingerprint))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.functions.cleaning import key_column, ntz_literal, typed_column
-from emporia.functions.fingerprints import md5_normalized
+from emporia.functions.fingerprints import md5_normalized, packed, unpacked
 from emporia.operators.dedup import null_safe_join
 from emporia.operators.erasure import nameless_routes
 from emporia.sources.lake import Lake
@@ -80,8 +80,9 @@ def route_rows(
     the key and fingerprint columns: keys and fingerprints are reduced to
     their first arrival before they meet earlier ones, so copies of one
     content never gather in one task.  The full rows are joined once.
+    Fingerprints are shuffled as bytes, in half the room of their text.
     """
-    prepared = prepared.withColumn("_at", arrival_number())
+    prepared = prepared.withColumns({"_at": arrival_number(), "md5_hash": packed("md5_hash")})
     slim = prepared.select(*keys, "md5_hash", "_at")
     first_of_key = slim.groupBy(*keys).agg(F.min("_at").alias("_at"))
     staged = unknown_keys(first_of_key, staged_keys, keys).select("_at")
@@ -91,11 +92,12 @@ def route_rows(
         .groupBy("md5_hash")
         .agg(F.min("_at").alias("_at"))
     )
+    first_of_hash = first_of_hash.withColumn("md5_hash", unpacked("md5_hash"))
     archived = first_of_hash.join(archived_hashes.select("md5_hash").distinct(), "md5_hash", "left_anti").select("_at")
     chosen = staged.withColumn("_route", F.lit("stage")).union(archived.withColumn("_route", F.lit("archive")))
     return (
         prepared.join(chosen, "_at", "left")
-        .withColumn("route", F.coalesce("_route", F.lit("skip")))
+        .withColumns({"route": F.coalesce("_route", F.lit("skip")), "md5_hash": unpacked("md5_hash")})
         .drop("_at", "_route")
     )
 
@@ -297,7 +299,12 @@ def _write_loads(
 
     def fill(route: str, dealt_by: tuple[str, ...]) -> None:
         # Dealt like the table's buckets, so each task writes one file a load.
-        rows = routes.where(F.col("route") == route).repartition(lake.buckets, *dealt_by)
+        rows = routes.where(F.col("route") == route).drop("route")
+        if "md5_hash" in dealt_by:
+            rows = rows.repartition(lake.buckets, *dealt_by)
+        else:
+            rows = rows.withColumn("md5_hash", packed("md5_hash")).repartition(lake.buckets, *dealt_by)
+            rows = rows.withColumn("md5_hash", unpacked("md5_hash"))
         if any((run, route) in counts for run in runs):
             lake.overwrite_runs(rows, names[route])
         lake.empty_runs(names[route], [run for run in runs if (run, route) not in counts])

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporia.functions import (
     blank_to_null,
@@ -17,6 +18,7 @@ from emporia.functions import (
     parse_timestamp,
     strip,
 )
+from emporia.functions.fingerprints import packed, unpacked
 
 
 def one_column(spark, values):
@@ -133,3 +135,9 @@ def test_separators_are_not_escaped(spark):
     df = spark.createDataFrame([("a|b", "c"), ("a", "b|c")], "x string, y string")
     hashes = {r[0] for r in df.select(md5_normalized(["x", "y"])).collect()}
     assert len(hashes) == 1
+
+
+def test_packed_fingerprints_take_16_bytes(spark):
+    rows = spark.createDataFrame([("0cc175b9c0f1b6a831c399e269772661",), (None,)], "h string").select(packed("h").alias("p"))
+    got = rows.select(F.length("p"), unpacked("p")).collect()
+    assert [tuple(r) for r in got] == [(16, "0cc175b9c0f1b6a831c399e269772661"), (None, None)]
