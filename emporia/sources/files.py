@@ -9,7 +9,9 @@ landing folder sees every run and a filter on ``run`` reads only that folder.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +33,50 @@ def _with_run(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(RUN, T.IntegerType())])
 
 
-def read_json_runs(spark: SparkSession, folder: str, spec: DatasetSpec) -> DataFrame:
+def read_json_runs(spark: SparkSession, folder: str, spec: DatasetSpec, split_bytes: int = 64 << 20) -> DataFrame:
     """Every landed JSON-array file under ``folder``, with its ``run`` number.
 
-    Each file holds one JSON array of flat objects.  Array files cannot be
-    split, so each file is one task; many runs or many files per run spread
-    over the cluster.  An empty array yields no rows.
+    Each file holds one JSON array of flat objects.  A run with a file larger
+    than ``split_bytes`` is read in splits by several tasks; else a file is one
+    task.  An empty array yields no rows.
     """
-    return (
-        spark.read.schema(_with_run(spec.raw_schema()))
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .json(folder)
-    )
+    runs: dict[int, int] = {}
+    for file, size in _file_sizes(spark, folder):
+        run = int(re.search(rf"/{RUN}=(\d+)/", file)[1])
+        runs[run] = max(size, runs.get(run, 0))
+    large = [run for run, size in runs.items() if size > split_bytes]
+    whole = spark.read.schema(_with_run(spec.raw_schema())).option("multiLine", True).option("mode", "FAILFAST").json(folder)
+    # A filter on the run leaves only that run's part to be read.
+    parts = [
+        json_records(spark, f"{folder}/{RUN}={run}", spec, split_bytes).withColumn(RUN, F.lit(run)) for run in sorted(large)
+    ]
+    return reduce(DataFrame.unionByName, parts, whole.where(~F.col(RUN).isin(large)) if large else whole)
+
+
+def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec, split_bytes: int = 64 << 20) -> DataFrame:
+    """One landed JSON-array extract (a file or folder) in the declared shape, large files in splits."""
+    if any(size > split_bytes for _, size in _file_sizes(spark, path)):
+        return json_records(spark, path, spec, split_bytes)
+    return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
 
 
-def read_json_extract(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFrame:
-    """One landed JSON-array extract (a file or folder) in the declared shape."""
-    return spark.read.schema(spec.raw_schema()).option("multiLine", True).option("mode", "FAILFAST").json(path)
+def _file_sizes(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return [tuple(r) for r in files.select("path", "length").collect()]
+
+
+def json_records(spark: SparkSession, path: str, spec: DatasetSpec, split_bytes: int) -> DataFrame:
+    """The flat objects of JSON arrays, whose files are read in splits that end at any closing brace.
+
+    Braces within texts are told apart by the quotes before them.
+    """
+    records, _ = split_records(spark, path, split_bytes, "}")
+    texts = F.regexp_replace("record", r"^[\s,\[\ufeff]+", "")
+    is_object = ~F.col("record").rlike(r"^[\s\]]*$")  # and not the end of the array
+    value = F.from_json(F.concat("record", F.lit("}")), spec.raw_schema(), {"mode": "FAILFAST"})
+    # Spark may parse before it filters, so the parser is guarded too.  With inline() a record
+    # is parsed once, however many values later filters look at.
+    return records.select(texts.alias("record")).where(is_object).select(F.inline(F.array(F.when(is_object, value))))
 
 
 def csv_cells(reader: DataFrameReader, path: str, columns: int) -> DataFrame:
@@ -137,23 +165,30 @@ def parts_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[st
                 yield (files[a], int(starts[a])), batch.column("value").slice(a, b - a)
 
 
-def quotes_and_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of quotes in each split, and the first record of each file."""
+def count_quotes(lines: pa.Array, separator: str) -> pa.Array:
+    """The quotes in each line that open or close a text: in JSON, whose records end with a brace, not escaped ones."""
+    return pc.count_substring(pc.replace_substring_regex(lines, r"\\.", "") if separator == "}" else lines, '"')
+
+
+def quotes_and_header(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[pa.RecordBatch]:
+    """The number of quotes in each split, and the first record of each CSV file."""
     quotes: dict[tuple[str, int], int] = {}
     headers: dict[tuple[str, int], str] = {}
     for split, lines in parts_by_split(batches):
-        if split[1] == 0 and headers.get(split, '"').count('"') % 2:
+        if separator == "\n" and split[1] == 0 and headers.get(split, '"').count('"') % 2:
             for line in lines.to_pylist():
                 headers[split] = f"{headers[split]}\n{line}" if split in headers else line
                 if headers[split].count('"') % 2 == 0:
                     break
-        quotes[split] = quotes.get(split, 0) + (pc.sum(pc.count_substring(lines, '"')).as_py() or 0)
+        quotes[split] = quotes.get(split, 0) + (pc.sum(count_quotes(lines, separator)).as_py() or 0)
     rows = [{"file": f, "start": s, "quotes": n, "header": headers.get((f, s))} for (f, s), n in quotes.items()]
     yield pa.RecordBatch.from_pylist(rows, SPLITS)
 
 
-def whole_records(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]]) -> Iterator[pa.RecordBatch]:
-    """Join lines to records: a line break between an odd number of quotes and the next belongs to a field.
+def whole_records(
+    batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]], separator: str
+) -> Iterator[pa.RecordBatch]:
+    """Join lines to records: a separator between an odd number of quotes and the next belongs to a field.
 
     ``inside`` names the splits that start within a quoted field.  The part of a
     record at the edge of a split is marked: it ``continues`` an earlier one, or is
@@ -163,7 +198,7 @@ def whole_records(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]
 
     def records(lines: pa.Array, starts: np.ndarray, is_open: bool) -> pa.RecordBatch:
         offsets = pa.array([*starts, len(lines)], pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), separator)
         flags = np.zeros((3, len(starts)), dtype=bool)
         flags[0, 0], flags[1, -1], flags[2, 0] = continues, is_open, first
         file, start = pa.repeat(now[0], len(starts)), pa.repeat(pa.scalar(now[1], pa.int64()), len(starts))
@@ -176,7 +211,7 @@ def whole_records(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]
             now, held, continues, first = split, lines.slice(0, 0), split in inside, split[1] == 0
         lines = pa.concat_arrays([held, lines])
         # Quotes before each line, counted from where a record begins.
-        quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy(zero_copy_only=False)) + continues
+        quotes = np.cumsum(count_quotes(lines, separator).to_numpy(zero_copy_only=False)) + continues
         starts = np.append(0, np.flatnonzero(quotes[:-1] % 2 == 0) + 1)
         odd = bool(quotes[-1] % 2)
         if len(starts) > 1:  # the last record may go on in the next batch
@@ -188,36 +223,42 @@ def whole_records(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]
 
 
 def csv_records(spark: SparkSession, path: str, split_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The records of CSV files below their header (``file``, ``record``), and the headers (``file``, ``header``).
+    """The records of CSV files below their header (``file``, ``record``), and the headers (``file``, ``header``)."""
+    records, splits = split_records(spark, path, split_bytes, "\n")
+    return records.where("not first").select("file", "record"), splits.where("start = 0").select("file", "header")
+
+
+def split_records(spark: SparkSession, path: str, split_bytes: int, separator: str) -> tuple[DataFrame, DataFrame]:
+    """The records of text files, which end with a ``separator`` outside of quotes, and the splits that were read.
 
-    Large files are read in splits by several tasks.  A first pass counts quotes:
+    ``first`` marks the first record of a file.  Large files are read in splits by several tasks.  A first pass counts quotes:
     their number before a split tells whether it starts within a quoted field.
     Only records that lie across splits are shuffled.
     """
     lines = (
         steady_session(spark, split_bytes)
-        .read.option("lineSep", "\n")
+        .read.option("lineSep", separator)
         .option("recursiveFileLookup", True)
         .text(path)
         .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
     )
-    splits = settled(lines.mapInArrow(quotes_and_header, "file string, start long, quotes long, header string"))
+    splits = settled(lines.mapInArrow(lambda batches: quotes_and_header(batches, separator), "file string, start long, quotes long, header string"))
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     within = splits.withColumn("before", F.sum("quotes").over(earlier)).where("before % 2 = 1").select("file", "start")
     inside = {(file, start) for file, start in within.collect()}  # fewer than the splits that Spark's driver lists
     found = lines.mapInArrow(
-        lambda batches: whole_records(batches, inside),
+        lambda batches: whole_records(batches, inside, separator),
         "file string, start long, record string, continues boolean, open boolean, first boolean",
     )
-    records = found.where("not first and not continues and not open").select("file", "record")
+    records = found.where("not continues and not open").select("file", "record", "first")
     if inside:
         edges = found.where("continues or open")
         in_file = Window.partitionBy("file").orderBy("start", F.desc("continues"))
         edges = edges.withColumn("number", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(in_file))
         parts = F.array_sort(F.collect_list(F.struct("start", (~F.col("continues")).alias("begins"), "record")))
-        mended = edges.groupBy("file", "number").agg(F.array_join(parts["record"], "\n").alias("record"), F.max("first").alias("first"))
-        records = records.union(mended.where("not first").select("file", "record"))
-    return records, splits.where("start = 0").select("file", "header")
+        mended = edges.groupBy("file", "number").agg(F.array_join(parts["record"], separator).alias("record"), F.max("first").alias("first"))
+        records = records.union(mended.select("file", "record", "first"))
+    return records, splits
 
 
 def read_large_csv(

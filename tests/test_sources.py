@@ -63,6 +63,25 @@ def test_json_arrays_by_run_and_empty_array(spark):
     assert df.where(F.col("run") == 2).count() == 0
 
 
+@pytest.mark.parametrize("indent", [None, 1])
+def test_a_large_json_array_is_read_by_several_tasks(spark, tmp_path, indent):
+    """Splits may start anywhere: within a text that holds braces, or after an escaped quote."""
+    cities = ["plain", 'a "b}", {"c"', "\\", "},{" * 300, '\\"}', "two\nlines", None, ""]
+    rows = [(f"s{i}", None, cities[i % 8], "é", run, i) for run in (1, 2) for i in range(run * 1000, run * 1000 + 150)]
+    names = SELLERS.raw_schema().fieldNames()
+    for run in (1, 2, 3):
+        (tmp_path / f"run={run}").mkdir()
+        records = [dict(zip(names, r)) for r in rows if r[4] == run]
+        (tmp_path / f"run={run}" / "part.json").write_text(json.dumps(records, ensure_ascii=run == 1, indent=indent), encoding="utf-8")
+    for split_bytes in (900, 4_001):
+        found = read_json_runs(spark, str(tmp_path), SELLERS, split_bytes=split_bytes)
+        assert [tuple(r) for r in found.orderBy("arrival_no").collect()] == [(*r, r[4]) for r in rows]
+        assert found.where("run = 2").select(F.spark_partition_id()).distinct().count() > 5
+    assert found.where("seller_id is not null and not startswith(seller_id, 's1')").count() == 150
+    extract = read_json_extract(spark, str(tmp_path / "run=2"), SELLERS, split_bytes=900)
+    assert [tuple(r) for r in extract.orderBy("arrival_no").collect()] == rows[150:]
+
+
 def test_tables_are_packed_with_zstd(spark):
     lake = Lake.fresh(spark, "packed")
     rows = spark.createDataFrame([("a", 1)], "k string, load_run int").coalesce(1)
