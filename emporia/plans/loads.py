@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.functions.cleaning import key_column, ntz_literal, typed_column
-from emporia.functions.fingerprints import md5_normalized
+from emporia.functions.fingerprints import md5_normalized, packed, unpacked
 from emporia.operators.dedup import first_per_key
 from emporia.operators.routing import load_with_archive, loaded, logged_loads, table_names, utc_now
 from emporia.sources.files import read_csv_extract
@@ -301,22 +301,25 @@ def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFram
     Keys are dealt to the lake's buckets by their hash.  Only buckets that hold a
     delivered key are read and written again, beside their old rows.  One log
     entry then names the new rows of all of them, so readers see the stage
-    before or after and never between.
+    before or after and never between.  Rows are shuffled once to meet the held
+    ones and written from there; each task adds a file to the buckets it has rows of.
     """
     snapshots = bucket_snapshots(lake, spec)
-    number = max(snapshots.values(), default=0) + 1
+    stage = lake.table(f"{spec.name}_snapshots")
+    number = (stage.agg(F.max("snapshot")).first()[0] or 0) + 1  # above those that a stopped upsert left
     keys = list(spec.keys)
     rest = [c for c in spec.business_columns if c not in keys] + ["arrival_no"]
     marks = ["md5_hash", "hash_batch", "hash_arrival_no", "dv_load_timestamp"]
     order = F.struct("load_batch", "arrival_no")
-    keyed = delivery.select(*[key_column(k, spec.types[k]) for k in keys])
     bucket = F.pmod(F.hash(*keys), F.lit(lake.buckets)).alias("bucket")
-    touched = [r[0] for r in keyed.select(bucket).distinct().collect()]
-    if not touched:
-        return upserted_stage(lake, spec)
+    held = []
+    if snapshots:  # an empty stage holds nothing to look up, so the delivery is read once
+        keyed = delivery.select(*[key_column(k, spec.types[k]) for k in keys])
+        delivered = [r[0] for r in keyed.select(bucket).distinct().collect()]
+        held = [(F.col("bucket") == b) & (F.col("snapshot") == snapshots[b]) for b in delivered if b in snapshots]
     rows = delivery.select(
         *[key_column(c, t) if c in keys else typed_column(c, t) for c, t in spec.columns],
-        md5_normalized(spec.fingerprint_fields).alias("md5_hash"),
+        F.unhex(md5_normalized(spec.fingerprint_fields)).alias("md5_hash"),  # shuffled as bytes
         "load_batch",
         "arrival_no",
         F.col("load_batch").alias("hash_batch"),
@@ -326,8 +329,8 @@ def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFram
     new = rows.groupBy(*keys).agg(
         F.min_by(F.struct(*rest), order).alias("_values"), F.max_by(F.struct(*marks), order).alias("_marks")
     )
-    held = [(F.col("bucket") == b) & (F.col("snapshot") == snapshots[b]) for b in touched if b in snapshots]
-    old = lake.table(f"{spec.name}_snapshots").where(reduce(lambda a, b: a | b, held, F.lit(False))).select(
+    kept = stage.where(reduce(lambda a, b: a | b, held, F.lit(False)))
+    old = kept.withColumn("md5_hash", packed("md5_hash")).select(
         *[F.col(k).alias(f"_{k}") for k in keys],
         F.struct(*rest).alias("_old_values"),
         F.struct(*marks).alias("_old_marks"),
@@ -338,8 +341,10 @@ def upsert_stage(lake: Lake, spec: DatasetSpec, delivery: DataFrame) -> DataFram
         F.coalesce("_marks", "_old_marks").alias("_marks"),
     )
     written = joined.select(*keys, "_values.*", "_marks.*", bucket, F.lit(number).alias("snapshot"))
-    lake.overwrite_runs(written.repartition("bucket"), f"{spec.name}_snapshots")
-    lake.append_values([(number, b) for b in touched], f"{spec.name}_snapshot_log")
+    lake.overwrite_runs(written.withColumn("md5_hash", unpacked("md5_hash")), f"{spec.name}_snapshots")
+    touched = lake.table(f"{spec.name}_snapshots").where(F.col("snapshot") == number).select("bucket").distinct().collect()
+    if touched:
+        lake.append_values([(number, r[0]) for r in touched], f"{spec.name}_snapshot_log")
     return upserted_stage(lake, spec)
 
 

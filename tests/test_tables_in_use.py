@@ -76,6 +76,32 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, monkeypatch):
     assert upsert_stage(lake, SELLERS, delivery(4)).count() == 301
 
 
+def test_upsert_shuffles_rows_by_key_only(spark, monkeypatch):
+    plans = []
+    overwrite = Lake.overwrite_runs
+
+    def spy(lake, df, table):
+        plans.append(df._jdf.queryExecution().toString())
+        overwrite(lake, df, table)
+
+    monkeypatch.setattr(Lake, "overwrite_runs", spy)
+    lake = Lake.fresh(spark, "upsert_shuffles")
+    for run in (1, 2):
+        upsert_stage(lake, SELLERS, spark.createDataFrame([("a", None, "x", None, run, run)], SELLERS.raw_schema()))
+    assert len(plans) == 2
+    assert not any("hashpartitioning(bucket" in plan for plan in plans)
+
+
+def test_a_first_upsert_leaves_out_what_a_stopped_one_wrote(spark, monkeypatch):
+    lake = Lake.fresh(spark, "stopped_upsert")
+    rows = [spark.createDataFrame([(k, None, "x", None, 1, 1)], SELLERS.raw_schema()) for k in ("a", "b")]
+    with monkeypatch.context() as m:
+        m.setattr(Lake, "append", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped before the log")))
+        with pytest.raises(RuntimeError):
+            upsert_stage(lake, SELLERS, rows[0])
+    assert [r.seller_id for r in upsert_stage(lake, SELLERS, rows[1]).collect()] == ["b"]
+
+
 def test_a_lake_keeps_its_number_of_buckets(spark):
     root = Lake.fresh(spark, "bucket_count").root
     assert Lake(spark, root, "bucket_count_a", buckets=12).buckets == 12
