@@ -38,14 +38,16 @@ def read_json_runs(spark: SparkSession, folder: str, spec: DatasetSpec, split_by
 
     Each file holds one JSON array of flat objects.  A run with a file larger
     than ``split_bytes`` is read in splits by several tasks; else a file is one
-    task.  An empty array yields no rows.
+    task.  An empty array yields no rows.  The files of a run may lie in further
+    folders (``part=<n>``) below its own.
     """
     runs: dict[int, int] = {}
     for file, size in _file_sizes(spark, folder):
         run = int(re.search(rf"/{RUN}=(\d+)/", file)[1])
         runs[run] = max(size, runs.get(run, 0))
     large = [run for run, size in runs.items() if size > split_bytes]
-    whole = spark.read.schema(_with_run(spec.raw_schema())).option("multiLine", True).option("mode", "FAILFAST").json(folder)
+    shape = _with_run(spec.raw_schema())
+    whole = spark.read.schema(shape).option("multiLine", True).option("mode", "FAILFAST").json(folder).select(*shape.fieldNames())
     # A filter on the run leaves only that run's part to be read.
     parts = [
         json_records(spark, f"{folder}/{RUN}={run}", spec, split_bytes).withColumn(RUN, F.lit(run)) for run in sorted(large)
