@@ -45,8 +45,13 @@ def with_raw_hash(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def new_keys(records: DataFrame, loaded_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Records whose exact key is neither loaded nor earlier in the run."""
-    return null_safe_join(first_in_run(records, keys), loaded_keys.select(*keys).distinct(), keys, "left_anti")
+    """Records whose exact key is neither loaded nor earlier in the run.
+
+    Only keys are compared with the loaded ones; the whole records are joined once.
+    """
+    firsts = records.groupBy(*keys).agg(F.min("arrival_no").alias("arrival_no"))
+    fresh = null_safe_join(firsts, loaded_keys, keys, "left_anti")
+    return records.join(fresh.select("arrival_no"), "arrival_no", "left_semi")
 
 
 def flag_matches(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -81,14 +86,11 @@ def route_by_content(
     """
     flagged = flag_matches(candidates, final, ["md5_hash"], "_hash_final")
     flagged = flag_matches(flagged, archive, ["md5_hash"], "_hash_archived")
-    flagged = flag_matches(flagged, final, keys, "_key_final")
-    return flagged.withColumn(
-        "route",
-        F.when(F.col("_hash_final") & ~F.col("_hash_archived"), F.lit("archive"))
-        .when(F.col("_hash_final"), F.lit("skip"))
-        .when(~F.col("_key_final"), F.lit("final"))
-        .otherwise(F.lit("drop")),
-    ).drop("_hash_final", "_hash_archived", "_key_final")
+    known = flagged.where("_hash_final").withColumn("route", F.when(F.col("_hash_archived"), "skip").otherwise("archive"))
+    # Only new content is compared by key.
+    new = flag_matches(flagged.where("not _hash_final"), final, keys, "_key_final")
+    new = new.withColumn("route", F.when(F.col("_key_final"), "drop").otherwise("final")).drop("_key_final")
+    return known.unionByName(new).drop("_hash_final", "_hash_archived")
 
 
 def shared_hashes(candidates: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia.functions.cleaning import ntz_literal
+from emporia.functions.fingerprints import packed, unpacked
 from emporia.operators import endpoint as ep
 from emporia.operators.dedup import first_per_key
 from emporia.operators.routing import utc_now
@@ -363,6 +364,46 @@ def promote_after_upgrade_not_in(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
+def _promote_staged(lake: Lake, spec: DatasetSpec, keys: tuple[str, ...], run: int, router) -> None:
+    """Promote the whole stage table as run ``run``, like :func:`_promote`.
+
+    Every stage row is routed by its key and fingerprint alone, which the routes
+    table keeps with its place in the landing.  Whole rows are read only from the
+    runs that have rows to move.
+    """
+    place = ["staged_run", "arrival_no"]
+
+    def narrow(table: str) -> DataFrame:
+        return lake.table(f"{spec.name}_{table}").select(*keys, packed("md5_hash").alias("md5_hash"), F.col("load_run").alias("staged_run"), "arrival_no")
+
+    names = {t: f"{spec.name}_{t}" for t in ("stage", "routes", "final", "archive")}
+    lake.ensure(names["final"], endpoint_schema(spec), ("load_run",))
+    lake.clone_schema(names["final"], names["archive"])
+    final, archive = (narrow(t).where(F.col("staged_run") != run) for t in ("final", "archive"))
+    routed = router(narrow("stage"), final, archive).withColumns({"md5_hash": unpacked("md5_hash"), "load_run": F.lit(run)})
+    lake.ensure(names["routes"], routed.schema, ("load_run",))
+    lake.empty_runs(names["routes"], [run])
+    lake.overwrite_runs(routed, names["routes"])
+    routes = lake.table(names["routes"]).where(F.col("load_run") == run)
+    counts = {(r["staged_run"], r["route"]): r["count"] for r in routes.groupBy("staged_run", "route").count().collect()}
+    totals: dict[int, int] = {}
+    for (staged, _), n in counts.items():
+        totals[staged] = totals.get(staged, 0) + n
+    rows = lake.table(names["stage"]).withColumn("staged_run", F.col("load_run"))
+    for t in ("final", "archive"):
+        # A staged run that moves as a whole needs no look at its single rows.
+        whole = [x for x, n in totals.items() if counts.get((x, t)) == n]
+        part = [x for x in totals if (x, t) in counts and x not in whole]
+        moved = rows.where(F.col("staged_run").isin(whole))
+        if part:
+            places = routes.where((F.col("route") == t) & F.col("staged_run").isin(part)).select(*place)
+            moved = moved.unionByName(rows.where(F.col("staged_run").isin(part)).join(places, place, "left_semi").select(*rows.columns))
+        if whole or part:
+            lake.overwrite_runs(moved.withColumn("load_run", F.lit(run)), names[t])
+        else:
+            lake.empty_runs(names[t], [run])
+
+
 def endpoint_job(
     lake: Lake,
     spec: DatasetSpec,
@@ -375,8 +416,7 @@ def endpoint_job(
     """Each run: load new records into stage, then promote the whole stage."""
     for run in _runs(records):
         load_new_records(lake, spec, records, run, keys, hash_fields, drop_headers)
-        stage = lake.table(f"{spec.name}_stage")
-        _promote(lake, spec, spec.name, run, stage, router)
+        _promote_staged(lake, spec, keys, run, router)
 
 
 def _first_run_per(table: DataFrame, keys, name: str) -> DataFrame:

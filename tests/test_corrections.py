@@ -2,13 +2,14 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia.operators.endpoint import with_raw_hash
 from emporia.operators.routing import loaded
 from emporia.plans import endpoint, warehouse
 from emporia.sources.files import RUN
 from emporia.sources.lake import Lake
-from emporia.specs import COMMERCE_SPECS, FEEDBACK, ORDERS, SELLERS
+from emporia.specs import COMMERCE_SPECS, FEEDBACK, ORDERS, PAYMENTS, SELLERS
 
 # dataset: landed texts in arrival order, each with its landing run; columns that are left out are NULL
 LANDED = {
@@ -151,3 +152,18 @@ def test_rejected_run_loads_once_it_is_corrected(spark):
         got = endpoint.api_append_runs(lake, SELLERS, delivery(*keys)).collect()
         assert [(r.load_batch, r.status) for r in got] == [(1, status)]
     assert sorted(r.seller_id for r in lake.table("sellers_stage").collect()) == ["a", "b"]
+
+
+def test_an_endpoint_job_routes_by_narrow_rows_and_moves_whole_ones(spark):
+    def record(order, value, run, arrival):
+        sent = {"order_id": order, "payment_sequential": "1", "payment_type": "card", "payment_installments": "1", "payment_value": value}
+        return (*[sent[c] for c in PAYMENTS.business_columns], run, arrival, run)
+
+    lake = Lake.fresh(spark, "narrow_routes")
+    rows = [record("a", "5", 1, 1), record("b", "6", 1, 2), record("a", "7", 2, 3), record("c", "8", 2, 4)]
+    schema = T.StructType([*PAYMENTS.raw_schema().fields, T.StructField("run", T.IntegerType())])
+    got = endpoint.payments_endpoint_job(lake, spark.createDataFrame(rows, schema))
+    assert {(r.order_id, r.load_batch, r.archived_batch) for r in got.collect()} == {("a", 1, 2), ("b", 1, 2), ("c", 2, None)}
+    assert "payment_value" not in lake.columns("payments_routes")
+    moved = {t: {(r.order_id, r.payment_value, r.load_run) for r in lake.table(f"payments_{t}").collect()} for t in ("final", "archive")}
+    assert moved == {"final": {("a", "5", 1), ("b", "6", 1), ("c", "8", 2)}, "archive": {("a", "5", 2), ("b", "6", 2)}}
