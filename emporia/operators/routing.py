@@ -297,20 +297,18 @@ def _write_loads(
     routes = lake.table(names["routes"]).where(F.col("load_run").isin(list(runs)))
     counts = {(r["load_run"], r["route"]): r["count"] for r in routes.groupBy("load_run", "route").count().collect()}
 
-    def fill(route: str, dealt_by: tuple[str, ...]) -> None:
-        # Dealt like the table's buckets, so each task writes one file a load.
+    def fill(route: str) -> None:
+        # Most rows are staged: each task writes those it reads to their buckets, without a shuffle.
+        # The few archived ones are dealt like the buckets, so that they make few files.
         rows = routes.where(F.col("route") == route).drop("route")
-        if "md5_hash" in dealt_by:
-            rows = rows.repartition(lake.buckets, *dealt_by)
-        else:
-            rows = rows.withColumn("md5_hash", packed("md5_hash")).repartition(lake.buckets, *dealt_by)
-            rows = rows.withColumn("md5_hash", unpacked("md5_hash"))
+        if route == "archive":
+            rows = rows.repartition(lake.buckets, "md5_hash")
         if any((run, route) in counts for run in runs):
             lake.overwrite_runs(rows, names[route])
         lake.empty_runs(names[route], [run for run in runs if (run, route) not in counts])
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(fill, ("stage", "archive"), (spec.keys, ("md5_hash",))))
+        list(pool.map(fill, ("stage", "archive")))
 
     last = max(loads.positions.values(), default=0)
     log = []

@@ -186,3 +186,21 @@ def test_loads_leave_the_stage_where_it_is(spark):
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and "Bucketed: true" in line]
     assert {next(t for t in ("stage", "archive") if f"sellers_{'duplicate_' * (t == 'archive')}{t}" in lines[i]) for i in scans} == {"stage", "archive"}
     assert all("Exchange" not in list(above(i)) for i in scans)
+
+
+def test_staged_rows_are_written_without_a_shuffle(spark, monkeypatch):
+    """Rows are shuffled when they are routed, and not again to fill the stage; readers still find them by bucket."""
+    lake = Lake.fresh(spark, "staged_in_place")
+    names = table_names(SELLERS)
+    plans = {}
+    write = Lake.overwrite_runs
+
+    def watched(self, df, table):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        write(self, df, table)
+
+    monkeypatch.setattr(Lake, "overwrite_runs", watched)
+    load_with_archive(lake, SELLERS, sellers(spark, {1: ["a:x", "b:y", "a:z"], 2: ["c:x", "b:y"]}))
+    assert "Exchange" in plans[names["routes"]] and "Exchange" not in plans[names["stage"]]
+    stage = lake.table(names["stage"])
+    assert {k: stage.where(F.col("seller_id") == k).count() for k in "abcd"} == {"a": 1, "b": 1, "c": 1, "d": 0}
