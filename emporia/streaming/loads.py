@@ -64,13 +64,16 @@ def sessions_stream_dimension(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_sessions(batch)
-        if lake.exists(STAGE_TABLE):
-            known = lake.table(STAGE_TABLE).select("md5_hash")
-            lake.append(staged.join(known, "md5_hash", "left_anti"), STAGE_TABLE)
-        else:
-            lake.replace(staged, STAGE_TABLE)
-        extend_dimension(lake, staged)
+        staged = stage_sessions(batch).persist()  # for the stage and for the dimension
+        try:
+            if lake.exists(STAGE_TABLE):
+                known = lake.table(STAGE_TABLE).select("md5_hash")
+                lake.append(staged.join(known, "md5_hash", "left_anti"), STAGE_TABLE)
+            else:
+                lake.replace(staged, STAGE_TABLE)
+            extend_dimension(lake, staged)
+        finally:
+            staged.unpersist()
 
     stream = landed_stream(spark, landed, SESSIONS, files_per_batch)
     return _run(stream.writeStream.foreachBatch(apply), f"{lake.root}/_checkpoints/sessions_dim", until_done)
