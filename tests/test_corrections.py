@@ -167,3 +167,10 @@ def test_an_endpoint_job_routes_by_narrow_rows_and_moves_whole_ones(spark):
     assert "payment_value" not in lake.columns("payments_routes")
     moved = {t: {(r.order_id, r.payment_value, r.load_run) for r in lake.table(f"payments_{t}").collect()} for t in ("final", "archive")}
     assert moved == {"final": {("a", "5", 1), ("b", "6", 1), ("c", "8", 2)}, "archive": {("a", "5", 2), ("b", "6", 2)}}
+
+
+def test_the_fact_is_read_without_a_shuffle(spark):
+    lake = Lake.fresh(spark, "dealt_fact")
+    fact = warehouse.extend_warehouse(spark, "", lake, reader("load_batch = 1"))
+    assert {(r.order_id, r.customer_state, r.seller_state) for r in fact.collect()} == {("o1", "AA", "EE"), ("o2", None, "EE")}
+    assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
